@@ -8,30 +8,34 @@ from typing import Literal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starloom.functions.columns import ColumnOrName, as_column, quotient
+from starloom.functions.columns import ColumnOrName, as_column
 
 OnInvalid = Literal["null", "error"]
 
 IMPOSSIBLE_DATE = "Impossible calendar date: "
 
+# The days of each month in a common year, by month number. There is no month 0.
+_MONTH_LENGTHS = "array(0, 31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31)"
+
 
 def int_date(number: ColumnOrName, on_invalid: OnInvalid = "null") -> Column:
     """Read an integer as an 8-digit yyyymmdd date; anything else gives null.
 
     With ``on_invalid="error"``, a value that has the length of a date but is none fails the job.
-    The date is computed rather than parsed from text, which is several times faster: a month or day
-    out of range rolls over into another month, and that gives it away.
+    The calendar is tested by arithmetic, which is many times faster than parsing text or catching errors.
     """
     if on_invalid not in ("null", "error"):
         raise ValueError(f"on_invalid must be 'null' or 'error', not {on_invalid!r}")
     value = as_column(number)
-    month = (quotient(value, 100) % 100).cast("int")
-    new_year = F.make_date(quotient(value, 10_000).cast("int"), F.lit(1), F.lit(1))
-    day = F.date_add(F.add_months(new_year, month - 1), (value % 100 - 1).cast("int"))
-    parsed = F.when(value.between(10_000_000, 99_999_999) & (F.month(day) == month), day)
+    month_day = value % 10_000
+    year, month, day = (part.cast("int") for part in (value / 10_000, month_day / 100, value % 100))
+    within_month = (value - 1) % 100 < F.get(F.expr(_MONTH_LENGTHS), month)
+    leap_day = (month_day == 229) & (F.dayofyear(F.make_date(year, F.lit(12), F.lit(31))) == 366)
+    parsed = F.when(value.between(10_000_000, 99_999_999) & (within_month | leap_day), F.make_date(year, month, day))
     if on_invalid == "null":
         return parsed
-    return parsed.when(has_date_length(value), F.raise_error(F.concat(F.lit(IMPOSSIBLE_DATE), value.cast("string"))))
+    complaint = F.concat(F.lit(IMPOSSIBLE_DATE), value.cast("string"))
+    return F.coalesce(parsed, F.when(has_date_length(value), F.raise_error(complaint)))
 
 
 def has_date_length(number: ColumnOrName) -> Column:

@@ -42,7 +42,8 @@ def recommend(lines: DataFrame, cutoff: date, list_length: int = 10) -> DataFram
     products, all_purchases = catalogue.agg(F.count("*"), total("buyers")).first()
 
     # From here on, a product is known by its popularity rank.
-    ranked = skew_join(history, catalogue.select("product_number", "item"), "product_number")
+    ranks = catalogue.select("product_number", "item")
+    ranked = stage(skew_join(history, ranks, "product_number").select("customer_id", "order_number", "item"))
     owned, rules = concurrently(
         lines.sparkSession, lambda plan: stage(plan(ranked)), [_owned_products, _association_rules]
     )
@@ -69,7 +70,9 @@ def recommend(lines: DataFrame, cutoff: date, list_length: int = 10) -> DataFram
 
 
 def _owned_products(ranked: DataFrame) -> DataFrame:
-    return ranked.select("customer_id", "item").distinct()
+    """Sorted, so that most of a customer's evidence is added up in one task before it is shuffled."""
+    key = ["customer_id", "item"]
+    return ranked.select(key).distinct().orderBy(key)
 
 
 def _association_rules(ranked: DataFrame) -> DataFrame:

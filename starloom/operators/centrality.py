@@ -21,34 +21,45 @@ ITERATIONS_PER_CHECKPOINT = 5
 
 def page_rank(baskets: Baskets, iterations: int, damping: float) -> DataFrame:
     """Each ``item`` that has a neighbour, its number of ``neighbours`` and its ``score``. Scores add up to 1."""
-    edges = stage(both_ways(baskets.small_pairs().groupBy("a", "b").agg(F.count("*").alias("weight")), "weight"))
+    weights = baskets.small_pairs().groupBy("a", "b").agg(F.count("*").alias("weight"))
+    edges = both_ways(stage(weights), "weight")
     pools = None if baskets.large is None else baskets.large.where("size > 1")
-    nodes = stage(_nodes(edges, pools))
-    start = 1 / max(nodes.count(), 1)
+    # The iterations join and group on integers, which is several times faster than on text.
+    nodes = stage(_nodes(edges, pools).withColumn("node", F.monotonically_increasing_id()))
+    as_node = Lookup(nodes, "item", "item", ["node"])
+    as_target = Lookup(nodes, "neighbour", "item", [F.col("node").alias("target")])
+    links = stage(enrich(edges, as_node, as_target).select("node", "target", "weight").sortWithinPartitions("target"))
+    members = None if pools is None else stage(enrich(pools, as_node).select("basket", "node"))
+    scores = _iterate(nodes.select("node", "strength"), links, members, iterations, damping)
+    return nodes.join(scores, "node").select("item", "neighbours", "score")
 
-    along_edges = repeated_join(edges, "item")
-    if pools is not None:
-        members = pools.select("basket", "item")
-        into_pools, out_of_pools = repeated_join(members, "item"), repeated_join(members, "basket")
-    strengths = nodes.select("item", "strength")
+
+def _iterate(
+    strengths: DataFrame, links: DataFrame, members: DataFrame | None, iterations: int, damping: float
+) -> DataFrame:
+    start = 1 / max(strengths.count(), 1)
+    along_links = repeated_join(links, "node", sized_like=strengths)
+    if members is not None:
+        into_pools = repeated_join(members, "node", sized_like=strengths)
+        out_of_pools = repeated_join(members, "basket", sized_like=stage(members.groupBy("basket").count()))
     scores = strengths.withColumn("score", F.lit(start))
     for iteration in range(1, iterations + 1):
-        rates = scores.select("item", (F.col("score") / F.col("strength")).alias("rate"))
-        flows = [along_edges(rates).selectExpr("neighbour AS item", "rate * weight AS flow")]
-        if pools is not None:
+        rates = scores.selectExpr("node", "score / strength AS rate")
+        flows = [along_links(rates).selectExpr("target AS node", "rate * weight AS flow")]
+        if members is not None:
             paid = into_pools(rates)
             pooled = paid.groupBy("basket").agg(F.sum("rate").alias("flow"))
-            flows += [out_of_pools(pooled).select("item", "flow"), paid.selectExpr("item", "-rate AS flow")]
+            flows += [out_of_pools(pooled).select("node", "flow"), paid.selectExpr("node", "-rate AS flow")]
         # The strengths ride along in the aggregation, which saves a join per iteration.
         scores = (
             union_all(flows)
             .unionByName(strengths, allowMissingColumns=True)
-            .groupBy("item")
+            .groupBy("node")
             .agg(F.max("strength").alias("strength"), ((1 - damping) * start + damping * F.sum("flow")).alias("score"))
         )
-        if pools is not None or iteration % ITERATIONS_PER_CHECKPOINT == 0:
+        if members is not None or iteration % ITERATIONS_PER_CHECKPOINT == 0:
             scores = stage(scores)
-    return nodes.select("item", "neighbours").join(scores.select("item", "score"), "item")
+    return scores.select("node", "score")
 
 
 def _nodes(edges: DataFrame, pools: DataFrame | None) -> DataFrame:

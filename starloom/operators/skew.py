@@ -91,16 +91,17 @@ def skew_join(
     return joined.where(F.isnotnull("_matched") | ~hot_right).drop("_left_share", "_right_share", "_matched")
 
 
-def repeated_join(left: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
-    """For iterations: look for hot keys once, then inner-join to one table with unique keys after another."""
-    is_hot = hot_key_test(left, key)
-
-    def join(right: DataFrame) -> DataFrame:
-        if is_hot is None:
-            return left.join(right, key)
-        return _join(*_salted(left, right, "_share", is_hot), [key, "_share"], "inner", None).drop("_share")
+def repeated_join(left: DataFrame, key: str, sized_like: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """For iterations: choose a strategy once, then inner-join to one table with unique keys after another.
 
-    return join
+    None of those tables may be larger than ``sized_like``, whose size is known.
+    """
+    if fits_broadcast(sized_like):
+        return lambda right: left.join(F.broadcast(right), key)
+    is_hot = hot_key_test(left, key)
+    if is_hot is None:
+        return lambda right: left.join(right, key)
+    return lambda right: _join(*_salted(left, right, "_share", is_hot), [key, "_share"], "inner", None).drop("_share")
 
 
 def _salted(split: DataFrame, copied: DataFrame, share: str, is_hot: Column) -> tuple[DataFrame, DataFrame]:

@@ -6,7 +6,7 @@ lines without a trace and validates only the columns that a query happens to sel
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -65,8 +65,15 @@ def _line_pattern(schema: StructType) -> str:
     return rf"\A{','.join(fields)}\z"
 
 
-def _without_carriage_return(line: Column) -> Column:
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """Drop a final carriage return and add the ``_fields``.
+
+    They come out of a generator, as Spark would otherwise inline the split into a later filter and
+    repeat it for every field.
+    """
+    line = F.col("line_text")
+    bare = lines.withColumn("line_text", F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line))
+    return bare.withColumn("_fields", F.explode(F.array(F.split(line, ","))))
 
 
 def check_lines(lines: DataFrame, schema: StructType, width: int = TEXT_WIDTH) -> DataFrame:
@@ -76,9 +83,7 @@ def check_lines(lines: DataFrame, schema: StructType, width: int = TEXT_WIDTH) -
     position, an empty one is null and text keeps its spaces. The reason is the first that applies of
     ``field_count``, ``type`` and ``width``, and null for a good line.
     """
-    text = F.col("line_text")
-    split = lines.withColumn("line_text", _without_carriage_return(text)).withColumn("_fields", F.split(text, ","))
-    values, mistyped, too_wide = [], [~text.rlike(_line_pattern(schema))], [F.lit(False)]
+    values, mistyped, too_wide = [], [~F.col("line_text").rlike(_line_pattern(schema))], [F.lit(False)]
     for position, column in enumerate(schema):
         field = F.nullif(F.get("_fields", position), F.lit(""))
         values.append(field.try_cast(column.dataType).alias(column.name))
@@ -91,7 +96,7 @@ def check_lines(lines: DataFrame, schema: StructType, width: int = TEXT_WIDTH) -
         .when(any_of(mistyped), "type")
         .when(any_of(too_wide), "width")
     )
-    return split.select("*", *values).withColumn("reason", reason).drop("_fields")
+    return _with_fields(lines).select("*", *values).withColumn("reason", reason).drop("_fields")
 
 
 def conform(lines: DataFrame, schema: StructType) -> tuple[DataFrame, DataFrame]:

@@ -137,6 +137,14 @@ class Warehouse:
         self.publish({name: self.write(name, rows)})
         return self.table(name)
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table that appends have fragmented into well-sized files. Its rows stay the same."""
+        with self._lock:
+            stored = self.snapshot()[name]
+            together = [F.col(stored.partition_by)] if stored.partition_by else []
+            compacted = self.write(name, self.read(stored).hint("rebalance", *together), stored.partition_by)
+            self.publish({name: replace(compacted, last_batch=stored.last_batch)})
+
     def create_empty(self, name: str, like: DataFrame) -> None:
         """Publish a table without rows, with the columns of ``like``, unless the table exists."""
         with self._lock:

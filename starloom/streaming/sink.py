@@ -20,22 +20,30 @@ from starloom.sources.warehouse import TableVersion, Warehouse
 
 WriteBatch = Callable[[DataFrame], Mapping[str, TableVersion]]
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State lives in RocksDB rather than on the heap, and only its changes are checkpointed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 _settings_lock = threading.Lock()
 
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have queries that start here keep state in RocksDB rather than on the heap, unless the session chooses."""
+    """Give queries that start here the state settings that the session does not choose itself."""
     with _settings_lock:
-        chosen = spark.conf.get(_STATE_STORE, None)
-        spark.conf.set(_STATE_STORE, chosen or _ROCKSDB)
+        unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, STATE_SETTINGS[key])
         try:
             yield
         finally:
-            if chosen is None:
-                spark.conf.unset(_STATE_STORE)
+            for key in unset:
+                spark.conf.unset(key)
 
 
 @dataclass(frozen=True)
