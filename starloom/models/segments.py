@@ -31,7 +31,8 @@ def segment_buyers(lines: DataFrame, as_of: date, segments: int = 5, seed: int =
         for (name, log), (mean, spread) in zip(logs.items(), moments)
     }
     points = VectorAssembler(inputCols=list(scaled), outputCol="features").transform(buyers.withColumns(scaled))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005).fit(points)
+    # The default block solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005, solver="row").fit(points)
     centres = model.clusterCenters()
     by_spend = sorted(range(len(centres)), key=lambda cluster: centres[cluster][MEASURES.index("monetary")])
     segment = (F.array_position(F.lit(by_spend), F.col("prediction")) - 1).cast("int")

@@ -6,17 +6,18 @@ from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from starloom.operators.rows import union_all
 from starloom.plans.gold import Star
 from starloom.plans.layers import Layers
 from starloom.quality import checks
 from starloom.session import concurrently
-from starloom.sources.warehouse import Warehouse
+from starloom.sources.tables import from_records
+from starloom.sources.warehouse import TableVersion, Warehouse
 
 Plans = Mapping[str, Callable[[], DataFrame]]
 
+_SUMMARY = "check_name string, rows_checked bigint, violations bigint, passed boolean"
+
 SILVER_CHECKS = (
     checks.sales_measures,
     checks.sales_date_order,
@@ -32,12 +33,6 @@ SILVER_CHECKS = (
 )
 
 
-def _row_counts(tables: Mapping[str, DataFrame], count: str) -> DataFrame:
-    return union_all(
-        rows.agg(F.lit(name).alias("check_name"), F.count("*").alias(count)) for name, rows in tables.items()
-    )
-
-
 def run_suite(
     warehouse: Warehouse,
     suite: str,
@@ -47,18 +42,30 @@ def run_suite(
 ) -> DataFrame:
     """Store each check's findings and each profile as ``quality.<name>``, and return the stored summary.
 
-    All checks run side by side, whatever the others find. If one cannot run, the others still finish
-    before its error is raised. ``checked`` gives each check's input, to be counted as ``rows_checked``.
+    All checks run side by side, whatever the others find. One that cannot run counts as failed, and
+    its error is raised once everything else is stored. ``checked`` gives each check's input, to be
+    counted as ``rows_checked``.
     """
-    plans = {f"quality.{name}": plan for name, plan in {**(profiles or {}), **findings}.items()}
-    versions = dict(zip(plans, concurrently(warehouse.spark, lambda name: warehouse.write(name, plans[name]()), plans)))
-    summary = _row_counts({name: warehouse.read(versions[f"quality.{name}"]) for name in findings}, "violations")
-    if checked:
-        summary = _row_counts(checked, "rows_checked").join(summary, "check_name")
-    name = f"quality.{suite}_summary"
-    versions[name] = warehouse.write(name, summary.withColumn("passed", F.col("violations") == 0).coalesce(1))
-    warehouse.publish(versions)
-    return warehouse.table(name)
+    plans = {**findings, **(profiles or {})}
+    results = {name: {"check_name": name, "passed": False} for name in findings}
+    versions: dict[str, TableVersion] = {}
+
+    def run(name: str) -> None:
+        version = versions[f"quality.{name}"] = warehouse.write(f"quality.{name}", plans[name]())
+        if name in findings:
+            violations = warehouse.read(version).count()
+            results[name] |= {"violations": violations, "passed": violations == 0}
+        if checked:
+            results[name]["rows_checked"] = checked[name].count()
+
+    summary = f"quality.{suite}_summary"
+    try:
+        concurrently(warehouse.spark, run, plans)
+    finally:
+        rows = from_records(warehouse.spark, results.values(), _SUMMARY).coalesce(1)
+        versions[summary] = warehouse.write(summary, rows if checked else rows.drop("rows_checked"))
+        warehouse.publish(versions)
+    return warehouse.table(summary)
 
 
 def _silver_findings(layers: Layers) -> Plans:

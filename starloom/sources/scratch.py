@@ -18,7 +18,8 @@ _application_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session without one is given a temporary folder."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
@@ -32,7 +33,7 @@ def _shared_folder(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new path on shared storage that lasts as long as the application."""
     with _lock:
-        shared = _shared_folder(spark)
+        shared = shared_folder(spark)
         owner = (spark.sparkContext.applicationId, shared)
         if owner not in _application_folders:
             _application_folders[owner] = Folder(spark, shared).create_temporary("starloom")

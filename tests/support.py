@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from starloom.catalog import definition
 from starloom.sources.schemas import TABLES
 from starloom.sources.tables import from_records
+from starloom.sources.warehouse import Warehouse
 
 SPARK_TYPES = {
     "VARCHAR": "string",
@@ -105,3 +106,22 @@ def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> No
 def physical_plan(rows: DataFrame) -> str:
     """The text of the physical plan."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+class Crash(Exception):
+    """Stands for the process dying."""
+
+
+class CrashingWarehouse(Warehouse):
+    """Crashes just before or just after publishing a certain batch."""
+
+    def __init__(self, spark: SparkSession, root: str, at_batch: int, after_publishing: bool):
+        super().__init__(spark, root)
+        self._at_batch, self._after_publishing = at_batch, after_publishing
+
+    def publish(self, versions) -> None:
+        crashes = any(version.last_batch == self._at_batch for version in versions.values())
+        if not crashes or self._after_publishing:
+            super().publish(versions)
+        if crashes:
+            raise Crash
