@@ -60,7 +60,8 @@ def with_master_id(rows: DataFrame, links: DataFrame) -> DataFrame:
 
 def identity_clusters(records: DataFrame) -> DataFrame:
     """Each id of the raw records, with the master and size of the cluster that shared numbers tie it into."""
-    numbers = require_keys(records, ["cst_id"]).select("cst_id", F.nullif(match_key("cst_key"), F.lit("")).alias("number"))
-    members = stage(with_master_id(numbers.select("cst_id").distinct(), links_by_shared_value(numbers, "cst_id", "number")))
+    numbered = require_keys(records, ["cst_id"]).withColumn("number", F.nullif(match_key("cst_key"), F.lit("")))
+    links = links_by_shared_value(numbered, "cst_id", "number")
+    members = stage(with_master_id(numbered.select("cst_id").distinct(), links))
     sizes = members.groupBy("master_id").agg(F.count("*").alias("cluster_size"))
     return enrich(members, Lookup(sizes, "master_id", "master_id", ["cluster_size"]))

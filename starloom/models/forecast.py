@@ -29,7 +29,8 @@ def forecast_units(flat_sales: DataFrame, cutoff: date, horizon_months: int = 6)
     months = [shift_months(cutoff, ahead) for ahead in range(horizon_months)]
     subcategories = stage(_summaries(flat_sales, cutoff, months))
     seasons = [f"season_{ahead}" for ahead in range(horizon_months)]
-    pooled = subcategories.agg(*(total(name).alias(name) for name in ["last_year", "year_before", "seasons", *seasons])).first()
+    learned_from = ["last_year", "year_before", "seasons", *seasons]
+    pooled = subcategories.agg(*(total(name).alias(name) for name in learned_from)).first()
     ratio = pooled.last_year / pooled.year_before if pooled.year_before else 1.0
     next_year = F.col("last_year") * min(ratio, MAX_YEARLY_GROWTH) ** GROWTH_DAMPING
 

@@ -2,7 +2,8 @@
 WITH fits AS (
     SELECT product_number, count(*) AS lines, covar_pop(y, x) / nullif(var_pop(x), 0) AS slope,
            avg(y) - slope * avg(x) AS height, corr(y, x) ^ 2 AS explained
-    FROM (SELECT *, ln(sls_quantity) AS y, ln(sls_price) AS x FROM snapshot_lines WHERE sls_quantity > 0 AND sls_price > 0)
+    FROM (SELECT *, ln(sls_quantity) AS y, ln(sls_price) AS x
+          FROM snapshot_lines WHERE sls_quantity > 0 AND sls_price > 0)
     WHERE product_number IS NOT NULL
     GROUP BY product_number
     HAVING count(*) >= 30 AND count(DISTINCT sls_price) > 1 AND count(DISTINCT sls_quantity) > 1

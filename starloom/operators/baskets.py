@@ -101,9 +101,8 @@ def _candidate_counts(baskets: Baskets, min_baskets: int) -> DataFrame:
     ranked = baskets.large.withColumn("rank", F.row_number().over(largest_first))
     resting = stage(ranked.where(F.col("rank") < min_baskets).select("basket", "item"))
     active = stage(members.join(resting, ["basket", "item"], "anti"))
-    met = stage(
-        baskets.small_pairs().union(tiled_pairs(active).where("a < b")).groupBy("a", "b").agg(F.count("*").alias("baskets"))
-    )
+    meetings = baskets.small_pairs().union(tiled_pairs(active).where("a < b"))
+    met = stage(meetings.groupBy("a", "b").agg(F.count("*").alias("baskets")))
 
     def missed(sitting_out: str, partner: str, partners: DataFrame) -> DataFrame:
         asked = skew_join(met.select("a", "b"), resting.withColumnRenamed("item", sitting_out), sitting_out)

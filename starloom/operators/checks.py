@@ -8,6 +8,7 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from starloom.functions.columns import ColumnOrName, any_of, as_column
 from starloom.functions.dates import has_date_length
@@ -15,6 +16,9 @@ from starloom.functions.measures import is_inconsistent
 from starloom.functions.text import is_padded, match_key
 from starloom.operators.joins import Lookup, enrich
 from starloom.operators.ordering import number_rows
+from starloom.operators.skew import skew_join
+from starloom.session import concurrently
+from starloom.sources.scratch import stage
 
 
 def _comparable(rows: DataFrame, columns: Sequence[str]) -> list[Column]:
@@ -42,6 +46,12 @@ def key_violations(rows: DataFrame, keys: Sequence[str], flag_null: bool = True)
     return domain(rows, keys, "duplicate_count").where(any_of(offences))
 
 
+def rows_with_repeated_key(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose non-null key occurs more than once."""
+    keyed = rows.withColumn("_key", _comparable(rows, [key])[0])
+    return skew_join(keyed, keyed.groupBy("_key").count().where("count > 1"), "_key", "semi").drop("_key")
+
+
 def ordered(findings: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add a ``sort_position``, ascending with nulls first, which keeps the order when rows are stored."""
     return number_rows(findings, _comparable(findings, columns), "sort_position")
@@ -88,12 +98,28 @@ def inconsistent(rows: DataFrame, amount: str, quantity: str, price: str) -> Dat
 def orphans(facts: DataFrame, *dimensions: Lookup) -> DataFrame:
     """Facts that miss any of the dimensions, with the columns of those that they do reach.
 
-    The facts are first tested against the bare keys, so only the few orphans meet the wide rows.
+    The facts are first tested against the bare keys, so only the few orphans meet the wide rows. Keys
+    that turn out to run without gaps, as surrogate keys should, need only a range test and no join.
     """
-    marks = [f"_reaches_{index}" for index in range(len(dimensions))]
-    probes = [presence(dimension, mark) for dimension, mark in zip(dimensions, marks)]
-    lost = enrich(facts, *probes).where(any_of(F.isnull(mark) for mark in marks)).drop(*marks)
-    return enrich(lost, *(dimension for dimension in dimensions if dimension.columns))
+    ranges = concurrently(facts.sparkSession, _unbroken_range, dimensions)
+    probes, reaches = [], []
+    for index, (dimension, bounds) in enumerate(zip(dimensions, ranges)):
+        if bounds:
+            reaches.append(as_column(dimension.row_key).between(*bounds))
+        else:
+            probes.append(presence(dimension, f"_reaches_{index}"))
+            reaches.append(F.col(f"_reaches_{index}"))
+    lost = enrich(facts, *probes).where(any_of(test.isNull() | ~test for test in reaches)).select(facts.columns)
+    return enrich(stage(lost), *(dimension for dimension in dimensions if dimension.columns))
+
+
+def _unbroken_range(lookup: Lookup) -> tuple[int, int] | None:
+    """The lowest and highest key, if the keys are integers and none in between is missing."""
+    keys = lookup.table.select(as_column(lookup.table_key).alias("key"))
+    if not isinstance(keys.schema["key"].dataType, IntegralType):
+        return None
+    lowest, highest, count = keys.agg(F.min("key"), F.max("key"), F.count_distinct("key")).first()
+    return (lowest, highest) if count and highest - lowest + 1 == count else None
 
 
 def presence(lookup: Lookup, name: str) -> Lookup:

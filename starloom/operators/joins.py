@@ -31,7 +31,7 @@ def enrich(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     for lookup in lookups:
         row_key = as_column(lookup.row_key).alias("_key")
         table = lookup.table.select(as_column(lookup.table_key).alias("_key"), *lookup.columns)
-        joined = skew_join(enriched.select("*", row_key), table, "_key", "left", left_keys=rows.select(row_key))
+        joined = skew_join(enriched.select("*", row_key), table, "_key", "left", left_keys=rows.select("*", row_key))
         enriched = joined.drop("_key")
     return enriched
 

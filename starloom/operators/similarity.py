@@ -18,7 +18,8 @@ def one_edit_apart(rows: DataFrame, block: str, text: str) -> DataFrame:
     gaps = texts.withColumn("_gap", F.explode(F.sequence(F.lit(1), F.length(text) + 1)))
     # Deleting any character of a run gives the same variant. The gap past the end deletes nothing.
     starts_run = (gap == 1) | (F.substring(text, gap, 1) != F.substring(text, gap - 1, 1))
-    variants = gaps.where(starts_run).select(block, F.xxhash64(F.overlay(text, F.lit(""), gap, 1)).alias("_variant"), text)
+    variant = F.xxhash64(F.overlay(text, F.lit(""), gap, 1))
+    variants = gaps.where(starts_run).select(block, variant.alias("_variant"), text)
     first, second = (variants.withColumnRenamed(text, name).hint("merge") for name in ("text_a", "text_b"))
     candidates = first.join(second, ["_variant", block]).where("text_a < text_b")
     return candidates.where(F.levenshtein("text_a", "text_b", 1) == 1).select(block, "text_a", "text_b").distinct()

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from starloom.session import shuffle_partitions
+from starloom.session import concurrently, shuffle_partitions
 
 JoinType = Literal["inner", "left", "semi", "anti"]
 
@@ -46,6 +46,8 @@ def hot_key_test(rows: DataFrame, key: str) -> Column | None:
 
     They are estimated from a random probe. That only steers where rows go, never which are joined.
     """
+    if fits_broadcast(rows):
+        return None
     value = F.col(key) if isinstance(rows.schema[key].dataType, AtomicType) else F.to_json(key)
     probe = rows.select(key).sample(PROBE_FRACTION, seed=1).where(F.isnotnull(key))
     frequent = probe.groupBy(value.alias("value")).count().where(F.col("count") >= HOT_KEY_ROWS * PROBE_FRACTION)
@@ -79,10 +81,10 @@ def skew_join(
         return _join(left, F.broadcast(right), [key], how, condition)
     if filtering:
         right = right.distinct()
-    hot_left = hot_key_test(left if left_keys is None else left_keys, key)
     # With a further condition, an outer join cannot tell from one share that a row has no match.
     splittable = how == "inner" or (how == "left" and condition is None)
-    hot_right = hot_key_test(right, key) if splittable else None
+    probed = [left if left_keys is None else left_keys, right if splittable else None]
+    hot_left, hot_right = concurrently(left.sparkSession, lambda side: side and hot_key_test(side, key), probed)
     left, right = _salted(left, right, "_left_share", F.isnull(key) if hot_left is None else F.isnull(key) | hot_left)
     if hot_right is None:
         return _join(left, right, [key, "_left_share"], how, condition).drop("_left_share")

@@ -32,25 +32,36 @@ def write_lines(warehouse: Warehouse, table: str, lines: DataFrame) -> tuple[Tab
     return warehouse.write_gated(f"bronze.{table}", checked, is_good, schema.names, REJECT_COLUMNS)
 
 
-def store_bronze(
-    load: Load, delivery: str, tables: tuple[str, ...] = tuple(EXTRACTS), max_rejects: int | None = None
-) -> None:
-    """Store raw tables and the quarantine from a folder of extract files.
+def store_raw_table(load: Load, delivery: str, table: str, max_rejects: int | None = None) -> DataFrame:
+    """Store a raw table from a folder of extract files.
 
-    The load fails if an extract is missing, or has more than ``max_rejects`` bad lines.
+    The load fails if the extract is missing, or has more than ``max_rejects`` bad lines.
     """
     warehouse = load.warehouse
 
-    def write(table: str) -> Stored:
+    def write() -> Stored:
         rows, rejects = write_lines(warehouse, table, read_lines(warehouse.spark, delivered_files(delivery, table)))
-        loaded, rejected = warehouse.read(rows).count(), warehouse.read(rejects).count()
+        loaded, rejected = concurrently(warehouse.spark, lambda part: warehouse.read(part).count(), [rows, rejects])
         if max_rejects is not None and rejected > max_rejects:
             raise TooManyRejects(f"{table} has {rejected} bad lines, over the limit of {max_rejects}")
         return Stored(rows, loaded, loaded + rejected, rejects, rejected)
 
-    stored = concurrently(warehouse.spark, lambda table: load.run(f"bronze.{table}", lambda: write(table)), tables)
-    quarantine = reduce(TableVersion.plus, (table.rejects for table in stored))
-    load.run(REJECTED_LINES, lambda: Stored(quarantine, sum(table.rows_rejected for table in stored)))
+    return warehouse.read(load.run(f"bronze.{table}", write).version)
+
+
+def store_quarantine(load: Load) -> None:
+    """Gather the rejects of the load's raw tables. Extracts that it did not load keep their earlier ones."""
+    warehouse = load.warehouse
+    loaded = {table: stored for table in EXTRACTS if (stored := load.outcome(f"bronze.{table}"))}
+
+    def write() -> Stored:
+        parts = [stored.rejects for stored in loaded.values()]
+        if len(loaded) < len(EXTRACTS) and REJECTED_LINES in warehouse.snapshot():
+            earlier = warehouse.table(REJECTED_LINES).where(~F.col("table_name").isin(*loaded))
+            parts.append(warehouse.write(REJECTED_LINES, earlier))
+        return Stored(reduce(TableVersion.plus, parts), sum(stored.rows_rejected for stored in loaded.values()))
+
+    load.run(REJECTED_LINES, write)
 
 
 def rejected_lines(archive: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ Each is one ``Load``: readers keep the previous snapshot until every table is wr
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from starloom.clock import Clock
 from starloom.functions.columns import total
 from starloom.operators.rows import union_all
 from starloom.plans import gold, silver
-from starloom.plans.bronze import store_bronze
+from starloom.plans.bronze import store_quarantine, store_raw_table
 from starloom.plans.layers import DIMENSION_INPUTS, StoredLayers, build_dimension
 from starloom.plans.loads import Load
 from starloom.quality.suites import run_all_checks
@@ -32,30 +33,41 @@ BUILD = "build_warehouse"
 _AMOUNTS = {f"bronze.{SALES}": "sls_sales", f"silver.{SALES}": "sls_sales", f"gold.{gold.FACT_SALES}": "sales_amount"}
 
 
+def store_cleansed_table(load: Load, bronze: TableSource, table: str) -> DataFrame:
+    """Store a cleansed table, stamped with the load's run time."""
+    raw = bronze(table)
+    return load.store(f"silver.{table}", lambda: silver.cleanse(table, raw, load.clock), raw)
+
+
 def store_silver(load: Load, bronze: TableSource, tables: Sequence[str] = tuple(EXTRACTS)) -> None:
-    """Cleanse raw tables side by side, all stamped with the load's run time."""
+    """Store cleansed tables side by side."""
+    concurrently(load.warehouse.spark, partial(store_cleansed_table, load, bronze), tables)
 
-    def store(table: str) -> None:
-        raw = bronze(table)
-        load.store(f"silver.{table}", lambda: silver.cleanse(table, raw, load.clock), raw)
 
-    concurrently(load.warehouse.spark, store, tables)
+def store_dimension(load: Load, cleansed: TableSource, name: str) -> DataFrame:
+    """Store either dimension."""
+    return load.store(f"gold.{name}", lambda: build_dimension(load.warehouse.spark, name, cleansed))
 
 
 def store_gold(load: Load, cleansed: TableSource) -> None:
-    """Store both dimensions, and then the fact with the keys of those very dimensions."""
-    customers, products = concurrently(
-        load.warehouse.spark,
-        lambda name: load.store(f"gold.{name}", lambda: build_dimension(name, cleansed)),
-        DIMENSION_INPUTS,
-    )
-    load.store(f"gold.{gold.FACT_SALES}", lambda: gold.fact_sales(cleansed(SALES), products, customers))
+    """Store both dimensions, and then the fact with the keys of those very dimensions.
+
+    Each cleansed table is fetched once, where it is needed. So if ``cleansed`` itself stores tables,
+    the dimensions are built while the much larger sales are still being written.
+    """
+
+    def prepare(name: str) -> DataFrame:
+        return cleansed(name) if name == SALES else store_dimension(load, cleansed, name)
+
+    sales, customers, products = concurrently(load.warehouse.spark, prepare, [SALES, *DIMENSION_INPUTS])
+    load.store(f"gold.{gold.FACT_SALES}", lambda: gold.fact_sales(sales, products, customers))
 
 
 def refresh_bronze(warehouse: Warehouse, delivery: str, clock: Clock, max_rejects: int | None = None) -> DataFrame:
     """Replace the six raw tables from a folder of extract files. Returns the audit rows."""
     with Load(warehouse, "load_bronze", clock) as load:
-        store_bronze(load, delivery, max_rejects=max_rejects)
+        concurrently(warehouse.spark, partial(store_raw_table, load, delivery, max_rejects=max_rejects), EXTRACTS)
+        store_quarantine(load)
     return load.report()
 
 
@@ -66,19 +78,25 @@ def refresh_silver(warehouse: Warehouse, clock: Clock, bronze: TableSource | Non
     return load.report()
 
 
-def refresh_gold(warehouse: Warehouse, clock: Clock) -> DataFrame:
-    """Replace the star and its views from the warehouse's cleansed layer. Returns the audit rows."""
+def refresh_gold(warehouse: Warehouse, clock: Clock, cleansed: TableSource | None = None) -> DataFrame:
+    """Replace the star and its views, by default from the warehouse's own cleansed layer. Returns the audit rows."""
     with Load(warehouse, "load_gold", clock) as load:
-        store_gold(load, StoredLayers(warehouse, clock).silver)
+        store_gold(load, cleansed or StoredLayers(warehouse, clock).silver)
     warehouse.create_views("gold")
     return load.report()
 
 
+def refresh_dimension(warehouse: Warehouse, cleansed: TableSource, name: str) -> DataFrame:
+    """Replace one dimension and its view. Keys can shift, so a stored fact must be rebuilt afterwards."""
+    dimension = warehouse.refresh(f"gold.{name}", build_dimension(warehouse.spark, name, cleansed))
+    warehouse.create_views("gold")
+    return dimension
+
+
 def refine(load: Load, bronze: TableSource) -> DataFrame:
     """Run a new or resumed load of silver and gold, published together. Returns the audit rows."""
     with load:
-        store_silver(load, bronze)
-        store_gold(load, lambda table: load.table(f"silver.{table}"))
+        store_gold(load, partial(store_cleansed_table, load, bronze))
     load.warehouse.create_views("gold")
     return load.report()
 
@@ -91,9 +109,9 @@ def build(load: Load, delivery: str, max_rejects: int | None = None) -> DataFram
     """
     warehouse = load.warehouse
     with load:
-        store_bronze(load, delivery, max_rejects=max_rejects)
-        store_silver(load, lambda table: load.table(f"bronze.{table}"))
-        store_gold(load, lambda table: load.table(f"silver.{table}"))
+        bronze = partial(store_raw_table, load, delivery, max_rejects=max_rejects)
+        store_gold(load, partial(store_cleansed_table, load, bronze))
+        store_quarantine(load)
     warehouse.create_views("gold")
     checks = run_all_checks(StoredLayers(warehouse, load.clock), warehouse).select(
         F.lit("check").alias("layer"), F.col("check_name").alias("object_name"), F.col("violations").alias("row_count")
@@ -103,7 +121,7 @@ def build(load: Load, delivery: str, max_rejects: int | None = None) -> DataFram
 
 def _inventory(load: Load) -> DataFrame:
     amounts = union_all(
-        load.table(name).agg(F.lit(name).alias("name"), total(column).alias("amount_total"))
+        load.warehouse.table(name).agg(F.lit(name).alias("name"), total(column).alias("amount_total"))
         for name, column in _AMOUNTS.items()
     )
     tables = load.report().where(F.col("layer") != "quarantine")

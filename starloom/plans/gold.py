@@ -18,6 +18,8 @@ DIM_CUSTOMERS = "dim_customers"
 DIM_PRODUCTS = "dim_products"
 FACT_SALES = "fact_sales"
 
+SURROGATE_KEYS = {DIM_CUSTOMERS: "customer_key", DIM_PRODUCTS: "product_key"}
+
 # Business names of the star's columns, and the cleansed columns that they show.
 CUSTOMER_COLUMNS = {
     "customer_id": "cst_id",
@@ -119,8 +121,6 @@ class Star:
 
     def flat(self, customer_columns: Sequence[str] = (), product_columns: Sequence[str] = ()) -> DataFrame:
         """Every fact row with the chosen columns of its customer and product."""
-        lookups = [
-            Lookup(self.customers, "customer_key", "customer_key", customer_columns),
-            Lookup(self.products, "product_key", "product_key", product_columns),
-        ]
+        sides = [(self.customers, "customer_key", customer_columns), (self.products, "product_key", product_columns)]
+        lookups = [Lookup(table, key, key, [name for name in columns if name != key]) for table, key, columns in sides]
         return enrich(self.sales, *(lookup for lookup in lookups if lookup.columns))

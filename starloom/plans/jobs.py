@@ -13,7 +13,7 @@ from starloom.clock import YEAR_END_CLOSE, Clock
 from starloom.operators.rows import project
 from starloom.plans import bronze, build, silver, strict
 from starloom.plans.gold import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, Star
-from starloom.plans.layers import build_dimension, open_layers
+from starloom.plans.layers import open_layers
 from starloom.plans.loads import Load, audit_log
 from starloom.sources import schemas
 from starloom.sources.extracts import restored_delivery
@@ -44,7 +44,8 @@ def bronze_sales_ingest(
     """Load only the sales files of an archived delivery, uncleansed, and return the stored table."""
     warehouse = warehouse or Warehouse.trial(spark)
     with Load(warehouse, "bronze_sales_ingest", clock) as load:
-        bronze.store_bronze(load, restored_delivery(spark, data_dir, schemas.SALES), (schemas.SALES,))
+        bronze.store_raw_table(load, restored_delivery(spark, data_dir, schemas.SALES), schemas.SALES)
+        bronze.store_quarantine(load)
     return warehouse.table(f"bronze.{schemas.SALES}")
 
 
@@ -119,14 +120,14 @@ def dim_customers(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, clock: Clock = YEAR_END_CLOSE
 ) -> DataFrame:
     """Publish the customer dimension alone. Keys can shift, so a stored fact must be rebuilt after it."""
-    dimension = build_dimension(DIM_CUSTOMERS, open_layers(spark, data_dir, clock).silver)
-    return (warehouse or Warehouse.trial(spark)).refresh(f"gold.{DIM_CUSTOMERS}", dimension)
+    cleansed = open_layers(spark, data_dir, clock).silver
+    return build.refresh_dimension(warehouse or Warehouse.trial(spark), cleansed, DIM_CUSTOMERS)
 
 
 def dim_products(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Publish the product dimension alone. Keys can shift, so a stored fact must be rebuilt after it."""
-    dimension = build_dimension(DIM_PRODUCTS, open_layers(spark, data_dir).silver)
-    return (warehouse or Warehouse.trial(spark)).refresh(f"gold.{DIM_PRODUCTS}", dimension)
+    cleansed = open_layers(spark, data_dir).silver
+    return build.refresh_dimension(warehouse or Warehouse.trial(spark), cleansed, DIM_PRODUCTS)
 
 
 def fact_sales(
@@ -134,8 +135,7 @@ def fact_sales(
 ) -> DataFrame:
     """Publish the sales fact together with the two dimensions whose keys it holds."""
     warehouse = warehouse or Warehouse.trial(spark)
-    with Load(warehouse, "load_gold", clock) as load:
-        build.store_gold(load, open_layers(spark, data_dir, clock).silver)
+    build.refresh_gold(warehouse, clock, open_layers(spark, data_dir, clock).silver)
     return warehouse.table(f"gold.{FACT_SALES}")
 
 

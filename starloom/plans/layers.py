@@ -12,8 +12,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.clock import YEAR_END_CLOSE, Clock
+from starloom.operators.checks import rows_with_repeated_key
 from starloom.operators.joins import enrich
 from starloom.operators.rows import project
+from starloom.operators.skew import fits_broadcast
 from starloom.plans import gold, silver
 from starloom.plans.gold import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, Star
 from starloom.session import concurrently
@@ -27,10 +29,10 @@ from starloom.sources.warehouse import SNAPSHOTS, Warehouse
 DIMENSION_INPUTS = {DIM_CUSTOMERS: (CUSTOMERS, DEMOGRAPHICS, LOCATIONS), DIM_PRODUCTS: (PRODUCTS, CATEGORIES)}
 
 
-def build_dimension(name: str, silver_table: Callable[[str], DataFrame]) -> DataFrame:
-    """Either dimension, from cleansed tables that are fetched by name."""
+def build_dimension(spark: SparkSession, name: str, silver_table: Callable[[str], DataFrame]) -> DataFrame:
+    """Either dimension, from cleansed tables that are fetched by name, side by side."""
     build = {DIM_CUSTOMERS: gold.dim_customers, DIM_PRODUCTS: gold.dim_products}[name]
-    return build(*map(silver_table, DIMENSION_INPUTS[name]))
+    return build(*concurrently(spark, silver_table, DIMENSION_INPUTS[name]))
 
 
 class Layers(ABC):
@@ -62,7 +64,7 @@ class Layers(ABC):
 
     @abstractmethod
     def flat_sales(self, customer_columns: Sequence[str] = (), product_columns: Sequence[str] = ()) -> DataFrame:
-        """Every fact row with the chosen dimension columns in place of the surrogate keys."""
+        """Every fact row with the chosen dimension columns. It has surrogate keys only if they are chosen."""
 
 
 class StoredLayers(Layers):
@@ -88,13 +90,14 @@ class StoredLayers(Layers):
         return self._read(f"gold.{name}")
 
     def members(self, name: str) -> DataFrame:
-        return self.dimension(name).drop("customer_key", "product_key")
+        return self.dimension(name).drop(gold.SURROGATE_KEYS[name])
 
     def star(self) -> Star:
         return Star(self.dimension(DIM_CUSTOMERS), self.dimension(DIM_PRODUCTS), self._read(f"gold.{FACT_SALES}"))
 
     def flat_sales(self, customer_columns: Sequence[str] = (), product_columns: Sequence[str] = ()) -> DataFrame:
-        return self.star().flat(customer_columns, product_columns).drop("customer_key", "product_key")
+        facts = self.star().flat(customer_columns, product_columns)
+        return facts.select(*gold.LINE_COLUMNS, *customer_columns, *product_columns)
 
 
 class DerivedLayers(Layers):
@@ -115,7 +118,7 @@ class DerivedLayers(Layers):
 
     def dimension(self, name: str) -> DataFrame:
         if name not in self._planned:
-            self._planned[name] = build_dimension(name, self.silver)
+            self._planned[name] = build_dimension(self.spark, name, self.silver)
         return self._planned[name]
 
     def members(self, name: str) -> DataFrame:
@@ -127,11 +130,9 @@ class DerivedLayers(Layers):
         return Star(customers, products, gold.fact_sales(self.silver(SALES), products, customers))
 
     def flat_sales(self, customer_columns: Sequence[str] = (), product_columns: Sequence[str] = ()) -> DataFrame:
-        """Joins on the business keys, which spares numbering the dimensions and joining twice."""
-        needed = {DIM_CUSTOMERS: {"customer_id", *customer_columns}, DIM_PRODUCTS: {"product_number", *product_columns}}
-        customers, products = concurrently(
-            self.spark, lambda name: stage(self.members(name).select(sorted(needed[name]))), needed
-        )
+        """Joins on the business keys, which spares joining the lines to each dimension twice."""
+        needs = [(DIM_CUSTOMERS, "customer_id", customer_columns), (DIM_PRODUCTS, "product_number", product_columns)]
+        customers, products = concurrently(self.spark, lambda need: self._least_of(*need), needs)
         lines = enrich(
             self.silver(SALES),
             gold.by_sold_product(products, product_columns),
@@ -139,6 +140,15 @@ class DerivedLayers(Layers):
         )
         return project(lines, gold.LINE_COLUMNS | {name: name for name in (*customer_columns, *product_columns)})
 
+    def _least_of(self, name: str, business_key: str, columns: Sequence[str]) -> DataFrame:
+        """The least of a dimension that gives the lines these columns and repeats them as the fact does."""
+        if gold.SURROGATE_KEYS[name] in columns:
+            return self.dimension(name)
+        members = stage(self.members(name).select(sorted({business_key, *columns})))
+        if columns or fits_broadcast(members):
+            return members
+        return stage(rows_with_repeated_key(members, business_key))
+
 
 def open_layers(spark: SparkSession, data_dir: str, clock: Clock = YEAR_END_CLOSE) -> Layers:
     """Open the root of a warehouse, or a folder of raw Parquet tables."""

@@ -130,9 +130,9 @@ class Load:
 
         return self.warehouse.read(self.run(name, write).version)
 
-    def table(self, name: str) -> DataFrame:
-        """A table that this load has stored."""
-        return self.warehouse.read(self._stored[name].version)
+    def outcome(self, name: str) -> Stored | None:
+        """What this load has stored for a table, if anything."""
+        return self._stored.get(name)
 
     def report(self) -> DataFrame:
         """The audit rows of this load's tables, whichever attempt stored them."""
@@ -150,7 +150,7 @@ class Load:
     def _note(self, name: str, started: float, **outcome: object) -> None:
         layer, table = name.split(".")
         seconds = time.perf_counter() - started
-        self._entries.append({"attempt": self._attempt, "layer": layer, "table_name": table, "seconds": seconds, **outcome})
+        self._entries.append(dict(outcome, attempt=self._attempt, layer=layer, table_name=table, seconds=seconds))
         log.info("%s: %s took %.1f s: %s", self.job, name, seconds, outcome)
 
     def _save_progress(self) -> None:

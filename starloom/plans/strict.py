@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.clock import Clock
 from starloom.functions.columns import any_of
-from starloom.functions.dates import IMPOSSIBLE_DATE, is_impossible_date
-from starloom.operators.rows import stamp
+from starloom.functions.dates import is_impossible_date
 from starloom.plans import silver
 from starloom.plans.loads import Load
 from starloom.sources.schemas import SALES, SALES_DATES
@@ -25,31 +23,36 @@ class ImpossibleDate(ValueError):
     """A delivery holds an integer that has the length of a date but is none."""
 
 
-def _cleansed(raw: DataFrame, clock: Clock) -> DataFrame:
-    return stamp(silver.sales(raw, on_invalid_date="error"), clock.run_time)
+def _has_impossible_date() -> Column:
+    return any_of(is_impossible_date(name) for name in SALES_DATES)
 
 
 def refresh_strictly(warehouse: Warehouse, raw: DataFrame, clock: Clock) -> None:
-    """Replace the cleansed sales, or raise ``ImpossibleDate`` and leave them. Either is audited."""
-    try:
-        with Load(warehouse, "strict_sales_refresh", clock) as load:
-            load.store(TABLE, lambda: _cleansed(raw, clock))
-    except PySparkException as error:
-        if IMPOSSIBLE_DATE not in str(error):
-            raise
-        raise ImpossibleDate(str(error)) from error
+    """Replace the cleansed sales, or raise ``ImpossibleDate`` and leave them. Either is audited.
+
+    The three date columns are checked before anything is written, so a bad delivery fails cheaply.
+    """
+
+    def checked() -> DataFrame:
+        offender = raw.select(*SALES_DATES).where(_has_impossible_date()).first()
+        if offender:
+            raise ImpossibleDate(f"A line has an impossible date: {offender.asDict()}")
+        return silver.cleanse(SALES, raw, clock)
+
+    with Load(warehouse, "strict_sales_refresh", clock) as load:
+        load.store(TABLE, checked)
 
 
 def refresh_each_delivery(warehouse: Warehouse, deliveries: DataFrame, clock: Clock) -> DataFrame:
     """Attempt a strict refresh per ``batch_no`` in order, and report what readers see after each."""
-    raw_columns = [name for name in deliveries.columns if name != "batch_no"]
-    warehouse.create_empty(TABLE, _cleansed(deliveries.select(raw_columns), clock))
-    is_bad = any_of(is_impossible_date(name) for name in SALES_DATES)
-    batches = deliveries.groupBy("batch_no").agg(F.count("*").alias("lines"), F.count_if(is_bad).alias("bad_lines"))
+    warehouse.create_empty(TABLE, silver.cleanse(SALES, deliveries.drop("batch_no"), clock))
+    batches = deliveries.groupBy("batch_no").agg(
+        F.count("*").alias("lines"), F.count_if(_has_impossible_date()).alias("bad_lines")
+    )
     attempts, serving = [], None
     for batch in sorted(batches.collect()):
         try:
-            refresh_strictly(warehouse, deliveries.where(F.col("batch_no") == batch.batch_no).select(raw_columns), clock)
+            refresh_strictly(warehouse, deliveries.where(F.col("batch_no") == batch.batch_no).drop("batch_no"), clock)
             status, serving = "ok", batch.batch_no
         except ImpossibleDate:
             status = "failed"

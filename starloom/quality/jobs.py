@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.clock import YEAR_END_CLOSE, Clock
 from starloom.operators.checks import ordered
 from starloom.operators.rows import LOAD_STAMP
-from starloom.plans.build import store_gold
+from starloom.plans.build import refresh_gold
 from starloom.plans.gold import DIM_CUSTOMERS, DIM_PRODUCTS
 from starloom.plans.layers import StoredLayers, open_layers
-from starloom.plans.loads import Load
 from starloom.quality import checks, gate, profiling, reconciliation, suites
 from starloom.sources.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, EXTRACTS, LOCATIONS, PRODUCTS, SALES
 from starloom.sources.warehouse import Warehouse
@@ -34,8 +33,7 @@ def gold_quality_suite(
     warehouse = warehouse or Warehouse.trial(spark)
     layers = open_layers(spark, data_dir, clock)
     if not isinstance(layers, StoredLayers):
-        with Load(warehouse, "load_gold", clock) as load:
-            store_gold(load, layers.silver)
+        refresh_gold(warehouse, clock, layers.silver)
         layers = StoredLayers(warehouse, clock)
     return suites.run_gold_checks(layers.star(), warehouse)
 

@@ -18,15 +18,15 @@ from starloom.functions.text import match_key
 from starloom.operators.joins import enrich
 from starloom.operators.ordering import running_totals
 from starloom.operators.rows import require_keys
-from starloom.plans.gold import Star, by_customer_number
+from starloom.plans.gold import by_customer_number
 from starloom.reports.lines import purchases
 from starloom.sources.scratch import stage
 
 
-def customer_totals(star: Star) -> DataFrame:
+def customer_totals(facts: DataFrame, dimension: DataFrame) -> DataFrame:
     """Orders, revenue, units and first and last order date of each dimension row that has sales."""
     totals = (
-        require_keys(star.sales, ["customer_key"])
+        require_keys(facts, ["customer_key"])
         .groupBy("customer_key")
         .agg(
             F.count_distinct(match_key("order_number")).alias("orders"),
@@ -36,7 +36,7 @@ def customer_totals(star: Star) -> DataFrame:
             F.max("order_date").alias("last_order_date"),
         )
     )
-    names = star.customers.select("customer_key", "customer_id", "first_name", "last_name", "country")
+    names = dimension.select("customer_key", "customer_id", "first_name", "last_name", "country")
     return names.join(totals, "customer_key")
 
 
@@ -115,9 +115,8 @@ def purchase_gaps(lines: DataFrame, pause_days: int = 90) -> DataFrame:
     spell_start = F.max(F.when(starts_spell, position)).over(timeline)
     return (
         _customer_days(lines)
-        .withColumns(
-            {"gap": F.datediff("order_date", F.lag("order_date").over(timeline)), "position": F.row_number().over(timeline)}
-        )
+        .withColumn("gap", F.datediff("order_date", F.lag("order_date").over(timeline)))
+        .withColumn("position", F.row_number().over(timeline))
         .withColumn("days_into_spell", position - spell_start + 1)
         .groupBy("customer_id")
         .agg(

@@ -37,10 +37,11 @@ def monthly_sketches(lines: DataFrame) -> DataFrame:
 
 def distinct_counts(sketches: DataFrame) -> DataFrame:
     """Buyers and orders per month, per year and overall, by merging monthly sketches."""
-    merged = [
-        total("lines").alias("lines"),
-        *(default(F.hll_sketch_estimate(F.hll_union_agg(name)), 0).alias(f"approx_{name}") for name in ("buyers", "orders")),
-    ]
+
+    def estimate(sketch: str) -> Column:
+        return default(F.hll_sketch_estimate(F.hll_union_agg(sketch)), 0).alias(f"approx_{sketch}")
+
+    merged = [total("lines").alias("lines"), estimate("buyers"), estimate("orders")]
     periods = [
         sketches.groupBy(F.lit(grain).alias("grain"), F.trunc("order_month", grain).alias("period_start")).agg(*merged)
         for grain in ("month", "year")
@@ -76,10 +77,8 @@ def dominant_values(rows: DataFrame, keys: Mapping[str, Column], share: float =
     Every value with that share is reported, and none with under half of it.
     """
     most = math.ceil(1 / share)
-    sketches = [
-        F.call_function("approx_top_k", key.cast("string"), F.lit(2 * most), F.lit(COUNTERS_PER_HOT_KEY * most)).alias(name)
-        for name, key in keys.items()
-    ]
+    sizes = F.lit(2 * most), F.lit(COUNTERS_PER_HOT_KEY * most)
+    sketches = [F.call_function("approx_top_k", key.cast("string"), *sizes).alias(name) for name, key in keys.items()]
     summary = rows.agg(F.count("*").alias("all_rows"), *sketches)
     candidates = summary.unpivot("all_rows", list(keys), "column_name", "top").select("*", F.inline("top"))
     return candidates.where(F.isnotnull("item") & (F.col("count") >= F.col("all_rows") * (0.75 * share))).select(
@@ -96,6 +95,7 @@ def audit_sample(lines: DataFrame, per_month: int = 25, seed: int = 1) -> DataFr
     orders = _dated_orders(lines).select("order_number", month_start("order_date").alias("order_month"), "lines")
     lottery = Window.partitionBy("order_month").orderBy(F.xxhash64(F.lit(seed), "order_number"), "order_number")
     drawn = orders.withColumn("ticket", F.row_number().over(lottery)).where(F.col("ticket") <= per_month)
+    # Reading the same columns as the draw lets Spark aggregate the lines once for both.
     sizes = orders.groupBy("order_month").agg(F.count_if(F.col("lines") > 0).alias("month_orders"))
     weight = F.col("month_orders") / F.least("month_orders", F.lit(per_month))
     return drawn.join(sizes, "order_month").select(*orders.columns, "month_orders", weight.alias("weight"))

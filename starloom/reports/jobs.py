@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starloom.clock import YEAR_END_CLOSE, Clock
 from starloom.functions.dates import shift_months
 from starloom.functions.text import match_key
-from starloom.plans.gold import DIM_PRODUCTS
+from starloom.plans.gold import DIM_CUSTOMERS, DIM_PRODUCTS
 from starloom.plans.layers import open_layers
 from starloom.reports import affinity, customers, estimates, products, sales
 from starloom.reports.lines import order_lines, read_order_lines
@@ -23,7 +23,8 @@ REPORTING_MONTHS = 60
 
 def report_customers(spark: SparkSession, data_dir: str, clock: Clock = YEAR_END_CLOSE) -> DataFrame:
     """Report each customer's orders, revenue, units and first and last order date."""
-    return customers.customer_totals(open_layers(spark, data_dir, clock).star())
+    layers = open_layers(spark, data_dir, clock)
+    return customers.customer_totals(layers.flat_sales(["customer_key"]), layers.dimension(DIM_CUSTOMERS))
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str, clock: Clock = YEAR_END_CLOSE) -> DataFrame:
@@ -54,7 +55,8 @@ def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_customers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each country's ten best customers, with their share of its revenue."""
     layers = open_layers(spark, data_dir)
-    return customers.top_by_country(order_lines(layers.silver(SALES)), layers.silver(CUSTOMERS), layers.silver(LOCATIONS))
+    lines = order_lines(layers.silver(SALES))
+    return customers.top_by_country(lines, layers.silver(CUSTOMERS), layers.silver(LOCATIONS))
 
 
 def sales_by_demographics(spark: SparkSession, data_dir: str, clock: Clock = YEAR_END_CLOSE) -> DataFrame:

@@ -89,7 +89,9 @@ def lead_times(lines: DataFrame, percentiles: Sequence[int] = (50, 90, 99)) -> D
         .where(days >= 0)
     )
     month = Window.partitionBy("order_month")
-    cumulative = histogram.withColumns({"within": F.sum(count).over(month.orderBy(days)), "all": F.sum(count).over(month)})
+    cumulative = histogram.withColumns(
+        {"within": F.sum(count).over(month.orderBy(days)), "all": F.sum(count).over(month)}
+    )
     return cumulative.groupBy("order_month").agg(
         F.sum(count).alias("lines"),
         (F.sum(days * count) / F.sum(count)).alias("mean_days"),
@@ -109,7 +111,11 @@ def open_backlog(lines: DataFrame, first_day: date, last_day: date) -> DataFrame
     opens, closes = F.greatest("order_date", F.lit(first_day)), F.col("shipping_date")
     spans = (
         lines.groupBy("order_date", closes)
-        .agg(F.count("*").alias("open_lines"), total("quantity").alias("open_units"), total("sales_amount").alias("open_amount"))
+        .agg(
+            F.count("*").alias("open_lines"),
+            total("quantity").alias("open_units"),
+            total("sales_amount").alias("open_amount"),
+        )
         .where(F.isnotnull("order_date") & (closes.isNull() | (closes > opens)))
     )
 

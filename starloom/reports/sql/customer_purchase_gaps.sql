@@ -1,6 +1,7 @@
 -- uses: dated_purchases
 WITH gaps AS (
-    SELECT customer_id, order_date, order_date - lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) AS gap
+    SELECT customer_id, order_date,
+           order_date - lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) AS gap
     FROM dated_purchases GROUP BY customer_id, order_date
 ), spelled AS (
     SELECT *, count(*) FILTER (gap > 90) OVER (PARTITION BY customer_id ORDER BY order_date) AS spell FROM gaps

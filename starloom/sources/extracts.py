@@ -31,7 +31,7 @@ def _one_split_per_task(spark: SparkSession) -> SparkSession:
     """A session like ``spark`` whose scans never pack several files into one task."""
     session = spark.newSession()
     for key, value in spark.conf.getAll.items():
-        if session.conf.get(key, None) != value:
+        if spark.conf.isModifiable(key) or not key.startswith("spark."):
             session.conf.set(key, value)
     session.conf.set("spark.sql.files.openCostInBytes", spark.conf.get("spark.sql.files.maxPartitionBytes"))
     session.conf.unset("spark.sql.files.maxPartitionNum")

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starloom.session import concurrently
 from starloom.sources.filesystem import Folder
 from starloom.sources.journal import Journal
 from starloom.sources.scratch import scratch_path
@@ -153,11 +154,15 @@ class Warehouse:
 
     def create_views(self, layer: str) -> None:
         """Create or replace a catalog view for each table of a layer, all from the same snapshot."""
-        database = f"{self.catalog_prefix}{layer}"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{self.root}/_catalog/{layer}'")
-        for name, version in self.snapshot().items():
-            if name.startswith(f"{layer}."):
-                self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_prefix}{name} AS {self._select(version)}")
+        prefix = self.catalog_prefix
+        with self._lock:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {prefix}{layer} LOCATION '{self.root}/_catalog/{layer}'")
+            statements = [
+                f"CREATE OR REPLACE VIEW {prefix}{name} AS {self._select(version)}"
+                for name, version in self.snapshot().items()
+                if name.startswith(f"{layer}.")
+            ]
+            concurrently(self.spark, self.spark.sql, statements)
 
     def view(self, name: str) -> DataFrame:
         """A view made by ``create_views``, read through the catalog."""

@@ -25,7 +25,8 @@ _RECORD_COLUMNS = ["cst_id", "cst_key", "cst_create_date"]
 def track_newest(sink: Sink, records: DataFrame) -> StreamingQuery:
     """Keep each customer's newest cleansed record, and count its records. The state is one row per customer."""
     created = F.col("cst_create_date")
-    newest_first = F.struct(created.isNull().alias("undated"), (-F.unix_date(created)).alias("age"), *CUSTOMER_ATTRIBUTES, created)
+    staleness = created.isNull().alias("undated"), (-F.unix_date(created)).alias("age")
+    newest_first = F.struct(*staleness, *CUSTOMER_ATTRIBUTES, created)
     newest = (
         require_keys(records, ["cst_id"])
         .groupBy("cst_id")
@@ -64,10 +65,11 @@ def match_locations(sink: Sink, records: DataFrame, locations: DataFrame) -> Str
         pairs = [join(all_records, new_locations)]
         if earlier_locations:
             pairs.append(join(earlier_locations, new_records))
+        matches = warehouse.write(CUSTOMER_LOCATIONS, union_all(pairs))
         return {
             RECORDS_SEEN: all_records,
             LOCATIONS_SEEN: sink.appended(LOCATIONS_SEEN, new_locations),
-            CUSTOMER_LOCATIONS: sink.appended(CUSTOMER_LOCATIONS, warehouse.write(CUSTOMER_LOCATIONS, union_all(pairs))),
+            CUSTOMER_LOCATIONS: sink.appended(CUSTOMER_LOCATIONS, matches),
         }
 
     arrivals = require_keys(numbered.unionByName(located, allowMissingColumns=True), ["number"])

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.clock import YEAR_END_CLOSE, Clock
+from starloom.plans.build import refresh_dimension
 from starloom.plans.gold import DIM_CUSTOMERS, DIM_PRODUCTS
 from starloom.plans.layers import open_layers
 from starloom.session import concurrently
@@ -34,9 +35,18 @@ def stream_extract_ingest(spark: SparkSession, data_dir: str, warehouse: Warehou
 def stream_fact_sales(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, clock: Clock = YEAR_END_CLOSE
 ) -> DataFrame:
-    """Cleanse newly arriving order lines and append them to a fact table with their surrogate keys."""
+    """Cleanse newly arriving order lines and append them to a fact table with their surrogate keys.
+
+    The keys are those of the published dimensions, which are built first if the warehouse has none.
+    """
     sink = Sink(warehouse or Warehouse.trial(spark))
-    dimensions = concurrently(spark, open_layers(spark, data_dir, clock).dimension, (DIM_PRODUCTS, DIM_CUSTOMERS))
+
+    def published(name: str) -> DataFrame:
+        if f"gold.{name}" in sink.warehouse.snapshot():
+            return sink.warehouse.table(f"gold.{name}")
+        return refresh_dimension(sink.warehouse, open_layers(spark, data_dir, clock).silver, name)
+
+    dimensions = concurrently(spark, published, (DIM_PRODUCTS, DIM_CUSTOMERS))
     sales.append_facts(sink, _replay(sink, data_dir, SALES_CHANGES), *dimensions).awaitTermination()
     return sink.warehouse.table(sales.FACT_SALES)
 

@@ -6,5 +6,6 @@ WITH verdicts(batch_no, check_name, broken) AS (
                    (least(sls_quantity, sls_price) > 0 AND sls_price::BIGINT * sls_quantity = sls_sales) IS NOT TRUE])
     FROM delivered_lines WHERE batch_no IS NOT NULL
 )
-SELECT batch_no, check_name, count(*) AS lines, count(*) FILTER (broken) AS violations, violations * 100 > lines AS alert
+SELECT batch_no, check_name, count(*) AS lines, count(*) FILTER (broken) AS violations,
+       violations * 100 > lines AS alert
 FROM verdicts GROUP BY batch_no, check_name

@@ -23,6 +23,9 @@ GOOD_DAYS = [10000101, 19000101, 20201231, 20210101, 20231130, 20231231, 2024010
 GOOD_DAYS += [20240530, 20240815, 20241231, 20250101, 20250630, 20250701, 20251231, 20260101, 20260102, 99991231]
 NO_DAYS = [None, 0, -1, 5489, 9991231, 202401011, -20240101, 2**31 - 1, -(2**31)]
 IMPOSSIBLE_DAYS = [20230229, 19000229, 20241301, 20240100, 20240001, 20240431, 99999999, -2023011]
+AMOUNTS = [None, -100, -7, 0, 100, 101, 2**31 - 1]
+QUANTITIES = [None, -2, 0, 1, 2, 2, 3]
+PRICES = [None, -50, 0, 50, 50, 60, -(2**31)]
 FIELDS = {
     "string": ["", " ", "KN1", " kn2 ", '"quoted"', "é" * 50, "😀" * 50, "é" * 51, "a\rb"],
     "int": ["", "20240229", " +07 ", "-0", "2147483647", "2147483648", "12.50", "1e3", " ", "7\t", "7\r", "٣", "-"],
@@ -51,9 +54,12 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         cost = pick([None, -3, 0, 5, 70])
         return pick(IDS), pick([key] * 9 + ["AA-B"]), pick(NAMES), cost, pick(CODES), pick(STARTS), pick(STARTS)
 
+    def category() -> tuple:
+        return misspelt(pick(["AA_BB", "CC_DD"])), pick(NAMES), pick(NAMES), pick(CODES)
+
     def line(days: list[int | None]) -> tuple:
         order = misspelt(f"SO{pick([generator.randrange(150), generator.randrange(3)])}")
-        measures = pick([None, -100, -7, 0, 100, 101, 2**31 - 1]), pick([None, -2, 0, 1, 2, 2, 3]), pick([None, -50, 0, 50, 50, 60, -(2**31)])
+        measures = pick(AMOUNTS), pick(QUANTITIES), pick(PRICES)
         buyer = pick([*IDS, 50, 51, 52, 53])
         return order, misspelt(f"P{generator.randrange(2, 16)}"), buyer, pick(days), pick(days), pick(days), *measures
 
@@ -74,7 +80,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         schemas.SALES: rows(1500, lambda: line(GOOD_DAYS * 3 + NO_DAYS + IMPOSSIBLE_DAYS)),
         schemas.DEMOGRAPHICS: rows(250, lambda: (number(["KN", "NASKN", "NASNASKN"]), pick(BORN), pick(CODES))),
         schemas.LOCATIONS: rows(150, lambda: (number(["KN", "KN-", "K-N-", "KN–"]), pick(COUNTRIES))),
-        schemas.CATEGORIES: rows(5, lambda: (misspelt(pick(["AA_BB", "CC_DD"])), pick(NAMES), pick(NAMES), pick(CODES))),
+        schemas.CATEGORIES: rows(5, category),
         schemas.CUSTOMER_CHANGES: rows(70, late_customer),
         schemas.PRODUCT_CHANGES: rows(30, lambda: (*product(), pick([-1, 0, 5]))),
         schemas.SALES_CHANGES: rows(90, late_line),

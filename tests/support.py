@@ -86,13 +86,13 @@ def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> No
     """Compare names, types and rows with a SQL definition. Doubles may differ by rounding."""
     with duck(data_dir) as connection:
         relation = connection.sql(definition(name))
-        assert result.dtypes == [(column, SPARK_TYPES[str(kind)]) for column, kind in zip(relation.columns, relation.types)]
+        assert result.dtypes == list(zip(relation.columns, (SPARK_TYPES[str(kind)] for kind in relation.types)))
         expected = relation.fetchall()
     actual = tuples(result)
     inexact = [index for index, (_, kind) in enumerate(result.dtypes) if kind == "double"]
 
     def exact_part(row: tuple) -> tuple:
-        return tuple(value is None if index in inexact else value for index, value in enumerate(row)) if inexact else row
+        return tuple(value is None if index in inexact else value for index, value in enumerate(row))
 
     found, wanted = Counter(map(exact_part, actual)), Counter(map(exact_part, expected))
     missing, unexpected = list((wanted - found).items()), list((found - wanted).items())

@@ -29,7 +29,8 @@ def test_distinct_counts_from_stored_sketches_are_within_five_percent(spark, dat
         data_dir,
         """SELECT grain, CASE WHEN grain <> 'all' THEN date_trunc(grain, order_date)::DATE END,
                   count(*), count(DISTINCT customer_id), count(DISTINCT order_number)
-           FROM result, (VALUES ('month'), ('year'), ('all')) AS grains(grain) WHERE order_date IS NOT NULL GROUP BY ALL""",
+           FROM result, (VALUES ('month'), ('year'), ('all')) AS grains(grain)
+           WHERE order_date IS NOT NULL GROUP BY ALL""",
     )
     estimated = {row[:3]: row[3:] for row in tuples(jobs.approx_distinct_buyers(spark, data_dir, warehouse))}
     assert estimated == {row[:3]: pytest.approx(row[3:], rel=0.05, abs=2) for row in exact}

@@ -47,7 +47,14 @@ def test_a_job_reads_a_built_warehouse(spark, odd_dir, built, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["check_fact_orphans", "quarantine_sales", "sales_as_of_product_version", "upsert_customers", "report_products"],
+    [
+        "check_fact_orphans",
+        "quarantine_sales",
+        "sales_as_of_product_version",
+        "upsert_customers",
+        "report_products",
+        "report_sales_trend",
+    ],
 )
 def test_results_stay_the_same_when_repeated_keys_are_salted(spark, odd_dir, as_if_large, monkeypatch, name):
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 2)

@@ -41,8 +41,8 @@ def parsed_archive(data_dir: str) -> tuple[dict[str, list[tuple]], Counter]:
 
 def failing_on(table: str, source):
     def read(name: str):
-        rows = source(name)
-        return rows.withColumn(rows.columns[-1], F.raise_error("disk on fire").cast("string")) if name == table else rows
+        rows, failure = source(name), F.raise_error("disk on fire").cast("string")
+        return rows.withColumn(rows.columns[-1], failure) if name == table else rows
 
     return read
 
@@ -157,10 +157,21 @@ def test_a_strict_refresh_raises_audits_and_keeps_the_last_good_rows(spark, ware
 
 
 def test_a_check_that_cannot_run_does_not_keep_the_others_from_being_stored(spark, warehouse):
-    findings = {"broken": lambda: spark.table("missing"), "failing": lambda: spark.range(2), "fine": lambda: spark.range(0)}
+    findings = {
+        "broken": lambda: spark.table("missing"),
+        "failing": lambda: spark.range(2),
+        "fine": lambda: spark.range(0),
+    }
     with pytest.raises(PySparkException, match="missing"):
         run_suite(warehouse, "trial", findings)
     assert bag(warehouse.table("quality.trial_summary")) == Counter(
         [("broken", None, False), ("failing", 2, False), ("fine", 0, True)]
     )
     assert warehouse.table("quality.failing").count() == 2
+
+
+def test_loading_one_extract_keeps_the_rejects_of_the_others(spark, odd_dir, empty_dir, warehouse):
+    jobs.load_bronze(spark, odd_dir, warehouse)
+    others = bag(warehouse.table(REJECTED_LINES).where(F.col("table_name") != SALES))
+    jobs.bronze_sales_ingest(spark, empty_dir, warehouse)
+    assert bag(warehouse.table(REJECTED_LINES)) == others != Counter()

@@ -50,7 +50,8 @@ def test_segments_are_compact_and_ordered_by_spend(spark):
 @pytest.mark.parametrize("buyers", [1, 2])
 def test_a_few_buyers_still_get_segments_and_scores(spark, buyers):
     lines = frame(spark, [("A", buyer, "P", date(2024, 1, 1), -5 + 10 * buyer) for buyer in range(buyers)], LINES)
-    assert sorted(tuples(segment_buyers(lines, CUTOFF).select("customer_id", "segment"))) == [(n, n) for n in range(buyers)]
+    segments = segment_buyers(lines, CUTOFF).select("customer_id", "segment")
+    assert sorted(tuples(segments)) == [(n, n) for n in range(buyers)]
     returning = frame(spark, [("B", 0, "P", date(2025, 2, 1), 1)], LINES)
     assert score_buyers(lines.union(returning), CUTOFF).where("probability BETWEEN 0 AND 1").count() == buyers
 
@@ -137,7 +138,8 @@ def test_the_forecast_ignores_the_held_out_months(spark, odd_dir):
 
 def test_a_partial_first_year_does_not_distort_the_seasons(spark):
     months = [date(year, month, 1) for year in (2021, 2022, 2023, 2024, 2025) for month in range(1, 13)]
-    facts = frame(spark, [("A", day, 10 * day.month) for day in months], "category_id string, order_date date, quantity int")
+    sales = [("A", day, 10 * day.month) for day in months]
+    facts = frame(spark, sales, "category_id string, order_date date, quantity int")
     assert all(forecast == pytest.approx(actual) for _, _, actual, _, forecast in tuples(forecast_units(facts, CUTOFF)))
 
 

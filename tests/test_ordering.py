@@ -88,6 +88,6 @@ def test_the_latest_row_is_narrowed_down_before_the_shuffle(values):
 
 
 def test_exactly_one_of_many_identical_versions_stays_open(spark, as_if_large):
-    copies = spark.range(5_000, numPartitions=40).select(F.lit("a").alias("key"), F.lit(date(2024, 3, 1)).alias("start"))
+    copies = spark.range(5_000, numPartitions=40).selectExpr("'a' AS key", "DATE '2024-03-01' AS start")
     ends = close_intervals(copies, ["key"], "start", [], "end").groupBy("end").count()
     assert dict(tuples(ends)) == {None: 1, date(2024, 2, 29): 4_999}

@@ -39,7 +39,7 @@ def test_written_rows_are_invisible_until_published(spark, warehouse):
 
 
 def test_a_partitioned_table_reads_prunes_and_compacts_across_writes(spark, warehouse):
-    rows = spark.range(12).selectExpr("nullif(date_add(DATE '2024-01-01', int(id % 3)), DATE '2024-01-01') AS day", "id")
+    rows = spark.range(12).selectExpr("date_add(DATE '2024-01-01', nullif(int(id % 3), 0)) AS day", "id")
     first, second = (warehouse.write("sales.days", rows, "day") for _ in range(2))
     warehouse.publish({"sales.days": first.plus(second)})
     expected = bag(rows.union(rows))
