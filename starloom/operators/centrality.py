@@ -92,5 +92,6 @@ def _neighbour_counts(edges: DataFrame, pools: DataFrame) -> DataFrame:
         Lookup(classes, "item", "item", ["class"]),
         Lookup(classes, "neighbour", "item", [F.col("class").alias("other_class")]),
     )
-    elsewhere = classified.join(touching, ["class", "other_class"], "anti").select("item", F.lit(1))
+    sides = (rows.withColumn("classes", F.struct("class", "other_class")) for rows in (classified, touching))
+    elsewhere = skew_join(*sides, "classes", "anti").select("item", F.lit(1))
     return in_pools.union(elsewhere).groupBy("item").agg(F.sum("neighbours").alias("neighbours"))

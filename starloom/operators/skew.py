@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -26,13 +27,13 @@ def salt_count(rows: DataFrame) -> int:
     return max(MIN_SALTS, shuffle_partitions(rows.sparkSession))
 
 
-def salt(rows: DataFrame) -> Column:
-    """A number below ``salt_count`` that keeps a hot group as widely spread as it arrived.
+def salt(shares: int) -> Column:
+    """A number below ``shares`` that keeps a hot group as widely spread as it arrived.
 
     Unlike a random number, it is the same when a lost task runs again. Unlike a hash of the row, it
     separates identical rows and reads no column.
     """
-    return F.spark_partition_id() % salt_count(rows)
+    return F.spark_partition_id() % shares
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -83,8 +84,9 @@ def skew_join(
         right = right.distinct()
     # With a further condition, an outer join cannot tell from one share that a row has no match.
     splittable = how == "inner" or (how == "left" and condition is None)
-    probed = [left if left_keys is None else left_keys, right if splittable else None]
-    hot_left, hot_right = concurrently(left.sparkSession, lambda side: side and hot_key_test(side, key), probed)
+    sides = {"left": left if left_keys is None else left_keys} | ({"right": right} if splittable else {})
+    hot = dict(zip(sides, concurrently(left.sparkSession, partial(hot_key_test, key=key), sides.values())))
+    hot_left, hot_right = hot["left"], hot.get("right")
     left, right = _salted(left, right, "_left_share", F.isnull(key) if hot_left is None else F.isnull(key) | hot_left)
     if hot_right is None:
         return _join(left, right, [key, "_left_share"], how, condition).drop("_left_share")
@@ -107,9 +109,10 @@ def repeated_join(left: DataFrame, key: str, sized_like: DataFrame) -> Callable[
 
 
 def _salted(split: DataFrame, copied: DataFrame, share: str, is_hot: Column) -> tuple[DataFrame, DataFrame]:
-    last_share = F.when(is_hot, salt_count(split) - 1).otherwise(0)
+    shares = salt_count(split)
+    last_share = F.when(is_hot, shares - 1).otherwise(0)
     return (
-        split.withColumn(share, F.when(is_hot, salt(split)).otherwise(0)),
+        split.withColumn(share, F.when(is_hot, salt(shares)).otherwise(0)),
         copied.withColumn(share, F.explode(F.sequence(F.lit(0), last_share))),
     )
 

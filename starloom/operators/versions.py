@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.columns import ColumnOrName
 from starloom.functions.dates import as_date
-from starloom.operators.skew import salt
+from starloom.operators.skew import salt, salt_count
 
 
 def latest(
@@ -43,7 +43,7 @@ def close_intervals(
     all_days = Window.partitionBy(*keys, settled_apart).orderBy(start, *tiebreak)
     next_start = F.when(unsettled, F.lead(day).over(all_days)).otherwise(day)
     return (
-        rows.withColumn("_salt", salt(rows))
+        rows.withColumn("_salt", salt(salt_count(rows)))
         .withColumn("_unsettled", F.isnull(F.lead(share).over(same_day)))
         .withColumn(end, F.date_sub(next_start, 1))
         .drop("_salt", "_unsettled")

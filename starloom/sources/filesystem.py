@@ -11,9 +11,10 @@ class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
         self._new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        self._files = self._child("").getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        location = self._new_path(str(path))
+        self._files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self.path: str = self._files.makeQualified(location).toString()
 
     def _child(self, name: str):
         return self._new_path(f"{self.path}/{name}")
@@ -26,6 +27,10 @@ class Folder:
         """The names that match a glob pattern, sorted."""
         return [status.getPath().getName() for status in self._files.globStatus(self._child(pattern)) or []]
 
+    def count(self, pattern: str) -> int:
+        """How many names match a glob pattern."""
+        return len(self._files.globStatus(self._child(pattern)) or [])
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest name that matches a glob pattern, without fetching the others."""
         matches = self._files.globStatus(self._child(pattern))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starloom.functions.columns import default
 from starloom.session import concurrently
 from starloom.sources.filesystem import Folder
 from starloom.sources.journal import Journal
@@ -69,7 +70,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, catalog_prefix: str = ""):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = Folder(spark, root).path
         self.catalog_prefix = catalog_prefix
         self._snapshots = Journal(spark, f"{self.root}/{SNAPSHOTS}")
         self._lock = threading.RLock()
@@ -120,8 +121,9 @@ class Warehouse:
         self, name: str, rows: DataFrame, passes: Column, accepted: list[str], rejected: list[str]
     ) -> tuple[TableVersion, TableVersion]:
         """Write the rows that pass a test and those that don't, in one pass and with columns of their own."""
-        verdict = F.when(passes, "accepted").otherwise("rejected")
-        good, bad = self.write(name, rows.withColumn("verdict", verdict), "verdict").split(["accepted"])
+        # The writer sorts by the partition column, and sorts a boolean several times faster than text.
+        judged = rows.withColumn("accepted", default(passes, False))
+        good, bad = self.write(name, judged, "accepted").split(["true"])
         return (
             TableVersion(_ddl(rows.select(accepted)), good.folders),
             TableVersion(_ddl(rows.select(rejected)), bad.folders),

@@ -21,14 +21,16 @@ from starloom.streaming.landing import replay
 from starloom.streaming.sink import Sink
 
 
-def _replay(sink: Sink, data_dir: str, table: str) -> DataFrame:
-    return replay(sink.warehouse, table, read_table(sink.warehouse.spark, data_dir, table))
+def _replay(spark: SparkSession, data_dir: str, table: str, warehouse: Warehouse | None) -> tuple[Sink, DataFrame]:
+    warehouse = warehouse or Warehouse.trial(spark)
+    replayed = replay(warehouse, table, read_table(spark, data_dir, table))
+    return Sink(warehouse, state_partitions=replayed.state_partitions), replayed.stream
 
 
 def stream_extract_ingest(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Route arriving extract lines to their raw tables or to the quarantine, and keep a ledger per file."""
-    sink = Sink(warehouse or Warehouse.trial(spark))
-    ingest.ingest_lines(sink, _replay(sink, data_dir, ARCHIVED_LINES)).awaitTermination()
+    sink, lines = _replay(spark, data_dir, ARCHIVED_LINES, warehouse)
+    ingest.ingest_lines(sink, lines).awaitTermination()
     return sink.warehouse.table(ingest.FILE_LEDGER)
 
 
@@ -39,42 +41,42 @@ def stream_fact_sales(
 
     The keys are those of the published dimensions, which are built first if the warehouse has none.
     """
-    sink = Sink(warehouse or Warehouse.trial(spark))
+    sink, lines = _replay(spark, data_dir, SALES_CHANGES, warehouse)
 
     def published(name: str) -> DataFrame:
         if f"gold.{name}" in sink.warehouse.snapshot():
             return sink.warehouse.table(f"gold.{name}")
         return refresh_dimension(sink.warehouse, open_layers(spark, data_dir, clock).silver, name)
 
-    dimensions = concurrently(spark, published, (DIM_PRODUCTS, DIM_CUSTOMERS))
-    sales.append_facts(sink, _replay(sink, data_dir, SALES_CHANGES), *dimensions).awaitTermination()
+    products, buyers = concurrently(spark, published, (DIM_PRODUCTS, DIM_CUSTOMERS))
+    sales.append_facts(sink, lines, products, buyers).awaitTermination()
     return sink.warehouse.table(sales.FACT_SALES)
 
 
 def stream_latest_customers(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep each customer's newest cleansed record current from records that arrive out of order."""
-    sink = Sink(warehouse or Warehouse.trial(spark))
-    customers.track_newest(sink, _replay(sink, data_dir, CUSTOMERS)).awaitTermination()
+    sink, records = _replay(spark, data_dir, CUSTOMERS, warehouse)
+    customers.track_newest(sink, records).awaitTermination()
     return sink.warehouse.table(customers.CURRENT_CUSTOMERS)
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep daily sales totals current, ignoring redelivered lines and counting late ones."""
-    sink = Sink(warehouse or Warehouse.trial(spark))
-    sales.total_daily_sales(sink, _replay(sink, data_dir, SALES)).awaitTermination()
+    sink, lines = _replay(spark, data_dir, SALES, warehouse)
+    sales.total_daily_sales(sink, lines).awaitTermination()
     return sink.warehouse.table(sales.DAILY_SALES)
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Check raw order lines as they arrive, and alert when a delivery breaks a rule too often."""
-    sink = Sink(warehouse or Warehouse.trial(spark))
-    sales.monitor_quality(sink, _replay(sink, data_dir, SALES_CHANGES)).awaitTermination()
+    sink, lines = _replay(spark, data_dir, SALES_CHANGES, warehouse)
+    sales.monitor_quality(sink, lines).awaitTermination()
     return sink.warehouse.table(sales.CHECK_RESULTS)
 
 
 def stream_customer_locations(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Match CRM records with ERP locations while both arrive, whichever side comes first."""
-    sink = Sink(warehouse or Warehouse.trial(spark))
-    streams = concurrently(spark, lambda table: _replay(sink, data_dir, table), (CUSTOMERS, LOCATIONS))
-    customers.match_locations(sink, *streams).awaitTermination()
+    sink, records = _replay(spark, data_dir, CUSTOMERS, warehouse)
+    _, locations = _replay(spark, data_dir, LOCATIONS, sink.warehouse)
+    customers.match_locations(sink, records, locations).awaitTermination()
     return sink.warehouse.table(customers.CUSTOMER_LOCATIONS)

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.session import shuffle_partitions
+from starloom.sources.filesystem import Folder
 from starloom.sources.schemas import TABLES
 from starloom.sources.warehouse import Warehouse
 
@@ -21,17 +24,25 @@ def read_landing(spark: SparkSession, folder: str, table: str, files_per_batch:
     return spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class Replay:
+    """A table as a stream, and how many state partitions are plenty for its size."""
+
+    stream: DataFrame
+    state_partitions: int
+
+
+def replay(warehouse: Warehouse, table: str, rows: DataFrame) -> Replay:
     """Stream all rows of a source table, to backfill a streaming job with what came before it.
 
     The rows land once, as the files of ``landing.<table>``. A restarted job finds the same files and
     goes on where it stopped.
     """
-    name = f"landing.{table}"
+    spark, name = warehouse.spark, f"landing.{table}"
     if name not in warehouse.snapshot():
         rows_per_file = min(math.ceil(rows.count() / REPLAY_MIN_FILES), REPLAY_MAX_ROWS_PER_FILE)
         warehouse.publish({name: warehouse.write(name, rows, rows_per_file=rows_per_file)})
-    (folder,) = warehouse.snapshot()[name].folders
-    files = len(warehouse.table(name).inputFiles())
+    landed = Folder(spark, f"{warehouse.root}/{warehouse.snapshot()[name].folders[0]}")
+    files = landed.count("*.parquet")
     files_per_batch = min(math.ceil(files / REPLAY_BATCHES), REPLAY_MAX_FILES_PER_BATCH)
-    return read_landing(warehouse.spark, f"{warehouse.root}/{folder}", table, files_per_batch)
+    return Replay(read_landing(spark, landed.path, table, files_per_batch), min(files, shuffle_partitions(spark)))

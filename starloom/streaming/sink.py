@@ -33,17 +33,23 @@ _settings_lock = threading.Lock()
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Give queries that start here the state settings that the session does not choose itself."""
+def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Settings that a query copies as it starts. The session's own choice of state store is respected."""
     with _settings_lock:
-        unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, STATE_SETTINGS[key])
+        before = spark.conf.getAll
+        changes = {key: value for key, value in STATE_SETTINGS.items() if key not in before}
+        if partitions:
+            changes["spark.sql.shuffle.partitions"] = str(partitions)
+        for key, value in changes.items():
+            spark.conf.set(key, value)
         try:
             yield
         finally:
-            for key in unset:
-                spark.conf.unset(key)
+            for key in changes:
+                if key in before:
+                    spark.conf.set(key, before[key])
+                else:
+                    spark.conf.unset(key)
 
 
 @dataclass(frozen=True)
@@ -51,17 +57,21 @@ class Sink:
     """Where and when streams write.
 
     By default a query processes what has landed and stops. With a ``trigger`` such as
-    ``{"processingTime": "1 minute"}`` it keeps running.
+    ``{"processingTime": "1 minute"}`` it keeps running. ``state_partitions`` is fixed when a query first
+    starts, and defaults to the session's number of shuffle partitions.
     """
 
     warehouse: Warehouse
     trigger: Mapping[str, object] = field(default_factory=lambda: {"availableNow": True})
+    state_partitions: int | None = None
 
     def start(self, table: str, stream: DataFrame, write_batch: WriteBatch, mode: str = "append") -> StreamingQuery:
         """Start or resume the query that maintains ``table``, and any other tables that a batch writes."""
 
         def commit(batch: DataFrame, batch_id: int) -> None:
             published = self.warehouse.snapshot().get(table)
+            if published and published.includes(batch_id + 1):
+                raise RuntimeError(f"{table} is at batch {published.last_batch}, ahead of its checkpoint")
             if published and published.includes(batch_id):
                 # The batch must still run, so that the query's state moves past it.
                 batch.write.format("noop").mode("append").save()
@@ -70,7 +80,7 @@ class Sink:
             self.warehouse.publish({name: replace(version, last_batch=batch_id) for name, version in versions.items()})
 
         writer = stream.writeStream.outputMode(mode).foreachBatch(commit).trigger(**self.trigger)
-        with _state_on_disk(stream.sparkSession):
+        with _state_settings(stream.sparkSession, self.state_partitions):
             return writer.option("checkpointLocation", f"{self.warehouse.root}/_checkpoints/{table}").start()
 
     def appended(self, table: str, new: TableVersion) -> TableVersion:
