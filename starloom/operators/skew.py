@@ -75,23 +75,26 @@ def skew_join(
     the left side's hot keys, such as the table before earlier joins.
     """
     right = right.where(F.isnotnull(key))
-    filtering = how in ("semi", "anti")
-    if filtering and condition is None:
+    keys_suffice = how in ("semi", "anti") and condition is None
+    if keys_suffice:
         right = right.select(key)
     if fits_broadcast(right):
         return _join(left, F.broadcast(right), [key], how, condition)
-    if filtering:
-        right = right.distinct()
-    # With a further condition, an outer join cannot tell from one share that a row has no match.
-    splittable = how == "inner" or (how == "left" and condition is None)
-    sides = {"left": left if left_keys is None else left_keys} | ({"right": right} if splittable else {})
-    hot = dict(zip(sides, concurrently(left.sparkSession, partial(hot_key_test, key=key), sides.values())))
-    hot_left, hot_right = hot["left"], hot.get("right")
-    left, right = _salted(left, right, "_left_share", F.isnull(key) if hot_left is None else F.isnull(key) | hot_left)
+
+    left_keys = left if left_keys is None else left_keys
+    # The right side can be split only where one share suffices to tell what becomes of a left row.
+    if how == "inner" or (how == "left" and condition is None):
+        hot_left, hot_right = concurrently(left.sparkSession, partial(hot_key_test, key=key), [left_keys, right])
+    else:
+        hot_left, hot_right = hot_key_test(left_keys, key), None
+    crowded = F.isnull(key) if hot_left is None else F.isnull(key) | hot_left
+    left, right = _salted(left, right.distinct() if keys_suffice else right, "_left_share", crowded)
     if hot_right is None:
         return _join(left, right, [key, "_left_share"], how, condition).drop("_left_share")
+
     right, left = _salted(right.withColumn("_matched", F.lit(True)), left, "_right_share", hot_right)
     joined = _join(left, right, [key, "_left_share", "_right_share"], how, condition)
+    # A key that is hot on the right has matches, so a copy that met an empty share is no result.
     return joined.where(F.isnotnull("_matched") | ~hot_right).drop("_left_share", "_right_share", "_matched")
 
 
@@ -109,6 +112,7 @@ def repeated_join(left: DataFrame, key: str, sized_like: DataFrame) -> Callable[
 
 
 def _salted(split: DataFrame, copied: DataFrame, share: str, is_hot: Column) -> tuple[DataFrame, DataFrame]:
+    """Give each hot row of ``split`` one share, and repeat each hot row of ``copied`` for every share."""
     shares = salt_count(split)
     last_share = F.when(is_hot, shares - 1).otherwise(0)
     return (

@@ -16,7 +16,7 @@ from starloom.functions.columns import total
 from starloom.operators.rows import union_all
 from starloom.plans import gold, silver
 from starloom.plans.bronze import store_quarantine, store_raw_table
-from starloom.plans.layers import DIMENSION_INPUTS, StoredLayers, build_dimension
+from starloom.plans.layers import DIMENSION_INPUTS, Layers, StoredLayers, build_dimension
 from starloom.plans.loads import Load
 from starloom.quality.suites import run_all_checks
 from starloom.session import concurrently
@@ -86,11 +86,17 @@ def refresh_gold(warehouse: Warehouse, clock: Clock, cleansed: TableSource | Non
     return load.report()
 
 
-def refresh_dimension(warehouse: Warehouse, cleansed: TableSource, name: str) -> DataFrame:
-    """Replace one dimension and its view. Keys can shift, so a stored fact must be rebuilt afterwards."""
-    dimension = warehouse.refresh(f"gold.{name}", build_dimension(warehouse.spark, name, cleansed))
-    warehouse.create_views("gold")
-    return dimension
+def refresh_dimension(warehouse: Warehouse, source: Layers, name: str) -> DataFrame:
+    """Replace a dimension and its view from the cleansed tables of ``source``, and return it.
+
+    Keys can shift. So if the warehouse has a fact that holds the old ones, the whole star is replaced.
+    """
+    if f"gold.{gold.FACT_SALES}" in warehouse.snapshot():
+        refresh_gold(warehouse, source.clock, source.silver)
+    else:
+        warehouse.refresh(f"gold.{name}", build_dimension(warehouse.spark, name, source.silver))
+        warehouse.create_views("gold")
+    return warehouse.table(f"gold.{name}")
 
 
 def refine(load: Load, bronze: TableSource) -> DataFrame:

@@ -119,15 +119,14 @@ def load_audit(
 def dim_customers(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, clock: Clock = YEAR_END_CLOSE
 ) -> DataFrame:
-    """Publish the customer dimension alone. Keys can shift, so a stored fact must be rebuilt after it."""
-    cleansed = open_layers(spark, data_dir, clock).silver
-    return build.refresh_dimension(warehouse or Warehouse.trial(spark), cleansed, DIM_CUSTOMERS)
+    """Publish the customer dimension: CRM customers with their ERP birth date, gender and country."""
+    source = open_layers(spark, data_dir, clock)
+    return build.refresh_dimension(warehouse or Warehouse.trial(spark), source, DIM_CUSTOMERS)
 
 
 def dim_products(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Publish the product dimension alone. Keys can shift, so a stored fact must be rebuilt after it."""
-    cleansed = open_layers(spark, data_dir).silver
-    return build.refresh_dimension(warehouse or Warehouse.trial(spark), cleansed, DIM_PRODUCTS)
+    """Publish the product dimension: the current product versions with their ERP category."""
+    return build.refresh_dimension(warehouse or Warehouse.trial(spark), open_layers(spark, data_dir), DIM_PRODUCTS)
 
 
 def fact_sales(

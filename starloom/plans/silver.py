@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from starloom.clock import Clock
 from starloom.functions.columns import default

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starloom.functions.columns import default, total
 from starloom.functions.dates import month_start
 from starloom.operators.rows import require_keys, union_all
+from starloom.operators.skew import salt
 
 # 2^14 registers make a sketch of 16 KB with a standard error of 0.8%.
 SKETCH_LOG_REGISTERS = 14
@@ -21,6 +22,9 @@ QUANTILE_ACCURACY = 10_000
 # A frequent-items sketch with n counters is off by at most 3.5 / n of all rows.
 COUNTERS_PER_HOT_KEY = 40
 
+# Every task makes a sketch. They are merged in this many groups first, so that no task merges them all.
+MERGE_GROUPS = 1_000
+
 
 def monthly_sketches(lines: DataFrame) -> DataFrame:
     """Per order month: its lines, and HyperLogLog sketches of its buyers and its orders."""
@@ -30,8 +34,11 @@ def monthly_sketches(lines: DataFrame) -> DataFrame:
 
     return (
         require_keys(lines, ["order_date"])
-        .groupBy(month_start("order_date").alias("order_month"))
+        .withColumn("share", salt(MERGE_GROUPS))
+        .groupBy(month_start("order_date").alias("order_month"), "share")
         .agg(F.count("*").alias("lines"), sketch("customer_id").alias("buyers"), sketch("order_number").alias("orders"))
+        .groupBy("order_month")
+        .agg(F.sum("lines").alias("lines"), *(F.hll_union_agg(name).alias(name) for name in ("buyers", "orders")))
     )
 
 
@@ -77,9 +84,18 @@ def dominant_values(rows: DataFrame, keys: Mapping[str, Column], share: float =
     Every value with that share is reported, and none with under half of it.
     """
     most = math.ceil(1 / share)
-    sizes = F.lit(2 * most), F.lit(COUNTERS_PER_HOT_KEY * most)
-    sketches = [F.call_function("approx_top_k", key.cast("string"), *sizes).alias(name) for name, key in keys.items()]
-    summary = rows.agg(F.count("*").alias("all_rows"), *sketches)
+    reported, counters = F.lit(2 * most), F.lit(COUNTERS_PER_HOT_KEY * most)
+
+    def sketch(name: str) -> Column:
+        return F.call_function("approx_top_k_accumulate", keys[name].cast("string"), counters).alias(name)
+
+    def top(name: str) -> Column:
+        merged = F.call_function("approx_top_k_combine", F.col(name), counters)
+        return F.call_function("approx_top_k_estimate", merged, reported).alias(name)
+
+    shares = rows.withColumn("_share", salt(MERGE_GROUPS)).groupBy("_share")
+    sketches = shares.agg(F.count("*").alias("all_rows"), *map(sketch, keys))
+    summary = sketches.groupBy(F.lit("all")).agg(F.sum("all_rows").alias("all_rows"), *map(top, keys))
     candidates = summary.unpivot("all_rows", list(keys), "column_name", "top").select("*", F.inline("top"))
     return candidates.where(F.isnotnull("item") & (F.col("count") >= F.col("all_rows") * (0.75 * share))).select(
         "column_name", F.col("item").alias("key_value"), F.col("count").alias("approx_lines")

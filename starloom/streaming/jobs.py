@@ -46,7 +46,7 @@ def stream_fact_sales(
     def published(name: str) -> DataFrame:
         if f"gold.{name}" in sink.warehouse.snapshot():
             return sink.warehouse.table(f"gold.{name}")
-        return refresh_dimension(sink.warehouse, open_layers(spark, data_dir, clock).silver, name)
+        return refresh_dimension(sink.warehouse, open_layers(spark, data_dir, clock), name)
 
     products, buyers = concurrently(spark, published, (DIM_PRODUCTS, DIM_CUSTOMERS))
     sales.append_facts(sink, lines, products, buyers).awaitTermination()

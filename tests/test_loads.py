@@ -175,3 +175,10 @@ def test_loading_one_extract_keeps_the_rejects_of_the_others(spark, odd_dir, emp
     others = bag(warehouse.table(REJECTED_LINES).where(F.col("table_name") != SALES))
     jobs.bronze_sales_ingest(spark, empty_dir, warehouse)
     assert bag(warehouse.table(REJECTED_LINES)) == others != Counter()
+
+
+def test_a_published_fact_never_outlives_the_keys_that_it_holds(spark, odd_dir, warehouse):
+    jobs.fact_sales(spark, sample_dir("sf0.001"), warehouse)
+    jobs.dim_products(spark, odd_dir, warehouse)
+    for name in GOLD:
+        assert_matches_definition(warehouse.view(f"gold.{name}"), name, odd_dir)
