@@ -13,9 +13,10 @@ from starloom.catalog import jobs
 from starloom.clock import Clock
 from starloom.plans import build
 from starloom.plans.layers import StoredLayers
-from starloom.plans.loads import Load, audit_log
+from starloom.plans.loads import Load, audit_log, unused_folders
 from starloom.quality.suites import run_all_checks
 from starloom.session import build_session
+from starloom.sources.tables import from_records
 from starloom.sources.warehouse import Warehouse
 
 
@@ -52,6 +53,12 @@ def _audit(spark: SparkSession, args: argparse.Namespace, clock: Clock) -> DataF
     return audit_log(Warehouse(spark, args.target)).orderBy("run_time", "load_id", "attempt", ascending=False)
 
 
+def _unused(spark: SparkSession, args: argparse.Namespace, clock: Clock) -> DataFrame:
+    """List the folders that can be removed once no running load or reader needs them."""
+    folders = unused_folders(Warehouse(spark, args.target))
+    return from_records(spark, [{"folder": folder} for folder in folders], "folder string")
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace, clock: Clock) -> DataFrame:
     """Rewrite a table that batches have fragmented into well-sized files."""
     warehouse = Warehouse(spark, args.target)
@@ -63,7 +70,8 @@ def _sql(spark: SparkSession, args: argparse.Namespace, clock: Clock) -> DataFra
     """Run Spark SQL over the warehouse's tables, named like gold.fact_sales."""
     warehouse = Warehouse(spark, args.target)
     for layer in {name.partition(".")[0] for name in warehouse.snapshot()}:
-        warehouse.create_views(layer)
+        if layer in args.query.lower():
+            warehouse.create_views(layer)
     return spark.sql(args.query)
 
 
@@ -99,7 +107,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_build, source, target).add_argument("--resume", action="store_true", help="finish a build that stopped")
     command(_load_bronze, source, target)
-    for action in (_load_silver, _load_gold, _check, _audit):
+    for action in (_load_silver, _load_gold, _check, _audit, _unused):
         command(action, target)
     command(_compact, target).add_argument("table")
     command(_sql, target).add_argument("query")

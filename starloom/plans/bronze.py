@@ -37,11 +37,11 @@ def store_raw_table(load: Load, delivery: str, table: str, max_rejects: int | No
 
     The load fails if the extract is missing, or has more than ``max_rejects`` bad lines.
     """
-    warehouse = load.warehouse
+    warehouse, spark = load.warehouse, load.warehouse.spark
 
     def write() -> Stored:
-        rows, rejects = write_lines(warehouse, table, read_lines(warehouse.spark, delivered_files(delivery, table)))
-        loaded, rejected = concurrently(warehouse.spark, lambda part: warehouse.read(part).count(), [rows, rejects])
+        rows, rejects = write_lines(warehouse, table, read_lines(spark, delivered_files(spark, delivery, table)))
+        loaded, rejected = concurrently(spark, lambda part: warehouse.read(part).count(), [rows, rejects])
         if max_rejects is not None and rejected > max_rejects:
             raise TooManyRejects(f"{table} has {rejected} bad lines, over the limit of {max_rejects}")
         return Stored(rows, loaded, loaded + rejected, rejects, rejected)

@@ -12,12 +12,14 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame
 
 from starloom.clock import Clock
+from starloom.sources.filesystem import Folder
 from starloom.sources.journal import Journal
 from starloom.sources.tables import from_records
 from starloom.sources.warehouse import TableVersion, Warehouse
 
 log = logging.getLogger(__name__)
 
+PROGRESS = "_progress"
 AUDIT_SCHEMA = (
     "load_id string, job string, attempt int, run_time timestamp_ntz, layer string, table_name string, "
     "rows_read bigint, rows_written bigint, rows_rejected bigint, status string, error string, seconds double"
@@ -68,17 +70,13 @@ class Load:
         self._entries: list[dict] = []
         self._suspended_for: str | None = None
         self._started = time.perf_counter()
-        self._progress = self._journal(warehouse, job)
+        self._progress = _progress(warehouse, job)
         self._lock = threading.Lock()
 
-    @staticmethod
-    def _journal(warehouse: Warehouse, job: str) -> Journal:
-        return Journal(warehouse.spark, f"{warehouse.root}/_progress/{job}")
-
     @classmethod
     def resume(cls, warehouse: Warehouse, job: str) -> Load:
         """The next attempt of the job's unfinished load, with the clock that it began with."""
-        progress = cls._journal(warehouse, job).latest()
+        progress = _progress(warehouse, job).latest()
         if not progress:
             raise LookupError(f"The warehouse at {warehouse.root} has no unfinished {job}")
         load = cls(warehouse, job, Clock.parse(progress["run_time"], progress["as_of"]))
@@ -178,5 +176,17 @@ class Load:
         log.info("%s: attempt %d ended as '%s' after %.1f s", self.job, self._attempt, status, seconds)
 
 
+def unused_folders(warehouse: Warehouse) -> list[str]:
+    """What superseded and failed loads have left behind, and no unfinished load has recorded."""
+    jobs = Folder(warehouse.spark, f"{warehouse.root}/{PROGRESS}").names("*")
+    recorded = [entry for job in jobs for entry in _progress(warehouse, job).latest().get("stored", {}).values()]
+    kept = [Stored.from_entry(entry) for entry in recorded]
+    return warehouse.unused_folders(part for stored in kept for part in (stored.version, stored.rejects) if part)
+
+
+def _progress(warehouse: Warehouse, job: str) -> Journal:
+    return Journal(warehouse.spark, f"{warehouse.root}/{PROGRESS}/{job}")
+
+
 def _describe(error: BaseException) -> str:
     return f"{type(error).__name__}: {error}"

@@ -40,7 +40,7 @@ def _raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the good lines of an archived delivery's customer files as typed rows, without loading them."""
-    files = extracts.delivered_files(extracts.restored_delivery(spark, data_dir, CUSTOMERS), CUSTOMERS)
+    files = extracts.delivered_files(spark, extracts.restored_delivery(spark, data_dir, CUSTOMERS), CUSTOMERS)
     return extracts.read_extract(spark, files, EXTRACTS[CUSTOMERS])
 
 

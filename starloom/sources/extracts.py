@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType, StructType
 
 from starloom.functions.columns import any_of, quotient
 from starloom.session import shuffle_partitions
+from starloom.sources.filesystem import Folder
 from starloom.sources.schemas import ARCHIVED_LINES, EXTRACTS, FILE_STEMS, TEXT_WIDTH
 from starloom.sources.scratch import scratch_path
 from starloom.sources.tables import from_records, read_table
@@ -38,23 +39,26 @@ def _one_split_per_task(spark: SparkSession) -> SparkSession:
     return session
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name`` and ``line_text`` of every line but the first of the files under a path or glob.
+def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """``file_name`` and ``line_text`` of every line but the first of each file under the paths.
 
     Large files are split across tasks, and nothing is shuffled: each task reads one piece of one
     file, so a header is the first row of a task whose piece starts at byte 0.
     """
-    lines = _one_split_per_task(spark).read.text(path, lineSep="\n", recursiveFileLookup=True)
+    lines = _one_split_per_task(spark).read.text(paths, lineSep="\n", recursiveFileLookup=True)
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
     is_header = (position == 0) & (F.col("_metadata.file_block_start") == 0)
     marked = lines.select("_metadata.file_name", F.col("value").alias("line_text"), is_header.alias("is_header"))
     return marked.where(~F.col("is_header")).drop("is_header")
 
 
-def delivered_files(delivery: str, table: str) -> str:
-    """A glob for an extract's files: named after it, or in a subfolder ``source_table=<table>``."""
-    stem = FILE_STEMS[table]
-    return f"{delivery}/{{{stem}.csv,{stem}_*.csv,source_table={table}}}"
+def delivered_files(spark: SparkSession, delivery: str, table: str) -> list[str]:
+    """An extract's files: those named after it, and all in a subfolder ``source_table=<table>``."""
+    folder, stem = Folder(spark, delivery), FILE_STEMS[table]
+    names = folder.names(f"{{{stem}.csv,{stem}_*.csv,source_table={table}}}")
+    if not names:
+        raise FileNotFoundError(f"The delivery in {delivery} has no {stem}.csv")
+    return [f"{folder.path}/{name}" for name in names]
 
 
 def _line_pattern(schema: StructType) -> str:
@@ -108,9 +112,9 @@ def conform(lines: DataFrame, schema: StructType) -> tuple[DataFrame, DataFrame]
     )
 
 
-def read_extract(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_extract(spark: SparkSession, paths: str | list[str], schema: StructType) -> DataFrame:
     """The typed rows of the good lines in an extract's files."""
-    return conform(read_lines(spark, path), schema)[0]
+    return conform(read_lines(spark, paths), schema)[0]
 
 
 def archived_lines(archive: DataFrame, table: str) -> DataFrame:

@@ -24,8 +24,9 @@ class Folder:
         return self._files.exists(self._child(name))
 
     def names(self, pattern: str) -> list[str]:
-        """The names that match a glob pattern, sorted."""
-        return [status.getPath().getName() for status in self._files.globStatus(self._child(pattern)) or []]
+        """The paths that match a glob pattern, relative to the folder and sorted."""
+        matches = self._files.globStatus(self._child(pattern)) or []
+        return [status.getPath().toString().removeprefix(self.path).lstrip("/") for status in matches]
 
     def count(self, pattern: str) -> int:
         """How many names match a glob pattern."""

@@ -148,6 +148,13 @@ class Warehouse:
             compacted = self.write(name, self.read(stored).hint("rebalance", *together), stored.partition_by)
             self.publish({name: replace(compacted, last_batch=stored.last_batch)})
 
+    def unused_folders(self, also_needed: Iterable[TableVersion] = ()) -> list[str]:
+        """The written folders that neither the current snapshot nor ``also_needed`` has any part of."""
+        versions = [*self.snapshot().values(), *also_needed]
+        needed = {"/".join(folder.split("/")[:3]) for version in versions for folder in version.folders}
+        written = Folder(self.spark, self.root).names("*/*/load=*")
+        return [f"{self.root}/{folder}" for folder in written if folder not in needed]
+
     def create_empty(self, name: str, like: DataFrame) -> None:
         """Publish a table without rows, with the columns of ``like``, unless the table exists."""
         with self._lock:
@@ -176,4 +183,5 @@ class Warehouse:
             nulls = ", ".join(f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in schema)
             return f"SELECT {nulls} WHERE false"
         options = f" WITH (basePath = '{self._base_path(version)}')" if version.partition_by else ""
-        return f"SELECT {', '.join(schema.names)} FROM parquet.`{self.root}/{{{','.join(version.folders)}}}`{options}"
+        folders = version.folders[0] if len(version.folders) == 1 else "{" + ",".join(version.folders) + "}"
+        return f"SELECT {', '.join(schema.names)} FROM parquet.`{self.root}/{folders}`{options}"

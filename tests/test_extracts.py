@@ -43,7 +43,7 @@ def test_only_the_first_line_of_each_file_is_skipped_however_files_are_split(spa
     (tmp_path / "cust_info.csv").write_text("another\nextract\n")
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "4096")
-    lines = extracts.read_lines(session, extracts.delivered_files(str(tmp_path), LOCATIONS))
+    lines = extracts.read_lines(session, extracts.delivered_files(spark, str(tmp_path), LOCATIONS))
     assert dict(tuples(lines.groupBy("file_name").count())) == {name: n - 1 for name, n in sizes.items() if n > 1}
     assert lines.rdd.getNumPartitions() > len(sizes)
     assert "Exchange" not in physical_plan(lines)
@@ -53,5 +53,5 @@ def test_a_restored_delivery_reads_back_as_the_archived_lines(spark, odd_dir, tm
     archive, delivery = read_table(spark, odd_dir, ARCHIVED_LINES), str(tmp_path / "delivery")
     extracts.restore_delivery(archive, delivery, block_lines=10)
     for table in EXTRACTS:
-        restored = extracts.read_lines(spark, extracts.delivered_files(delivery, table))
+        restored = extracts.read_lines(spark, extracts.delivered_files(spark, delivery, table))
         assert bag(restored.select("line_text")) == bag(extracts.archived_lines(archive, table).select("line_text"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starloom.clock import YEAR_END_CLOSE, Clock
 from starloom.plans import build, jobs, strict
 from starloom.plans.bronze import REJECTED_LINES, TooManyRejects
-from starloom.plans.loads import Load, audit_log
+from starloom.plans.loads import Load, audit_log, unused_folders
 from starloom.quality.suites import run_suite
 from starloom.sources.extracts import restored_delivery
 from starloom.sources.schemas import CRM_TABLES, CUSTOMERS, EXTRACTS, LOCATIONS, SALES
@@ -75,7 +75,7 @@ def test_too_many_rejects_fail_the_raw_load_and_keep_the_snapshot(spark, odd_dir
 
 def test_a_missing_extract_fails_the_raw_load(tmp_path, warehouse):
     (tmp_path / "cust_info.csv").write_text("header\n")
-    with pytest.raises(PySparkException, match="PATH_NOT_FOUND"):
+    with pytest.raises(FileNotFoundError, match="prd_info.csv"):
         build.refresh_bronze(warehouse, str(tmp_path), YEAR_END_CLOSE)
     assert warehouse.snapshot() == {}
 
@@ -182,3 +182,15 @@ def test_a_published_fact_never_outlives_the_keys_that_it_holds(spark, odd_dir,
     jobs.dim_products(spark, odd_dir, warehouse)
     for name in GOLD:
         assert_matches_definition(warehouse.view(f"gold.{name}"), name, odd_dir)
+
+
+def test_only_superseded_and_abandoned_folders_are_unused(spark, warehouse):
+    superseded, abandoned = (warehouse.write("silver.numbers", spark.range(3)) for _ in range(2))
+    warehouse.publish({"silver.numbers": superseded})
+    warehouse.refresh("silver.numbers", spark.range(4))
+    warehouse.publish({"silver.parts": warehouse.write("silver.parts", spark.range(2).withColumn("x", F.lit(1)), "id")})
+    with Load(warehouse, "nightly", YEAR_END_CLOSE) as load:
+        load.store("silver.numbers", lambda: spark.range(5))
+        load.suspend("night window closed")
+    expected = [f"{warehouse.root}/{version.folders[0]}" for version in (superseded, abandoned)]
+    assert unused_folders(warehouse) == sorted(expected)
