@@ -36,10 +36,9 @@ class Baskets:
     def of(cls, lines: DataFrame, small_basket: int = SMALL_BASKET) -> Baskets:
         """Group lines with a ``basket`` and an ``item``. Repeats count once, and nulls not at all."""
         lines = require_keys(lines.select("basket", "item"), ["basket", "item"])
-        oversized = lines.groupBy("basket").count().where(F.col("count") > small_basket).select("basket")
+        oversized = stage(lines.groupBy("basket").count().where(F.col("count") > small_basket).select("basket"))
         large = None
         if not oversized.isEmpty():
-            oversized = stage(oversized)
             large = stage(_with_size(stage(skew_join(lines, oversized, "basket", "semi").distinct())))
             lines = skew_join(lines, oversized, "basket", "anti")
         small = lines.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("items")).select("items")

@@ -36,10 +36,15 @@ def salt(shares: int) -> Column:
     return F.spark_partition_id() % shares
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size statistics put the rows within the session's broadcast threshold."""
+def fits_broadcast(rows: DataFrame, parts: int = 1) -> bool:
+    """Whether Spark's size statistics put the rows, or each of their ``parts``, within the broadcast threshold."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit * parts
+
+
+def _hashed_if_possible(right: DataFrame, sized_like: DataFrame) -> DataFrame:
+    """Ask for a hash join if a partition of the right side is small, which spares sorting the large left side."""
+    return right.hint("shuffle_hash") if fits_broadcast(sized_like, shuffle_partitions(right.sparkSession)) else right
 
 
 def hot_key_test(rows: DataFrame, key: str) -> Column | None:
@@ -88,7 +93,8 @@ def skew_join(
     else:
         hot_left, hot_right = hot_key_test(left_keys, key), None
     crowded = F.isnull(key) if hot_left is None else F.isnull(key) | hot_left
-    left, right = _salted(left, right.distinct() if keys_suffice else right, "_left_share", crowded)
+    right = _hashed_if_possible(right.distinct() if keys_suffice else right, sized_like=right)
+    left, right = _salted(left, right, "_left_share", crowded)
     if hot_right is None:
         return _join(left, right, [key, "_left_share"], how, condition).drop("_left_share")
 
@@ -106,9 +112,14 @@ def repeated_join(left: DataFrame, key: str, sized_like: DataFrame) -> Callable[
     if fits_broadcast(sized_like):
         return lambda right: left.join(F.broadcast(right), key)
     is_hot = hot_key_test(left, key)
-    if is_hot is None:
-        return lambda right: left.join(right, key)
-    return lambda right: _join(*_salted(left, right, "_share", is_hot), [key, "_share"], "inner", None).drop("_share")
+
+    def join(right: DataFrame) -> DataFrame:
+        right = _hashed_if_possible(right, sized_like)
+        if is_hot is None:
+            return left.join(right, key)
+        return _join(*_salted(left, right, "_share", is_hot), [key, "_share"], "inner", None).drop("_share")
+
+    return join
 
 
 def _salted(split: DataFrame, copied: DataFrame, share: str, is_hot: Column) -> tuple[DataFrame, DataFrame]:

@@ -74,6 +74,16 @@ def test_only_a_side_that_is_known_to_be_small_is_broadcast(spark):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_a_side_whose_partitions_are_small_is_hashed_rather_than_sorted(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    for rows, strategy in [(5_000, "ShuffledHashJoin"), (500_000, "SortMergeJoin")]:
+        left, right = crowded(session, "x"), session.range(rows).toDF("key")
+        joined = skew_join(left, right, "key", "left")
+        assert strategy in physical_plan(joined)
+        assert joined.count() == ROWS
+
+
 def test_an_as_of_lookup_finds_the_version_across_pages(spark, as_if_large):
     days = [date(2024, 1, 1) + timedelta(offset) for offset in range(7 * VERSIONS_PER_PAGE)]
     versions = [("long", day) for day in days[5:-5:2]] + [("short", days[9]), ("short", None), (None, days[0])]
