@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 from typing import Literal
 
 from pyspark.sql import Column
@@ -47,7 +48,7 @@ def strip_prefix(text: ColumnOrName, prefix: str) -> Column:
 
 def remove_characters(text: ColumnOrName, characters: str) -> Column:
     """Remove every occurrence of each of ``characters``."""
-    return F.translate(text, characters, "")
+    return reduce(lambda rest, character: F.replace(rest, F.lit(character)), characters, as_column(text))
 
 
 def prefer(*sources: ColumnOrName, unknown: str = UNKNOWN) -> Column:

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.columns import ColumnOrName, any_of, as_column
 from starloom.functions.dates import wall_time
-
-LOAD_STAMP = "dwh_create_date"
+from starloom.sources.schemas import LOAD_STAMP
 
 
 def project(rows: DataFrame, columns: Mapping[str, ColumnOrName]) -> DataFrame:

@@ -122,7 +122,7 @@ def locations(raw: DataFrame) -> DataFrame:
 
 
 def cleanse(table: str, raw: DataFrame, clock: Clock) -> DataFrame:
-    """The silver form of any of the six raw tables, stamped with the run time."""
+    """The silver form of any of the six raw tables, stamped with the run time and held to its declared schema."""
     rules = {
         schemas.CUSTOMERS: customers,
         schemas.PRODUCTS: products,
@@ -131,4 +131,4 @@ def cleanse(table: str, raw: DataFrame, clock: Clock) -> DataFrame:
         schemas.LOCATIONS: locations,
         schemas.CATEGORIES: lambda rows: rows,
     }
-    return stamp(rules[table](raw), clock.run_time)
+    return stamp(rules[table](raw), clock.run_time).to(schemas.CLEANSED[table])

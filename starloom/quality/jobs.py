@@ -10,12 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.clock import YEAR_END_CLOSE, Clock
 from starloom.operators.checks import ordered
-from starloom.operators.rows import LOAD_STAMP
 from starloom.plans.build import refresh_gold
 from starloom.plans.gold import DIM_CUSTOMERS, DIM_PRODUCTS
 from starloom.plans.layers import StoredLayers, open_layers
 from starloom.quality import checks, gate, profiling, reconciliation, suites
-from starloom.sources.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, EXTRACTS, LOCATIONS, PRODUCTS, SALES
+from starloom.sources.schemas import (
+    CATEGORIES,
+    CUSTOMERS,
+    DEMOGRAPHICS,
+    EXTRACTS,
+    LOAD_STAMP,
+    LOCATIONS,
+    PRODUCTS,
+    SALES,
+)
 from starloom.sources.warehouse import Warehouse
 
 

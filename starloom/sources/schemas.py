@@ -1,4 +1,4 @@
-"""Declared schemas of everything the source systems deliver. Nothing is inferred; all is nullable."""
+"""Declared schemas of what the source systems deliver, and of the cleansed layer. Nothing is inferred; all is nullable."""
 
 from __future__ import annotations
 
@@ -85,6 +85,32 @@ FILE_STEMS = {
 
 SALES_DATES = ("sls_order_dt", "sls_ship_dt", "sls_due_dt")
 SALES_MEASURES = ("sls_sales", "sls_quantity", "sls_price")
+LOAD_STAMP = "dwh_create_date"
+
+
+def _cleansed(extract: str, **retyped: DataType) -> StructType:
+    return _schema(**{column.name: column.dataType for column in EXTRACTS[extract]} | retyped | {LOAD_STAMP: _MOMENT})
+
+
+# The cleansed layer. Each table is its extract with the load time, and some columns in better types.
+CLEANSED = {
+    CUSTOMERS: _cleansed(CUSTOMERS),
+    PRODUCTS: _schema(
+        prd_id=_LONG,
+        cat_id=_TEXT,
+        prd_key=_TEXT,
+        prd_nm=_TEXT,
+        prd_cost=_INT,
+        prd_line=_TEXT,
+        prd_start_dt=_DATE,
+        prd_end_dt=_DATE,
+        **{LOAD_STAMP: _MOMENT},
+    ),
+    SALES: _cleansed(SALES, sls_order_dt=_DATE, sls_ship_dt=_DATE, sls_due_dt=_DATE, sls_sales=_LONG, sls_price=_LONG),
+    DEMOGRAPHICS: _cleansed(DEMOGRAPHICS),
+    LOCATIONS: _cleansed(LOCATIONS),
+    CATEGORIES: _cleansed(CATEGORIES),
+}
 
 
 def _in_batches(extract: str) -> StructType:
