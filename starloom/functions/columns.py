@@ -22,6 +22,15 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions)
 
 
+def computed_once(column: Column) -> Column:
+    """The same value, for ``withColumn``, in a form that a later filter is not pushed through.
+
+    A pushed-down filter gets its own copy of every expression behind it. For a costly expression that
+    repeats the work, and can make the generated code too long for the JVM to compile.
+    """
+    return F.explode(F.array(column))
+
+
 def default(column: ColumnOrName, value: object) -> Column:
     """Replace null with ``value``."""
     return F.coalesce(column, F.lit(value))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from starloom.functions.columns import ColumnOrName, any_of, as_column
+from starloom.functions.columns import ColumnOrName, any_of, as_column, computed_once
 from starloom.functions.dates import has_date_length
 from starloom.functions.measures import is_inconsistent
 from starloom.functions.text import is_padded, match_key
@@ -77,7 +77,7 @@ def is_misordered(pairs: Sequence[tuple[ColumnOrName, ColumnOrName]]) -> Column:
 
 def misordered(rows: DataFrame, pairs: Sequence[tuple[ColumnOrName, ColumnOrName]]) -> DataFrame:
     """Rows in which any ``(earlier, later)`` pair is reversed."""
-    return rows.where(is_misordered(pairs))
+    return rows.withColumn("_reversed", computed_once(is_misordered(pairs))).where("_reversed").drop("_reversed")
 
 
 def is_bad_int_date(column: str, low: int, high: int) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from starloom.functions.columns import any_of, quotient
+from starloom.functions.columns import any_of, computed_once, quotient
 from starloom.session import shuffle_partitions
 from starloom.sources.filesystem import Folder
 from starloom.sources.schemas import ARCHIVED_LINES, EXTRACTS, FILE_STEMS, TEXT_WIDTH
@@ -70,14 +70,10 @@ def _line_pattern(schema: StructType) -> str:
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    """Drop a final carriage return and add the ``_fields``.
-
-    They come out of a generator, as Spark would otherwise inline the split into a later filter and
-    repeat it for every field.
-    """
+    """Drop a final carriage return and add the ``_fields``."""
     line = F.col("line_text")
     bare = lines.withColumn("line_text", F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line))
-    return bare.withColumn("_fields", F.explode(F.array(F.split(line, ","))))
+    return bare.withColumn("_fields", computed_once(F.split(line, ",")))
 
 
 def check_lines(lines: DataFrame, schema: StructType, width: int = TEXT_WIDTH) -> DataFrame:

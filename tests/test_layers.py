@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from starloom.catalog import jobs
@@ -70,6 +72,12 @@ def test_the_large_sales_table_is_cleansed_and_keyed_without_a_shuffle(spark):
     assert "partitioning" not in physical_plan(layers.star().sales)
 
 
+@pytest.mark.parametrize("name", ["check_sales_date_order", "csv_ingest", "sales_consistent_price"])
+def test_generated_code_is_short_enough_for_the_jvm_to_compile(spark, capsys, name):
+    jobs()[name](spark, sample_dir("sf0.001")).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_a_narrow_check_reads_one_column_and_filters_in_the_scan(spark):
     plan = physical_plan(jobs()["check_raw_due_date"](spark, sample_dir("sf0.001")))
     assert "ReadSchema: struct<sls_due_dt:int>" in plan
