@@ -1,4 +1,4 @@
-"""Declared schemas of what the source systems deliver, and of the cleansed layer. Nothing is inferred; all is nullable."""
+"""Declared schemas of the source tables and the cleansed layer. Nothing is inferred; all is nullable."""
 
 from __future__ import annotations
 
