@@ -31,6 +31,9 @@ POPULARITY_WEIGHT = 20
 
 # Scores are added up as whole millionths, so that the order of addition cannot change a list.
 SCORE_UNIT = 1_000_000
+
+# Nearly every customer's list can be filled from this many best sellers. Deeper searches are split into rows.
+BEST_SELLERS = 40
 RANKS_PER_ROW = 1_000
 
 
@@ -84,8 +87,10 @@ def _association_rules(ranked: DataFrame) -> DataFrame:
 
 
 def _popular_candidates(owned: DataFrame, products: int, list_length: int) -> DataFrame:
-    """For each customer, enough of the most popular products to fill the list even if they own the rest."""
-    depths = owned.groupBy("customer_id").agg(F.least(F.count("*") + list_length, F.lit(products)).alias("depth"))
+    """For each customer, so many of the most popular products that a full list of them is new to them."""
+    shallow = F.count_if(F.col("item") <= BEST_SELLERS) + list_length
+    depth = F.when(shallow <= BEST_SELLERS, shallow).otherwise(F.count("*") + list_length)
+    depths = owned.groupBy("customer_id").agg(F.least(depth, F.lit(products)).alias("depth"))
     stretches = depths.withColumn("first", F.explode(F.sequence(F.lit(1), "depth", F.lit(RANKS_PER_ROW))))
     last = F.least(F.col("first") + (RANKS_PER_ROW - 1), "depth")
     spread = stretches.repartition("customer_id", "first")

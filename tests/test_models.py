@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 from datetime import date
 from itertools import islice
@@ -11,7 +12,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.models import jobs
+from starloom.models import jobs, recommendations
 from starloom.models.forecast import forecast_units
 from starloom.models.product_lines import classify
 from starloom.models.recommendations import recommend
@@ -103,6 +104,34 @@ def test_recommendations_are_new_to_the_buyer_and_reach_beyond_the_best_sellers(
     assert sorted(tuples(recommend(before_cutoff(read_order_lines(spark, data_dir)), CUTOFF))) == rows
 
 
+def test_lists_are_the_best_of_the_whole_catalogue(spark):
+    generator, catalogue = random.Random(2), [f"P{number:03d}" for number in range(120)]
+    appeal = [1 / (place + 3) for place in range(len(catalogue))]
+    orders = [(max(0, generator.randrange(-9, 40)), set(generator.choices(catalogue, appeal, k=4))) for _ in range(400)]
+    owned = defaultdict(set)
+    for customer, products in orders:
+        owned[customer] |= products
+    buyers = Counter(product for products in owned.values() for product in products)
+    shared = Counter((a, b) for _, products in orders for a in products for b in products)
+    evidence = Counter(
+        {
+            (a, b): int(count / shared[a, a] * recommendations.SCORE_UNIT)
+            for (a, b), count in shared.items()
+            if count >= recommendations.MIN_ORDERS and count / shared[a, a] >= recommendations.MIN_CONFIDENCE
+        }
+    )
+
+    def standing(customer: int, product: str) -> tuple:
+        from_rules = sum(evidence[have, product] for have in owned[customer]) / recommendations.SCORE_UNIT
+        popularity = buyers[product] * (recommendations.POPULARITY_WEIGHT / buyers.total())
+        return -(from_rules + popularity), -buyers[product], product
+
+    best = {buyer: sorted(standing(buyer, p) for p in buyers.keys() - has)[:10] for buyer, has in owned.items()}
+    expected = [(customer, place, entry[-1]) for customer in best for place, entry in enumerate(best[customer], 1)]
+    lines = [(str(n), buyer, p, date(2024, 1, 1), 1) for n, (buyer, products) in enumerate(orders) for p in products]
+    assert bag(recommend(frame(spark, lines, LINES), CUTOFF).drop("score")) == Counter(expected)
+
+
 def test_a_list_is_short_only_when_no_products_remain(spark):
     bought = {1: "abcdefghijklmn", 2: "abcdefghijkl", 3: "a"}
     lines = [(None, buyer, product, date(2024, 1, 1), 1) for buyer in bought for product in bought[buyer]]
