@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import ColumnOrName, as_column, quotient
-from starloom.operators.skew import skew_join
+from starloom.operators.skew import broadcast_join, fits_broadcast, frequent_keys, shuffle_join, skew_join
 
 # How many consecutive versions of a key travel in one row of an as-of join.
 VERSIONS_PER_PAGE = 32
@@ -26,14 +29,24 @@ class Lookup:
 
 
 def enrich(rows: DataFrame, *lookups: Lookup) -> DataFrame:
-    """Left-join each lookup. A row without a match gets nulls; one with several matches is repeated."""
-    enriched = rows
-    for lookup in lookups:
-        row_key = as_column(lookup.row_key).alias("_key")
-        table = lookup.table.select(as_column(lookup.table_key).alias("_key"), *lookup.columns)
-        joined = skew_join(enriched.select("*", row_key), table, "_key", "left", left_keys=rows.select("*", row_key))
-        enriched = joined.drop("_key")
-    return enriched
+    """Left-join each lookup. A row without a match gets nulls; one with several matches is repeated.
+
+    One pass over the rows finds their hot keys for all tables that are too large to broadcast, and
+    consecutive ones with the same row key share a shuffle.
+    """
+    tables = [lookup.table.select(as_column(lookup.table_key).alias("_key"), *lookup.columns) for lookup in lookups]
+    row_keys = {str(as_column(lookup.row_key)): as_column(lookup.row_key) for lookup in lookups}
+    steps = [(str(as_column(lookup.row_key)), fits_broadcast(table), table) for lookup, table in zip(lookups, tables)]
+    probed = sorted({name for name, small, _ in steps if not small})
+    counts = dict(zip(probed, frequent_keys(rows, *(row_keys[name] for name in probed))))
+    for (name, small), run in groupby(steps, itemgetter(0, 1)):
+        rows, tables = rows.select("*", row_keys[name].alias("_key")), [table for _, _, table in run]
+        if small:
+            rows = reduce(partial(broadcast_join, key="_key", how="left"), tables, rows)
+        else:
+            rows = shuffle_join(rows, tables, "_key", "left", left_counts=counts[name])
+        rows = rows.drop("_key")
+    return rows
 
 
 def enrich_as_of(rows: DataFrame, lookup: Lookup, day: str, valid_from: str) -> DataFrame:

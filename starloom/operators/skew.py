@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Callable, Iterable, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
+from starloom.functions.columns import ColumnOrName, as_column
 from starloom.session import concurrently, shuffle_partitions
+from starloom.sources.sizes import fits_in
 
 JoinType = Literal["inner", "left", "semi", "anti"]
 
-# A key is salted from about this many rows on. A key outside the most frequent ones holds at most a
-# thousandth of the rows, which adaptive execution evens out.
+# The estimated number of rows of each frequent value of a key.
+KeyCounts = dict[object, float]
+
+# A key is salted from about HOT_KEY_ROWS on one side, or from the share FREQUENT of that on both, as its rows then
+# multiply. A key outside the most frequent ones holds at most a thousandth of the rows, which adaptive execution
+# evens out.
 HOT_KEY_ROWS = 20_000
+FREQUENT = 0.05
 MAX_HOT_KEYS = 1_000
 PROBE_FRACTION = 0.01
 MIN_SALTS = 32
@@ -27,81 +33,102 @@ def salt_count(rows: DataFrame) -> int:
     return max(MIN_SALTS, shuffle_partitions(rows.sparkSession))
 
 
-def salt(shares: int) -> Column:
-    """A number below ``shares`` that keeps a hot group as widely spread as it arrived.
+def salt(shares: int, *columns: str) -> Column:
+    """A number below ``shares`` that keeps a hot group at least as widely spread as it arrived.
 
     Unlike a random number, it is the same when a lost task runs again. Unlike a hash of the row, it
-    separates identical rows and reads no column.
+    separates identical rows. With ``columns``, it also separates different rows that arrived together.
     """
-    return F.spark_partition_id() % shares
+    origin = F.spark_partition_id().cast("long")
+    return F.pmod(origin + F.hash(*columns) if columns else origin, F.lit(shares)).cast("int")
 
 
 def fits_broadcast(rows: DataFrame, parts: int = 1) -> bool:
-    """Whether Spark's size statistics put the rows, or each of their ``parts``, within the broadcast threshold."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit * parts
-
+    """Whether the decoded rows, or each of their ``parts``, are known to be within the broadcast threshold."""
+    return fits_in(rows, parts * rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold())
 
-def _hashed_if_possible(right: DataFrame, sized_like: DataFrame) -> DataFrame:
-    """Ask for a hash join if a partition of the right side is small, which spares sorting the large left side."""
-    return right.hint("shuffle_hash") if fits_broadcast(sized_like, shuffle_partitions(right.sparkSession)) else right
 
-
-def hot_key_test(rows: DataFrame, key: str) -> Column | None:
-    """A test for the values of ``key`` that are worth salting in these rows, or ``None`` if none is.
+def frequent_keys(rows: DataFrame, *keys: ColumnOrName) -> list[KeyCounts]:
+    """The frequent values of each key, all from one pass over the rows.
 
     They are estimated from a random probe. That only steers where rows go, never which are joined.
     """
-    if fits_broadcast(rows):
-        return None
-    value = F.col(key) if isinstance(rows.schema[key].dataType, AtomicType) else F.to_json(key)
-    probe = rows.select(key).sample(PROBE_FRACTION, seed=1).where(F.isnotnull(key))
-    frequent = probe.groupBy(value.alias("value")).count().where(F.col("count") >= HOT_KEY_ROWS * PROBE_FRACTION)
-    hottest = [row.value for row in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
-    return value.isNotNull() & value.isin(hottest) if hottest else None
+    counts: list[KeyCounts] = [{} for _ in keys]
+    named = rows.select(*(as_column(key).alias(f"key_{index}") for index, key in enumerate(keys)))
+    if not keys or fits_broadcast(named):
+        return counts
+    probe = named.sample(PROBE_FRACTION, seed=1).withColumn("index", F.explode(F.lit(list(range(len(keys))))))
+    values = {name: F.when(F.col("index") == index, _atomic(named, name)) for index, name in enumerate(named.columns)}
+    groups = probe.withColumns(values).dropna("all", subset=named.columns).groupBy("index", *values).count()
+    frequent = groups.where(F.col("count") >= HOT_KEY_ROWS * FREQUENT * PROBE_FRACTION)
+    for index, *value, count in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS * len(keys)):
+        counts[index][value[index]] = count / PROBE_FRACTION
+    return counts
 
 
 def skew_join(
+    left: DataFrame, right: DataFrame, key: str, how: JoinType = "inner", *, condition: Column | None = None
+) -> DataFrame:
+    """Join on the column ``key``, the only one that both sides have. Null matches nothing.
+
+    A right side within the broadcast threshold is broadcast, and any other goes through ``shuffle_join``.
+    ``condition`` further restricts the matches.
+    """
+    if how in ("semi", "anti") and condition is None:
+        right = right.select(key)
+    if fits_broadcast(right):
+        return broadcast_join(left, right, key, how, condition)
+    return shuffle_join(left, [right], key, how, condition=condition)
+
+
+def broadcast_join(
+    left: DataFrame, right: DataFrame, key: str, how: JoinType, condition: Column | None = None
+) -> DataFrame:
+    """``skew_join`` for a right side that the caller has measured to be small."""
+    return _join(left, F.broadcast(right.where(F.isnotnull(key))), [key], how, condition)
+
+
+def shuffle_join(
     left: DataFrame,
-    right: DataFrame,
+    rights: Sequence[DataFrame],
     key: str,
     how: JoinType = "inner",
     *,
     condition: Column | None = None,
-    left_keys: DataFrame | None = None,
+    left_counts: KeyCounts | None = None,
+    long_values: bool = False,
 ) -> DataFrame:
-    """Join on the column ``key``, the only one that both sides have. Null matches nothing.
-
-    A right side within the broadcast threshold is broadcast. Beyond it both sides are shuffled: the
-    rows of a key that is hot on one side are split into shares, and that key's rows on the other
-    side are copied to each share. Null keys are split too.
+    """Join one table after another on ``key``, broadcasting none and shuffling the left rows once for all.
 
-    ``condition`` further restricts the matches. ``left_keys`` is a cheaper plan in which to look for
-    the left side's hot keys, such as the table before earlier joins.
+    The rows of a key that is hot on one side are split into shares, and that key's rows on the other
+    side are copied to each share. Null keys are split too. ``left_counts`` spares probing the left side.
+    Tables with ``long_values``, whose types say little about their size, are never held in a hash table.
     """
-    right = right.where(F.isnotnull(key))
     keys_suffice = how in ("semi", "anti") and condition is None
-    if keys_suffice:
-        right = right.select(key)
-    if fits_broadcast(right):
-        return _join(left, F.broadcast(right), [key], how, condition)
-
-    left_keys = left if left_keys is None else left_keys
-    # The right side can be split only where one share suffices to tell what becomes of a left row.
-    if how == "inner" or (how == "left" and condition is None):
-        hot_left, hot_right = concurrently(left.sparkSession, partial(hot_key_test, key=key), [left_keys, right])
-    else:
-        hot_left, hot_right = hot_key_test(left_keys, key), None
-    crowded = F.isnull(key) if hot_left is None else F.isnull(key) | hot_left
-    right = _hashed_if_possible(right.distinct() if keys_suffice else right, sized_like=right)
-    left, right = _salted(left, right, "_left_share", crowded)
-    if hot_right is None:
-        return _join(left, right, [key, "_left_share"], how, condition).drop("_left_share")
-
-    right, left = _salted(right.withColumn("_matched", F.lit(True)), left, "_right_share", hot_right)
-    joined = _join(left, right, [key, "_left_share", "_right_share"], how, condition)
-    # A key that is hot on the right has matches, so a copy that met an empty share is no result.
-    return joined.where(F.isnotnull("_matched") | ~hot_right).drop("_left_share", "_right_share", "_matched")
+    # A right side can be split only where one share suffices to tell what becomes of a left row.
+    splittable = how == "inner" or (how == "left" and condition is None)
+    sides = [(left, left_counts), *((right, None if splittable else {}) for right in rights)]
+    left_counts, *right_counts = concurrently(
+        left.sparkSession, lambda side: frequent_keys(side[0], key)[0] if side[1] is None else side[1], sides
+    )
+    multiplying = {value for counts in right_counts for value in counts if value in left_counts}
+    crowded = F.isnull(key) | _is_among(left, key, _hot(left_counts) | multiplying)
+    joined = _split(left, "_left_share", crowded, by_content=bool(multiplying))
+    for right, counts in zip(rights, right_counts):
+        right = right.where(F.isnotnull(key))
+        hashable = (splittable or keys_suffice) and not (long_values or _hot(counts))
+        strategy = _strategy(right) if hashable else "merge"
+        right = _copied((right.select(key).distinct() if keys_suffice else right).hint(strategy), "_left_share", crowded)
+        if not _hot(counts):
+            joined = _join(joined, right, [key, "_left_share"], how, condition)
+            continue
+        is_hot = _is_among(right, key, _hot(counts))
+        right = _split(right.withColumn("_matched", F.lit(True)), "_right_share", is_hot, by_content=True)
+        copies = _copied(joined, "_right_share", is_hot)
+        joined = _join(copies, right, [key, "_left_share", "_right_share"], how, condition)
+        # A key that is hot on the right has matches, so a copy that met an empty share is no result.
+        joined = joined.where(F.isnotnull("_matched") | ~is_hot).drop("_right_share", "_matched")
+    return joined.drop("_left_share")
 
 
 def repeated_join(left: DataFrame, key: str, sized_like: DataFrame) -> Callable[[DataFrame], DataFrame]:
@@ -111,28 +138,47 @@ def repeated_join(left: DataFrame, key: str, sized_like: DataFrame) -> Callable[
     """
     if fits_broadcast(sized_like):
         return lambda right: left.join(F.broadcast(right), key)
-    is_hot = hot_key_test(left, key)
+    hot, strategy = _hot(frequent_keys(left, key)[0]), _strategy(sized_like)
+    if not hot:
+        return lambda right: left.join(right.hint(strategy), key)
+    is_hot = _is_among(left, key, hot)
+    shares = _split(left, "_share", is_hot, by_content=False)
+    return lambda right: _join(shares, _copied(right.hint(strategy), "_share", is_hot), [key, "_share"]).drop("_share")
+
 
-    def join(right: DataFrame) -> DataFrame:
-        right = _hashed_if_possible(right, sized_like)
-        if is_hot is None:
-            return left.join(right, key)
-        return _join(*_salted(left, right, "_share", is_hot), [key, "_share"], "inner", None).drop("_share")
+def _strategy(right: DataFrame) -> str:
+    """Hash a right side whose partitions are small, which spares sorting the large left side.
 
-    return join
+    Without a hint, Spark would go by compressed bytes and might broadcast either side.
+    """
+    return "shuffle_hash" if fits_broadcast(right, shuffle_partitions(right.sparkSession)) else "merge"
 
 
-def _salted(split: DataFrame, copied: DataFrame, share: str, is_hot: Column) -> tuple[DataFrame, DataFrame]:
-    """Give each hot row of ``split`` one share, and repeat each hot row of ``copied`` for every share."""
-    shares = salt_count(split)
-    last_share = F.when(is_hot, shares - 1).otherwise(0)
-    return (
-        split.withColumn(share, F.when(is_hot, salt(shares)).otherwise(0)),
-        copied.withColumn(share, F.explode(F.sequence(F.lit(0), last_share))),
-    )
+def _hot(counts: KeyCounts) -> set[object]:
+    return {value for value, rows in counts.items() if rows >= HOT_KEY_ROWS}
+
+
+def _atomic(rows: DataFrame, key: str) -> Column:
+    return F.col(key) if isinstance(rows.schema[key].dataType, AtomicType) else F.to_json(key)
 
 
-def _join(left: DataFrame, right: DataFrame, keys: list[str], how: JoinType, condition: Column | None) -> DataFrame:
+def _is_among(rows: DataFrame, key: str, values: Iterable[object]) -> Column:
+    return F.isnotnull(key) & _atomic(rows, key).isin(sorted(values)) if values else F.lit(False)
+
+
+def _split(rows: DataFrame, share: str, is_hot: Column, by_content: bool) -> DataFrame:
+    """Give each hot row one share. Going by content reads every column."""
+    return rows.withColumn(share, F.when(is_hot, salt(salt_count(rows), *rows.columns * by_content)).otherwise(0))
+
+
+def _copied(rows: DataFrame, share: str, is_hot: Column) -> DataFrame:
+    """Repeat each hot row for every share."""
+    return rows.withColumn(share, F.explode(F.sequence(F.lit(0), F.when(is_hot, salt_count(rows) - 1).otherwise(0))))
+
+
+def _join(
+    left: DataFrame, right: DataFrame, keys: list[str], how: JoinType = "inner", condition: Column | None = None
+) -> DataFrame:
     """Join on equally named columns, keeping the left side's columns in their order."""
     renamed = {key: f"_other{key}" for key in keys}
     matches = [F.col(key) == F.col(other) for key, other in renamed.items()]
