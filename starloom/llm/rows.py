@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from starloom.functions.columns import default, total
-from starloom.operators.skew import JoinType, skew_join
+from starloom.operators.skew import JoinType, broadcast_join, shuffle_join
 
 # The most that a broadcast table may take once decoded, and what a hash table spends on each row besides its values.
 BROADCAST_BYTES = 32 << 20
@@ -74,8 +74,8 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: JoinType = "left")
     """
     switched_off = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
     if switched_off or _decoded_bytes(table) > BROADCAST_BYTES:
-        return skew_join(rows, table, key, how)
-    return rows.join(F.broadcast(table), key, how)
+        return shuffle_join(rows, [table], key, how, long_values=True)
+    return broadcast_join(rows, table, key, how)
 
 
 def filter_by_key(docs: DataFrame, keys: DataFrame, how: JoinType) -> DataFrame:

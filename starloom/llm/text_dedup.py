@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from starloom.llm.components import component_roots, with_components, with_nodes, with_roots
 from starloom.llm.rows import filter_by_key, lookup, per_row, row_key, spare_name, whole_text
 from starloom.llm.shingles import SKETCH, MinMaxHasher
-from starloom.operators.skew import skew_join
+from starloom.operators.skew import frequent_keys, shuffle_join
 from starloom.sources.scratch import stage
 
 # A bucket is cut into chunks of about so many nodes. A tile holds two chunks.
@@ -102,7 +102,8 @@ def _compare(pairs: DataFrame, texts: DataFrame, hasher: MinMaxHasher) -> DataFr
     firsts = lookup(texts.toDF("a", "text"), pairs, "a", "inner")
     seconds = lookup(texts.toDF("b", "other"), pairs.select("b"), "b", "semi")
     similar = per_row(hasher.are_similar, "boolean")("text", "other")
-    return stage(skew_join(firsts, seconds, "b", left_keys=pairs).select("a", "b", similar.alias("similar")))
+    both = shuffle_join(firsts, [seconds], "b", left_counts=frequent_keys(pairs, "b")[0], long_values=True)
+    return stage(both.select("a", "b", similar.alias("similar")))
 
 
 def _open_tiles(members: DataFrame, sketches: DataFrame) -> DataFrame:
