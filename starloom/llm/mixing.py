@@ -115,8 +115,9 @@ def _quotas(sizes: DataFrame, recipe: Recipe) -> DataFrame:
         # The last document is taken if that brings the source nearer to its target.
         threshold = F.col("lowest") + (2 * F.col("missing") > F.col("size")).cast("long")
         quota = F.col("quota").withField("threshold", threshold)
-        settled.append(buckets.where("lowest = highest").select("group", quota.alias("quota")))
-        searching = buckets.where("lowest < highest").select(searching.columns)
+        undecided = F.expr("lowest < highest AND missing > 0")
+        settled.append(buckets.where(~undecided).select("group", quota.alias("quota")))
+        searching = buckets.where(undecided).select(searching.columns)
         if searching.isEmpty():
             break
     return reduce(DataFrame.union, settled)
@@ -149,7 +150,8 @@ def _boundary_buckets(sizes: DataFrame, searching: DataFrame, shift: int) -> Dat
     steps = histogram.join(searching.drop("boundary"), "group").withColumns(
         {
             "missing": F.greatest("missing", F.lit(0.0)) - (F.sum("size").over(by_draw) - F.col("size")),
+            "is_first": F.lag("boundary").over(by_draw).isNull(),
             "is_last": F.lead("boundary").over(by_draw).isNull(),
         }
     )
-    return steps.where("missing >= 0 AND (missing < size OR is_last)")
+    return steps.where("(missing > 0 OR is_first) AND (missing <= size OR is_last)")
