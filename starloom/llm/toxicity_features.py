@@ -17,7 +17,7 @@ INSULTS = (
 # Words that address the reader, in English, German, French and Spanish.
 SECOND_PERSON = "you your yours yourself du dich dir dein deine tu toi vous votre tú usted ustedes".split()
 
-STEM_LENGTHS = (4, 5, 7)
+STEM_LENGTHS = (3, 4, 5, 6, 7)
 STRONG_WEIGHT = 0.5
 NEARBY_WORDS = 5
 
@@ -82,9 +82,9 @@ class Normalizer:
         return plain, [count / len(codes) for count in (*map(np.count_nonzero, marks), len(stretched))]
 
     def cues(self, text: str) -> list[str]:
-        """What a lexicon could list of this text: each distinct `` word `` and the `` stem`` that it starts with."""
+        """What a lexicon could list of this text: each distinct `` word `` and each shorter `` stem`` of it."""
         words = set(self.normalize(text)[0].tobytes().decode("utf-16-le").split())
-        stems = {word[:length] for length in STEM_LENGTHS for word in words if len(word) >= length}
+        stems = {word[:length] for length in STEM_LENGTHS for word in words if len(word) > length}
         return [f" {word} " for word in words] + [f" {stem}" for stem in stems]
 
 
@@ -109,6 +109,7 @@ class Featurizer:
         starts = np.flatnonzero(spaces[:-1] & ~spaces[1:])
         words = max(len(starts), 1)
         found = [(end, *cue) for end, cue in self._automaton.iter(plain.tobytes().decode("utf-16-le"))]
+        found = [(end, kind, weight) for end, kind, weight in found if kind != _STEM or not spaces[end + 1]]
         ends, kinds, weights = np.array(found, float).reshape(-1, 3).T
         places, kinds, strong = np.searchsorted(starts, ends), kinds.astype(int), weights >= STRONG_WEIGHT
         listed, pronouns = (kinds & _LISTED) > 0, places[(kinds & _PRONOUN) > 0]
