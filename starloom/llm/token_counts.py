@@ -8,10 +8,11 @@ where the texts are read, and only the rare ones are shuffled.
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections import Counter
 from functools import partial
 
-import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,13 +29,18 @@ COMMON_PRE_TOKENS = 300_000
 COMMON_LENGTH = 32
 PROBE_DOCUMENTS = 15_000
 
-# How byte-level tokenizers cut a text into pre-tokens.
-_PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# Their vocabularies spell each unprintable byte as a character from U+0100 on.
+# Byte-level vocabularies spell each unprintable byte as a character from U+0100 on.
 _UNPRINTABLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
 _SPELLING = {byte: 256 + index for index, byte in enumerate(_UNPRINTABLE)}
 
 
+def _pre_token_pattern() -> re.Pattern:
+    """How byte-level tokenizers cut a text: words, contractions, numbers, other signs and white space."""
+    groups = "".join(unicodedata.category(chr(code))[0] for code in range(0x10000))
+    letter, number = ("".join(f"{chr(m.start())}-{chr(m.end() - 1)}" for m in re.finditer(f"{g}+", groups)) for g in "LN")
+    return re.compile(rf" ?[{letter}]+|'(?:s|t|re|ve|m|ll|d)| ?[{number}]+| ?[^\s{letter}{number}]+|\s+(?!\S)|\s+")
+
+
 class PieceCounter:
     """Splits texts and counts pieces as the byte-level BPE tokenizer in a ``tokenizers`` JSON file does."""
 
@@ -46,12 +52,14 @@ class PieceCounter:
         if not (plain_bytes and plain_added and self._tokenizer.normalizer is None):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
         self._added = {token.content for token in added}
-        self._added_token = regex.compile(r"(\L<tokens>)", tokens=self._added) if added else None
+        longest_first = map(re.escape, sorted(self._added, key=len, reverse=True))
+        self._added_token = re.compile(f"({'|'.join(longest_first)})") if added else None
+        self._pattern = _pre_token_pattern()
         self._checked, self._disputed = set(), set()
 
     def frequencies(self, text: str) -> Counter:
         """How often each pre-token occurs. The string of an added token is one pre-token."""
-        split = _PRE_TOKEN.findall if self._pattern_agrees(text) else self._split_by_library
+        split = self._pattern.findall if self._pattern_agrees(text) else self._split_by_library
         counts = Counter()
         for part in self._added_token.split(text) if self._added_token else [text]:
             counts.update([part] if part in self._added else split(part))
@@ -67,13 +75,13 @@ class PieceCounter:
         return [text[start:end] for _, (start, end) in self._tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
     def _pattern_agrees(self, text: str) -> bool:
-        """The pattern is much faster than the library, but may follow another version of Unicode."""
+        """The pattern is much faster than the library, but classes a few rare characters differently."""
         if text.isascii():
             return True
         characters = set(text)
         for character in characters - self._checked:
             trial = character.join("a1!\t\t")
-            if _PRE_TOKEN.findall(trial) != self._split_by_library(trial):
+            if self._pattern.findall(trial) != self._split_by_library(trial):
                 self._disputed.add(character)
             self._checked.add(character)
         return characters.isdisjoint(self._disputed)
