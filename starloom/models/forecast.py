@@ -21,7 +21,6 @@ from starloom.sources.scratch import stage
 
 OWN_SEASON_WEIGHT = 0.25
 GROWTH_DAMPING = 0.5
-MAX_YEARLY_GROWTH = 2.0
 
 
 def forecast_units(flat_sales: DataFrame, cutoff: date, horizon_months: int = 6) -> DataFrame:
@@ -32,7 +31,7 @@ def forecast_units(flat_sales: DataFrame, cutoff: date, horizon_months: int = 6)
     learned_from = ["last_year", "year_before", "seasons", *seasons]
     pooled = subcategories.agg(*(total(name).alias(name) for name in learned_from)).first()
     ratio = pooled.last_year / pooled.year_before if pooled.year_before else 1.0
-    next_year = F.col("last_year") * min(ratio, MAX_YEARLY_GROWTH) ** GROWTH_DAMPING
+    next_year = F.col("last_year") * ratio**GROWTH_DAMPING
 
     def forecast(ahead: int) -> Column:
         common = pooled[seasons[ahead]] / max(pooled.seasons, 1)

@@ -172,6 +172,12 @@ def test_a_partial_first_year_does_not_distort_the_seasons(spark):
     assert all(forecast == pytest.approx(actual) for _, _, actual, _, forecast in tuples(forecast_units(facts, CUTOFF)))
 
 
+def test_fast_growth_is_damped_but_not_capped(spark):
+    sales = [("A", date(2024, 1, 1), 10), ("A", date(2024, 7, 1), 90)]
+    facts = frame(spark, sales, "category_id string, order_date date, quantity int")
+    assert sum(row[-1] for row in tuples(forecast_units(facts, CUTOFF))) == pytest.approx(90 * 3)
+
+
 def test_product_lines_are_predicted_better_than_by_the_commonest(spark):
     versions = jobs.product_line_classifier(spark, sample_dir("sf0.01")).toArrow().to_pandas()
     held_out = versions[versions.data_role == "test"]
