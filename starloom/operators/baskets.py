@@ -24,7 +24,7 @@ SMALL_BASKET = 100
 
 @dataclass(frozen=True)
 class Baskets:
-    """``small`` has a sorted array ``items`` per basket. ``large`` has ``basket``, ``item`` and the basket's ``size``.
+    """``small`` has a sorted array ``items`` per ``basket``. ``large`` has ``basket``, ``item`` and its ``size``.
 
     ``large`` is ``None`` if there is no such basket.
     """
@@ -41,7 +41,7 @@ class Baskets:
         if not oversized.isEmpty():
             large = stage(_with_size(stage(skew_join(lines, oversized, "basket", "semi").distinct())))
             lines = skew_join(lines, oversized, "basket", "anti")
-        small = lines.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("items")).select("items")
+        small = lines.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("items"))
         return cls(stage(small), large)
 
     def count(self) -> int:
@@ -115,12 +115,12 @@ def _candidate_counts(baskets: Baskets, min_baskets: int) -> DataFrame:
 def frequent_sets(baskets: Baskets, min_baskets: int, max_size: int) -> DataFrame:
     """Each sorted ``itemset`` of 2 to ``max_size`` items that at least ``min_baskets`` contain.
 
-    Sets grow one item at a time, and only where they have turned out frequent.
+    Sets grow one item at a time, and only where they have turned out frequent. Each level is stored.
     """
     pairs = stage(frequent_pairs(baskets, min_baskets))
     found = [pairs.select(F.array("a", "b").alias("itemset"), "baskets")]
-    empty = baskets.small.select(F.slice("items", 1, 0).alias("itemset"), F.col("items").alias("rest"))
-    growers = [(_grow_in_arrays, _grow_in_arrays(_grow_in_arrays(empty)))]
+    stems = baskets.small.select("basket", F.slice("items", 1, 0).alias("stem"), F.col("items").alias("ends"))
+    growers = [(_grow_small_baskets, _with_two_ends(stems.where(F.size("ends") > 2)))]
     if baskets.large is not None:
         grow = _LargeBasketGrower(baskets, pairs)
         singles = baskets.large.select("basket", F.array("item").alias("itemset"), F.col("item").alias("last"))
@@ -132,12 +132,18 @@ def frequent_sets(baskets: Baskets, min_baskets: int, max_size: int) -> DataFram
     return union_all(found)
 
 
-def _grow_in_arrays(held: DataFrame) -> DataFrame:
-    """Extend each ``itemset`` by each of the ``rest``, the later items of its basket."""
-    return held.select("itemset", "rest", F.posexplode("rest").alias("position", "item")).select(
-        F.concat("itemset", F.array("item")).alias("itemset"),
-        F.slice("rest", F.col("position") + 2, F.size("rest")).alias("rest"),
-    )
+def _grow_small_baskets(held: DataFrame) -> DataFrame:
+    """Unite each two frequent sets of a basket that differ only in their last item. No other item is tried."""
+    stem, end = F.slice("itemset", 1, F.size("itemset") - 1), F.element_at("itemset", -1)
+    stems = held.groupBy("basket", stem.alias("stem")).agg(F.sort_array(F.collect_list(end)).alias("ends"))
+    return _with_two_ends(stage(stems.where(F.size("ends") > 1)))
+
+
+def _with_two_ends(stems: DataFrame) -> DataFrame:
+    """Each ``itemset`` of a ``basket`` that consists of a ``stem`` and two of its sorted ``ends``."""
+    firsts = stems.select("*", F.posexplode("ends").alias("position", "a"))
+    both = firsts.withColumn("b", F.explode(F.slice("ends", F.col("position") + 2, F.size("ends"))))
+    return both.select("basket", F.concat("stem", F.array("a", "b")).alias("itemset"))
 
 
 class _LargeBasketGrower:
