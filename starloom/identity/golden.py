@@ -3,7 +3,7 @@
 1. Customer numbers are repaired: case, spaces, separators and ERP prefixes are dropped.
 2. Each number gets the birth date, gender and country that most of its ERP rows give.
 3. CRM ids are linked if they ever shared a number, or share a birth date and have names at most one
-   edit apart. A person is a connected group of ids.
+   edit apart. A record without an id is linked in the same way. A person is a connected group.
 4. Each attribute comes from the person's newest record that knows it.
 
 A number that only the ERP knows is a person too, without ids or a name.
@@ -24,6 +24,7 @@ from starloom.operators.similarity import one_edit_apart
 from starloom.operators.skew import skew_join
 from starloom.plans import silver
 from starloom.quality.checks import EARLIEST_BIRTHDATE
+from starloom.sources.schemas import CUSTOMERS, EXTRACTS
 from starloom.sources.scratch import stage
 
 
@@ -37,7 +38,7 @@ def _known(text: ColumnOrName) -> Column:
     return F.when(~F.lower(text).isin("", UNKNOWN), as_column(text))
 
 
-def _erp_profiles(demographics: DataFrame, locations: DataFrame) -> DataFrame:
+def erp_profiles(demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """Per repaired number, the most frequent known value of each attribute. Ties go to the greatest."""
     number = repaired_number("cid").alias("number")
     plausible_birthdate = F.when(F.col("bdate") >= F.lit(EARLIEST_BIRTHDATE), F.col("bdate").cast("string"))
@@ -63,22 +64,35 @@ def _erp_profiles(demographics: DataFrame, locations: DataFrame) -> DataFrame:
 
 
 def _links(records: DataFrame) -> DataFrame:
-    named = require_keys(records.select("cst_id", "birthdate", full_name().alias("name")), ["birthdate", "name"])
-    personas = named.select("cst_id", persona("name").alias("persona"))
-    bearers = personas.groupBy("persona").agg(F.min("cst_id").alias("cst_id"))
+    named = require_keys(records.select("entry", "birthdate", full_name().alias("name")), ["birthdate", "name"])
+    personas = named.select("entry", persona("name").alias("persona"))
+    bearers = personas.groupBy("persona").agg(F.min("entry").alias("entry"))
     misspellings = enrich(
         stage(one_edit_apart(named, "birthdate", "name")),
-        *(Lookup(bearers, persona(f"text_{side}"), "persona", [F.col("cst_id").alias(side)]) for side in "ab"),
+        *(Lookup(bearers, persona(f"text_{side}"), "persona", [F.col("entry").alias(side)]) for side in "ab"),
     )
     return union_all(
         [
-            links_by_shared_value(records, "cst_id", "number"),
-            links_by_shared_value(personas, "cst_id", "persona"),
+            links_by_shared_value(records, "entry", "number"),
+            links_by_shared_value(personas, "entry", "persona"),
             misspellings.select("a", "b"),
         ]
     )
 
 
+def linked_records(raw_customers: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Every standardised CRM record with its ``number``, its ERP profile and the ``person`` that it belongs to.
+
+    Records are linked as entries: all records of one id, or a record without an id by itself. A person is
+    named by their first entry, and entries with an id come first. Extra columns pass through.
+    """
+    content = F.xxhash64(F.to_json(F.struct(*EXTRACTS[CUSTOMERS].names)))
+    entry = F.struct(F.isnull("cst_id").alias("lacks_id"), F.coalesce("cst_id", content).alias("id"))
+    crm = raw_customers.withColumns({"number": repaired_number("cst_key"), "entry": entry})
+    records = stage(skew_join(silver.standardise_customers(crm), profiles, "number", "left"))
+    return with_master_id(records, _links(records), "entry").withColumnRenamed("master_id", "person")
+
+
 def _newest(value: ColumnOrName) -> Column:
     """The value in the group's newest record that has one. Ties go to the greater id, then value."""
     dated = F.struct("cst_create_date", "cst_id", as_column(value).alias("value"))
@@ -87,12 +101,10 @@ def _newest(value: ColumnOrName) -> Column:
 
 def golden_records(raw_customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """One row per person, from all raw CRM records and the two cleansed ERP tables."""
-    profiles = stage(_erp_profiles(demographics, locations))
-    crm = silver.standardise_customers(require_keys(raw_customers, ["cst_id"]))
-    records = stage(skew_join(crm.withColumn("number", repaired_number("cst_key")), profiles, "number", "left"))
+    profiles = stage(erp_profiles(demographics, locations))
     customers = (
-        with_master_id(records, _links(records))
-        .groupBy("master_id")
+        linked_records(raw_customers, profiles)
+        .groupBy("person")
         .agg(
             *(_newest(name).alias(name) for name in profiles.columns),
             *(_newest(_known(name)).alias(name) for name in silver.CUSTOMER_ATTRIBUTES if name != "cst_key"),
@@ -101,10 +113,16 @@ def golden_records(raw_customers: DataFrame, demographics: DataFrame, locations:
             F.count("*").alias("crm_records"),
         )
     )
-    people = customers.unionByName(skew_join(profiles, records, "number", "anti"), allowMissingColumns=True)
-    return people.select(
-        F.coalesce(F.concat(F.lit("CRM:"), "master_id"), F.concat(F.lit("ERP:"), "number")).alias("person_key"),
-        "master_id",
+    erp_only = skew_join(profiles, raw_customers.select(repaired_number("cst_key").alias("number")), "number", "anti")
+    person = F.col("person")
+    person_key = (
+        F.when(person.isNull(), F.concat(F.lit("ERP:"), "number"))
+        .when(person.lacks_id, F.concat(F.lit("RECORD:"), F.hex(person.id)))
+        .otherwise(F.concat(F.lit("CRM:"), person.id))
+    )
+    return customers.unionByName(erp_only, allowMissingColumns=True).select(
+        person_key.alias("person_key"),
+        F.when(~person.lacks_id, person.id).alias("master_id"),
         F.col("number").alias("customer_number"),
         F.col("cst_firstname").alias("first_name"),
         F.col("cst_lastname").alias("last_name"),

@@ -5,15 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.columns import default
 from starloom.functions.text import match_key
 from starloom.operators.components import connected_components, links_by_shared_value
 from starloom.operators.joins import Lookup, enrich
 from starloom.operators.rows import require_keys
 from starloom.operators.similarity import one_edit_apart
+from starloom.operators.skew import skew_join
 from starloom.plans.gold import by_customer_number
 from starloom.quality.checks import EARLIEST_BIRTHDATE
+from starloom.session import shuffle_partitions
 from starloom.sources.scratch import stage
 
+# About so many ids of one name and birth date make a tile.
+TILE_IDS = 50
+
 
 def full_name() -> Column:
     """A cleansed customer's upper-cased name, or null if either part is missing or empty."""
@@ -43,19 +49,46 @@ def duplicate_candidates(customers: DataFrame, demographics: DataFrame) -> DataF
         .withColumn("name_edits", F.lit(1))
         .union(namesakes.select("birthdate", "name", "name", F.lit(0)))
     )
-    bearers = [Lookup(people, persona(f"text_{side}"), persona("name"), [F.col("cst_id").alias(side)]) for side in "ab"]
     return (
-        enrich(matches, *bearers)
-        .where("a < b OR name_edits = 1")
+        bearer_pairs(matches, people)
         .groupBy(F.least("a", "b").alias("customer_id_a"), F.greatest("a", "b").alias("customer_id_b"))
         .agg(F.min("birthdate").alias("birthdate"), F.min("name_edits").alias("name_edits"))
     )
 
 
-def with_master_id(rows: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``master_id``, the smallest id that the links connect with the row's ``cst_id``."""
-    rooted = enrich(rows, Lookup(connected_components(links), "cst_id", "node", ["root"]))
-    return rooted.select(*rows.columns, F.coalesce("root", "cst_id").alias("master_id"))
+def bearer_pairs(matches: DataFrame, people: DataFrame) -> DataFrame:
+    """Add to each match of names ``text_a``, ``text_b`` every pair of ids ``a``, ``b`` that bear them.
+
+    A name's bearers are dealt into tiles, and each tile's pairs are made apart from the others'. Namesakes
+    meet only the tiles from their own on, so few pairs are made twice.
+    """
+    bearers = people.select("cst_id", persona("name").alias("persona"))
+    sizes = stage(bearers.groupBy("persona").count().where(F.col("count") > TILE_IDS))
+    tiles = F.ceil(default("count", 1) / TILE_IDS)
+    own_tile = F.pmod(F.xxhash64("cst_id"), tiles)
+    seconds = skew_join(bearers, sizes, "persona", "left").select("persona", own_tile.alias("tile"), "cst_id")
+    firsts = enrich(
+        matches,
+        Lookup(bearers, persona("text_a"), "persona", ["cst_id"]),
+        Lookup(sizes, persona("text_b"), "persona", ["count"]),
+    ).select(
+        *matches.columns,
+        F.col("cst_id").alias("a"),
+        persona("text_b").alias("persona"),
+        F.when(F.col("text_a") == F.col("text_b"), own_tile).alias("own_tile"),
+        tiles.alias("tiles"),
+    )
+    firsts = firsts.withColumn("tile", F.explode(F.sequence(default("own_tile", 0), F.col("tiles") - 1)))
+    # The inputs are far smaller than the result, so adaptive execution must not merge their partitions.
+    spread = firsts.repartition(shuffle_partitions(people.sparkSession), "persona", "tile")
+    pairs = spread.join(seconds.withColumnRenamed("cst_id", "b").hint("merge"), ["persona", "tile"])
+    return pairs.where("a < b OR tile IS DISTINCT FROM own_tile").select(*matches.columns, "a", "b")
+
+
+def with_master_id(rows: DataFrame, links: DataFrame, node: str = "cst_id") -> DataFrame:
+    """Add ``master_id``, the smallest node that the links connect with the row's ``node``."""
+    rooted = enrich(rows, Lookup(connected_components(links), node, "node", ["root"]))
+    return rooted.select(*rows.columns, F.coalesce("root", node).alias("master_id"))
 
 
 def identity_clusters(records: DataFrame) -> DataFrame:

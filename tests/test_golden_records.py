@@ -6,8 +6,10 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
+from starloom.identity.golden import repaired_number
 from starloom.identity.jobs import customer_golden_records
 from starloom.sources.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS
+from starloom.sources.tables import read_table
 from tests.support import defined_rows, sample_dir, tuples, write_tables
 
 BORN, OLD, NEW = date(1980, 5, 6), date(2020, 1, 1), date(2024, 1, 1)
@@ -24,7 +26,7 @@ def test_records_are_linked_by_number_or_by_birth_date_and_name(spark, tmp_path)
             (5, "KN5", "Otto", "Kamm", None, None, OLD),
             (6, " ", None, None, None, None, None),
             (7, None, None, "", None, None, None),
-            (None, "KN4", "No", "Id", None, None, NEW),
+            (None, "KN4", "Otto", "Kamm-Lind", None, None, NEW),
         ],
         DEMOGRAPHICS: [
             ("NASNASKN1", BORN, "F"),
@@ -37,7 +39,7 @@ def test_records_are_linked_by_number_or_by_birth_date_and_name(spark, tmp_path)
     }
     assert sorted(tuples(customer_golden_records(spark, write_tables(tmp_path, tables)))) == [
         ("CRM:1", 1, "KN3", "Mira", "Veld", "Married", "Female", BORN, "Germany", OLD, 3, 4),
-        ("CRM:4", 4, "KN4", "Otto", "Kamm", "n/a", "Male", None, "n/a", OLD, 1, 1),
+        ("CRM:4", 4, "KN4", "Otto", "Kamm-Lind", "n/a", "Male", None, "n/a", OLD, 1, 2),
         ("CRM:5", 5, "KN5", "Otto", "Kamm", "n/a", "n/a", None, "n/a", OLD, 1, 1),
         ("CRM:6", 6, None, None, None, "n/a", "n/a", None, "n/a", None, 1, 1),
         ("CRM:7", 7, None, None, None, "n/a", "n/a", None, "n/a", None, 1, 1),
@@ -45,10 +47,15 @@ def test_records_are_linked_by_number_or_by_birth_date_and_name(spark, tmp_path)
     ]
 
 
-def test_every_id_belongs_to_exactly_one_person(spark):
+def test_every_id_and_every_record_belongs_to_exactly_one_person(spark):
     data_dir = sample_dir("sf0.01")
     clusters = defined_rows("customer_identity_clusters", data_dir)
     people = customer_golden_records(spark, data_dir)
     ids, rows, keys = people.agg(F.sum("customer_ids"), F.count("*"), F.count_distinct("person_key")).first()
     assert (ids, keys) == (len(clusters), rows)
     assert {master for (master,) in tuples(people.select("master_id").dropna())} < {row[1] for row in clusters}
+    numbers = [row[0] for row in tuples(read_table(spark, data_dir, CUSTOMERS).select(repaired_number("cst_key")))]
+    found = people.collect()
+    assert sum(person.crm_records for person in found) == len(numbers)
+    assert not {person.customer_number for person in found if person.person_key.startswith("ERP:")} & set(numbers)
+    assert any(person.master_id is None and person.last_name and person.birthdate for person in found)

@@ -7,8 +7,9 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import VERSIONS_PER_PAGE, Lookup, enrich_as_of
-from starloom.operators.skew import HOT_KEY_ROWS, fits_broadcast, repeated_join, skew_join
+from starloom.identity.matching import bearer_pairs
+from starloom.operators.joins import VERSIONS_PER_PAGE, Lookup, enrich, enrich_as_of
+from starloom.operators.skew import HOT_KEY_ROWS, fits_broadcast, frequent_keys, repeated_join, skew_join
 from starloom.sources.scratch import stage
 from tests.support import bag, frame, physical_plan, tuples
 
@@ -94,3 +95,32 @@ def test_an_as_of_lookup_finds_the_version_across_pages(spark, as_if_large):
     for key, day, since in found:
         earlier = [start for owner, start in versions if key and owner == key and day and start and start <= day]
         assert since == max(earlier, default=None)
+
+
+def test_a_tiny_file_of_millions_of_equal_rows_is_neither_broadcast_nor_hashed(spark):
+    copies = stage(spark.range(3_000_000, numPartitions=1).select(F.lit(7).cast("bigint").alias("key"), F.lit("DE")))
+    assert frequent_keys(copies, "key") == [{7: pytest.approx(3_000_000, rel=0.1)}]
+    plan = physical_plan(enrich(sparse(spark, "x"), Lookup(copies, "key", "key", ["DE"])))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan and "HashJoin" not in plan
+
+
+def test_a_key_that_is_merely_frequent_on_both_sides_is_split_even_from_one_partition(spark, as_if_large):
+    left, right = (stage(spark.range(2_500, numPartitions=1).toDF(name).withColumn("key", F.lit(""))) for name in "xy")
+    joined = skew_join(left, right, "key", "left")
+    assert joined.count() == 2_500**2
+    assert largest_share(joined) < 1 / 3
+
+
+def test_lookups_on_one_key_shuffle_the_rows_once(spark, as_if_large):
+    rows, first, second = crowded(spark, "x"), sparse(spark, "y"), sparse(spark, "z")
+    joined = enrich(rows, Lookup(first, "key", "key", ["y"]), Lookup(second, "key", "key", ["z"]))
+    assert physical_plan(joined).count("Exchange") == 3
+    assert bag(joined) == bag(rows.join(first, "key", "left").join(second, "key", "left"))
+
+
+def test_the_pairs_of_many_namesakes_are_made_once_each_by_many_tasks(spark):
+    born = date(1980, 5, 6)
+    people = stage(spark.range(2_500).toDF("cst_id").withColumns({"birthdate": F.lit(born), "name": F.lit("A B")}))
+    pairs = bearer_pairs(frame(spark, [(born, "A B", "A B")], "birthdate date, text_a string, text_b string"), people)
+    assert tuples(pairs.agg(F.count("*"), F.expr("sum(abs(a - b))"))) == [(3_123_750, (2_500**3 - 2_500) // 6)]
+    assert largest_share(pairs) < 1 / 3
