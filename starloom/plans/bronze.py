@@ -7,11 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.rows import union_all
 from starloom.plans.loads import Load, Stored
-from starloom.session import concurrently
-from starloom.sources.extracts import archived_lines, check_lines, conform, delivered_files, read_lines
+from starloom.sources.extracts import check_archive, check_lines, delivered_files, read_lines
 from starloom.sources.schemas import EXTRACTS
+from starloom.sources.sizes import fingerprint
 from starloom.sources.warehouse import TableVersion, Warehouse
 
 REJECTED_LINES = "quarantine.rejected_lines"
@@ -38,15 +37,16 @@ def store_raw_table(load: Load, delivery: str, table: str, max_rejects: int | No
     The load fails if the extract is missing, or has more than ``max_rejects`` bad lines.
     """
     warehouse, spark = load.warehouse, load.warehouse.spark
+    lines = read_lines(spark, delivered_files(spark, delivery, table))
 
     def write() -> Stored:
-        rows, rejects = write_lines(warehouse, table, read_lines(spark, delivered_files(spark, delivery, table)))
-        loaded, rejected = concurrently(spark, lambda part: warehouse.read(part).count(), [rows, rejects])
+        rows, rejects = write_lines(warehouse, table, lines)
+        loaded, rejected = warehouse.count(rows), warehouse.count(rejects)
         if max_rejects is not None and rejected > max_rejects:
             raise TooManyRejects(f"{table} has {rejected} bad lines, over the limit of {max_rejects}")
         return Stored(rows, loaded, loaded + rejected, rejects, rejected)
 
-    return warehouse.read(load.run(f"bronze.{table}", write).version)
+    return warehouse.read(load.run(f"bronze.{table}", write, {"files": fingerprint(lines)}).version)
 
 
 def store_quarantine(load: Load) -> None:
@@ -66,7 +66,4 @@ def store_quarantine(load: Load) -> None:
 
 def rejected_lines(archive: DataFrame) -> DataFrame:
     """The lines of an archived delivery that cannot be loaded, with the reason."""
-    return union_all(
-        conform(archived_lines(archive, table), schema)[1].withColumn("table_name", F.lit(table))
-        for table, schema in EXTRACTS.items()
-    ).select(REJECT_COLUMNS)
+    return check_archive(archive).where(F.isnotnull("reason")).select(REJECT_COLUMNS)

@@ -5,7 +5,8 @@ Each is one ``Load``: readers keep the previous snapshot until every table is wr
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,11 +17,15 @@ from starloom.functions.columns import total
 from starloom.operators.rows import union_all
 from starloom.plans import gold, silver
 from starloom.plans.bronze import store_quarantine, store_raw_table
-from starloom.plans.layers import DIMENSION_INPUTS, Layers, StoredLayers, build_dimension
-from starloom.plans.loads import Load
+from starloom.plans.gold import FACT_SALES
+from starloom.plans.layers import DIMENSION_INPUTS, STAR_INPUTS, Layers, StoredLayers, build_dimension, stale_inputs
+from starloom.plans.loads import Load, Sources
+from starloom.plans.silver import Rules
 from starloom.quality.suites import run_all_checks
 from starloom.session import concurrently
+from starloom.sources.filesystem import Folder
 from starloom.sources.schemas import EXTRACTS, SALES
+from starloom.sources.sizes import fingerprint
 from starloom.sources.warehouse import Warehouse
 
 TableSource = Callable[[str], DataFrame]
@@ -30,37 +35,73 @@ REFINE = "refine_layers"
 BUILD = "build_warehouse"
 
 # The column that holds a line's amount, in each table that has one.
-_AMOUNTS = {f"bronze.{SALES}": "sls_sales", f"silver.{SALES}": "sls_sales", f"gold.{gold.FACT_SALES}": "sales_amount"}
+_AMOUNTS = {f"bronze.{SALES}": "sls_sales", f"silver.{SALES}": "sls_sales", f"gold.{FACT_SALES}": "sales_amount"}
 
 
-def store_cleansed_table(load: Load, bronze: TableSource, table: str) -> DataFrame:
+def store_cleansed_table(load: Load, bronze: TableSource, table: str, rules: Rules = Rules()) -> DataFrame:
     """Store a cleansed table, stamped with the load's run time."""
     raw = bronze(table)
-    return load.store(f"silver.{table}", lambda: silver.cleanse(table, raw, load.clock), raw)
+    cleansed = partial(silver.cleanse, table, raw, load.clock, rules)
+    return load.store(f"silver.{table}", cleansed, {"files": fingerprint(raw)}, read=raw)
 
 
-def store_silver(load: Load, bronze: TableSource, tables: Sequence[str] = tuple(EXTRACTS)) -> None:
+def store_silver(
+    load: Load, bronze: TableSource, tables: Sequence[str] = tuple(EXTRACTS), rules: Rules = Rules()
+) -> None:
     """Store cleansed tables side by side."""
-    concurrently(load.warehouse.spark, partial(store_cleansed_table, load, bronze), tables)
+    concurrently(load.warehouse.spark, partial(store_cleansed_table, load, bronze, rules=rules), tables)
 
 
-def store_dimension(load: Load, cleansed: TableSource, name: str) -> DataFrame:
-    """Store either dimension."""
-    return load.store(f"gold.{name}", lambda: build_dimension(load.warehouse.spark, name, cleansed))
+def store_gold(load: Load, source: Layers | TableSource, unchanged: Collection[str] = ()) -> None:
+    """Store the dimensions, except those that are ``unchanged``, and then the fact with their keys.
 
-
-def store_gold(load: Load, cleansed: TableSource) -> None:
-    """Store both dimensions, and then the fact with the keys of those very dimensions.
-
-    Each cleansed table is fetched once, where it is needed. So if ``cleansed`` itself stores tables,
-    the dimensions are built while the much larger sales are still being written.
+    ``source`` has the cleansed tables, or is a function that stores them in this load. Each is fetched
+    once, where it is needed, so the dimensions are built while the much larger sales are being written.
     """
+    spark, cleansed = load.warehouse.spark, source.settled if isinstance(source, Layers) else source
+
+    def sources(name: str) -> Sources:
+        return _sources(source, name) if isinstance(source, Layers) else loaded_sources(load, name)
 
     def prepare(name: str) -> DataFrame:
-        return cleansed(name) if name == SALES else store_dimension(load, cleansed, name)
+        if name == SALES:
+            return cleansed(name)
+        if name in unchanged:
+            return load.warehouse.table(f"gold.{name}")
+        inputs = dict(zip(DIMENSION_INPUTS[name], concurrently(spark, cleansed, DIMENSION_INPUTS[name])))
+        return load.store(f"gold.{name}", partial(build_dimension, spark, name, inputs.get), sources(name))
+
+    sales, customers, products = concurrently(spark, prepare, [SALES, *DIMENSION_INPUTS])
+    load.store(f"gold.{FACT_SALES}", partial(gold.fact_sales, sales, products, customers), sources(FACT_SALES))
+    rekey_streamed_facts(load)
+
+
+def store_silver_and_gold(load: Load, bronze: TableSource, rules: Rules = Rules()) -> None:
+    """Store the six cleansed tables and the star that is built from them."""
+    store_gold(load, partial(store_cleansed_table, load, bronze, rules=rules))
+
+
+def loaded_sources(load: Load, name: str) -> Sources:
+    """The load ids of the cleansed tables behind a table of the star, as this load has stored them."""
+    return {table: load.outcome(f"silver.{table}").version.load_id for table in STAR_INPUTS[name]}
 
-    sales, customers, products = concurrently(load.warehouse.spark, prepare, [SALES, *DIMENSION_INPUTS])
-    load.store(f"gold.{gold.FACT_SALES}", lambda: gold.fact_sales(sales, products, customers))
+
+def _sources(layers: Layers, name: str) -> Sources:
+    return {table: layers.load_id(table) for table in STAR_INPUTS[name]}
+
+
+def rekey_streamed_facts(load: Load) -> None:
+    """Give the facts that a stream has appended the keys of the dimensions that this load publishes."""
+    warehouse, snapshot = load.warehouse, load.warehouse.snapshot()
+    if gold.STREAMED_LINES not in snapshot:
+        return
+    stored = {name: load.outcome(f"gold.{name}") for name in DIMENSION_INPUTS}
+    dimensions = {name: new.version if new else snapshot[f"gold.{name}"] for name, new in stored.items()}
+    customers, products = map(warehouse.read, dimensions.values())
+    facts = gold.fact_sales(warehouse.table(gold.STREAMED_LINES), products, customers, keep=["batch_no"])
+    version = replace(warehouse.write(gold.STREAMED_FACTS, facts), last_batch=snapshot[gold.STREAMED_LINES].last_batch)
+    inputs = dimensions | {"lines": snapshot[gold.STREAMED_LINES]}
+    load.include(gold.STREAMED_FACTS, version, {name: table.load_id for name, table in inputs.items()})
 
 
 def refresh_bronze(warehouse: Warehouse, delivery: str, clock: Clock, max_rejects: int | None = None) -> DataFrame:
@@ -71,54 +112,69 @@ def refresh_bronze(warehouse: Warehouse, delivery: str, clock: Clock, max_reject
     return load.report()
 
 
-def refresh_silver(warehouse: Warehouse, clock: Clock, bronze: TableSource | None = None) -> DataFrame:
-    """Replace the six cleansed tables, by default from the warehouse's own raw layer. Returns the audit rows."""
-    with Load(warehouse, "load_silver", clock) as load:
-        store_silver(load, bronze or StoredLayers(warehouse, clock).bronze)
+def refresh_silver(
+    warehouse: Warehouse,
+    clock: Clock,
+    bronze: TableSource | None = None,
+    rules: Rules = Rules(),
+    tables: Sequence[str] = tuple(EXTRACTS),
+) -> DataFrame:
+    """Replace cleansed tables, by default from the warehouse's own raw layer. Returns the audit rows.
+
+    A star that was built from the earlier ones is stale from then on, until ``refresh_stale_gold``.
+    """
+    with Load(warehouse, "load_silver", clock).pin(**asdict(rules)) as load:
+        store_silver(load, bronze or StoredLayers(warehouse, clock).bronze, tables, rules)
     return load.report()
 
 
-def refresh_gold(warehouse: Warehouse, clock: Clock, cleansed: TableSource | None = None) -> DataFrame:
+def refresh_gold(warehouse: Warehouse, clock: Clock, source: Layers | None = None) -> DataFrame:
     """Replace the star and its views, by default from the warehouse's own cleansed layer. Returns the audit rows."""
     with Load(warehouse, "load_gold", clock) as load:
-        store_gold(load, cleansed or StoredLayers(warehouse, clock).silver)
-    warehouse.create_views("gold")
+        store_gold(load, source or StoredLayers(warehouse, clock))
     return load.report()
 
 
+def refresh_stale_gold(warehouse: Warehouse, clock: Clock) -> dict[str, list[str]]:
+    """Rebuild the tables of the star whose cleansed inputs were loaded since. Returns those inputs of each table."""
+    snapshot = warehouse.snapshot()
+    stale = {name: stale_inputs(snapshot, name) for name in STAR_INPUTS}
+    with Load(warehouse, "refresh_stale_gold", clock) as load:
+        if any(stale.values()):
+            store_gold(load, StoredLayers(warehouse, clock), unchanged=[name for name in stale if not stale[name]])
+    return stale
+
+
 def refresh_dimension(warehouse: Warehouse, source: Layers, name: str) -> DataFrame:
     """Replace a dimension and its view from the cleansed tables of ``source``, and return it.
 
     Keys can shift. So if the warehouse has a fact that holds the old ones, the whole star is replaced.
     """
-    if f"gold.{gold.FACT_SALES}" in warehouse.snapshot():
-        refresh_gold(warehouse, source.clock, source.silver)
+    if warehouse.snapshot().keys() & {f"gold.{FACT_SALES}", gold.STREAMED_FACTS}:
+        refresh_gold(warehouse, source.clock, source)
     else:
-        warehouse.refresh(f"gold.{name}", build_dimension(warehouse.spark, name, source.silver))
-        warehouse.create_views("gold")
+        version = warehouse.write(f"gold.{name}", build_dimension(warehouse.spark, name, source.settled))
+        warehouse.publish_with_views({f"gold.{name}": replace(version, sources=_sources(source, name))})
     return warehouse.table(f"gold.{name}")
 
 
-def refine(load: Load, bronze: TableSource) -> DataFrame:
+def refine(load: Load, bronze: TableSource, rules: Rules = Rules()) -> DataFrame:
     """Run a new or resumed load of silver and gold, published together. Returns the audit rows."""
-    with load:
-        store_gold(load, partial(store_cleansed_table, load, bronze))
-    load.warehouse.create_views("gold")
+    with load.pin(**asdict(rules)):
+        store_silver_and_gold(load, bronze, rules)
     return load.report()
 
 
-def build(load: Load, delivery: str, max_rejects: int | None = None) -> DataFrame:
+def build(load: Load, delivery: str, max_rejects: int | None = None, rules: Rules = Rules()) -> DataFrame:
     """Run a new or resumed load of all three layers from extract files, and then every check.
 
     Returns the rows and revenue of each table and the violations of each check. Violations do not
     stop the build: the data is published as delivered, and the findings are stored beside it.
     """
     warehouse = load.warehouse
-    with load:
-        bronze = partial(store_raw_table, load, delivery, max_rejects=max_rejects)
-        store_gold(load, partial(store_cleansed_table, load, bronze))
+    with load.pin(delivery=Folder(warehouse.spark, delivery).path, **asdict(rules)):
+        store_silver_and_gold(load, partial(store_raw_table, load, delivery, max_rejects=max_rejects), rules)
         store_quarantine(load)
-    warehouse.create_views("gold")
     checks = run_all_checks(StoredLayers(warehouse, load.clock), warehouse).select(
         F.lit("check").alias("layer"), F.col("check_name").alias("object_name"), F.col("violations").alias("row_count")
     )

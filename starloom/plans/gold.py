@@ -18,6 +18,10 @@ DIM_CUSTOMERS = "dim_customers"
 DIM_PRODUCTS = "dim_products"
 FACT_SALES = "fact_sales"
 
+# The cleansed lines that a stream has appended, and the same lines with the keys of the published dimensions.
+STREAMED_LINES = "streaming.order_lines"
+STREAMED_FACTS = "streaming.fact_sales"
+
 SURROGATE_KEYS = {DIM_CUSTOMERS: "customer_key", DIM_PRODUCTS: "product_key"}
 
 # Business names of the star's columns, and the cleansed columns that they show.

@@ -15,6 +15,7 @@ from starloom.plans import bronze, build, silver, strict
 from starloom.plans.gold import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, Star
 from starloom.plans.layers import open_layers
 from starloom.plans.loads import Load, audit_log
+from starloom.plans.silver import Rules
 from starloom.sources import schemas
 from starloom.sources.extracts import restored_delivery
 from starloom.sources.tables import read_table
@@ -99,11 +100,15 @@ def silver_categories(
 
 
 def load_silver(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, clock: Clock = YEAR_END_CLOSE
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    clock: Clock = YEAR_END_CLOSE,
+    rules: Rules = Rules(),
 ) -> DataFrame:
     """Refresh all six cleansed tables in one load and report each table."""
     raw = open_layers(spark, data_dir, clock).bronze
-    report = build.refresh_silver(warehouse or Warehouse.trial(spark), clock, raw)
+    report = build.refresh_silver(warehouse or Warehouse.trial(spark), clock, raw, rules)
     return report.select("table_name", "rows_read", "rows_written", "status", "error", "seconds")
 
 
@@ -134,7 +139,7 @@ def fact_sales(
 ) -> DataFrame:
     """Publish the sales fact together with the two dimensions whose keys it holds."""
     warehouse = warehouse or Warehouse.trial(spark)
-    build.refresh_gold(warehouse, clock, open_layers(spark, data_dir, clock).silver)
+    build.refresh_gold(warehouse, clock, open_layers(spark, data_dir, clock))
     return warehouse.table(f"gold.{FACT_SALES}")
 
 
@@ -153,11 +158,15 @@ def publish_gold(
 
 
 def build_warehouse(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, clock: Clock = YEAR_END_CLOSE
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    clock: Clock = YEAR_END_CLOSE,
+    rules: Rules = Rules(),
 ) -> DataFrame:
     """Build every layer from an archived delivery, run all checks and report what each holds."""
     delivery = restored_delivery(spark, data_dir, *schemas.EXTRACTS)
-    return build.build(Load(warehouse or Warehouse.trial(spark), build.BUILD, clock), delivery)
+    return build.build(Load(warehouse or Warehouse.trial(spark), build.BUILD, clock), delivery, rules=rules)
 
 
 def resume_warehouse_build(

@@ -6,12 +6,16 @@ on a folder of raw Parquet tables that has never been loaded.
 
 from __future__ import annotations
 
+import copy
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.clock import YEAR_END_CLOSE, Clock
+from starloom.functions.columns import computed_once
 from starloom.operators.checks import rows_with_repeated_key
 from starloom.operators.joins import enrich
 from starloom.operators.rows import project
@@ -23,10 +27,23 @@ from starloom.sources.filesystem import Folder
 from starloom.sources.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 from starloom.sources.scratch import stage
 from starloom.sources.tables import read_table
-from starloom.sources.warehouse import SNAPSHOTS, Warehouse
+from starloom.sources.warehouse import SNAPSHOTS, TableVersion, Warehouse
 
 # The cleansed tables that each dimension is made from, in the order that its functions take them.
 DIMENSION_INPUTS = {DIM_CUSTOMERS: (CUSTOMERS, DEMOGRAPHICS, LOCATIONS), DIM_PRODUCTS: (PRODUCTS, CATEGORIES)}
+# Through the dimensions' keys, the fact depends on their inputs too.
+STAR_INPUTS = DIMENSION_INPUTS | {FACT_SALES: (SALES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, CATEGORIES)}
+
+
+class StaleStar(Exception):
+    """A table of the star was built from cleansed tables that have been loaded again since."""
+
+
+def stale_inputs(snapshot: Mapping[str, TableVersion], name: str) -> list[str]:
+    """The stored cleansed tables behind a table of the star that it was not built from, in sorted order."""
+    built = snapshot.get(f"gold.{name}")
+    stored = sorted(table for table in STAR_INPUTS[name] if f"silver.{table}" in snapshot)
+    return [table for table in stored if not built or built.sources.get(table) != snapshot[f"silver.{table}"].load_id]
 
 
 def build_dimension(spark: SparkSession, name: str, silver_table: Callable[[str], DataFrame]) -> DataFrame:
@@ -50,6 +67,18 @@ class Layers(ABC):
     def silver(self, table: str) -> DataFrame:
         """A cleansed table."""
 
+    def settled(self, table: str) -> DataFrame:
+        """A cleansed table that is cheap to read more than once."""
+        return self.silver(table)
+
+    def load_id(self, table: str) -> str | None:
+        """Which load stored a cleansed table, if any did."""
+        return None
+
+    @abstractmethod
+    def with_sales_where(self, raw_test: Column, cleansed_test: Column) -> Layers:
+        """The same layers, cheap to read for the order lines that pass either test. Other lines may be missing."""
+
     @abstractmethod
     def dimension(self, name: str) -> DataFrame:
         """A dimension with its surrogate key."""
@@ -68,12 +97,13 @@ class Layers(ABC):
 
 
 class StoredLayers(Layers):
-    """The snapshot of a warehouse that was current when it was opened."""
+    """The snapshot of a warehouse that was current when it was opened. A stale star is refused."""
 
     def __init__(self, warehouse: Warehouse, clock: Clock):
         super().__init__(warehouse.spark, clock)
         self._warehouse = warehouse
         self._versions = warehouse.snapshot()
+        self._sales: DataFrame | None = None
 
     def _read(self, name: str) -> DataFrame:
         if name not in self._versions:
@@ -84,16 +114,30 @@ class StoredLayers(Layers):
         return self._read(f"bronze.{table}")
 
     def silver(self, table: str) -> DataFrame:
-        return self._read(f"silver.{table}")
+        return self._sales if table == SALES and self._sales is not None else self._read(f"silver.{table}")
+
+    def load_id(self, table: str) -> str | None:
+        return self._versions[f"silver.{table}"].load_id
+
+    def with_sales_where(self, raw_test: Column, cleansed_test: Column) -> Layers:
+        narrowed = copy.copy(self)
+        narrowed._sales = stage(_passing(self.silver(SALES), cleansed_test))
+        return narrowed
+
+    def _gold(self, name: str) -> DataFrame:
+        rows, stale = self._read(f"gold.{name}"), stale_inputs(self._versions, name)
+        if stale:
+            raise StaleStar(f"{name} was not built from the stored {', '.join(stale)}; refresh the star first")
+        return rows
 
     def dimension(self, name: str) -> DataFrame:
-        return self._read(f"gold.{name}")
+        return self._gold(name)
 
     def members(self, name: str) -> DataFrame:
         return self.dimension(name).drop(gold.SURROGATE_KEYS[name])
 
     def star(self) -> Star:
-        return Star(self.dimension(DIM_CUSTOMERS), self.dimension(DIM_PRODUCTS), self._read(f"gold.{FACT_SALES}"))
+        return Star(self.dimension(DIM_CUSTOMERS), self.dimension(DIM_PRODUCTS), self._gold(FACT_SALES))
 
     def flat_sales(self, customer_columns: Sequence[str] = (), product_columns: Sequence[str] = ()) -> DataFrame:
         facts = self.star().flat(customer_columns, product_columns)
@@ -107,23 +151,44 @@ class DerivedLayers(Layers):
         super().__init__(spark, clock)
         self._data_dir = data_dir
         self._planned: dict[str, DataFrame] = {}
+        self._sales: DataFrame | None = None
+        self._settled: dict[str, DataFrame] = {}
+        self._settling = {table: threading.Lock() for table in (CUSTOMERS, PRODUCTS)}
 
     def bronze(self, table: str) -> DataFrame:
+        if table == SALES and self._sales is not None:
+            return self._sales
         return read_table(self.spark, self._data_dir, table)
 
     def silver(self, table: str) -> DataFrame:
         if table not in self._planned:
             self._planned[table] = silver.cleanse(table, self.bronze(table), self.clock)
-        return self._planned[table]
+        return self._settled.get(table, self._planned[table])
+
+    def settled(self, table: str) -> DataFrame:
+        """Cleansing customers and products takes a shuffle. Unless they are small, it is done once and stored."""
+        if table in self._settling:
+            with self._settling[table]:
+                if table not in self._settled:
+                    rows = self.silver(table)
+                    self._settled[table] = rows if fits_broadcast(self.bronze(table)) else stage(rows)
+        return self.silver(table)
+
+    def with_sales_where(self, raw_test: Column, cleansed_test: Column) -> Layers:
+        lines = silver.sales(self.bronze(SALES).withColumns({"raw": F.struct("*"), "raw_passes": raw_test}))
+        narrowed = copy.copy(self)
+        narrowed._planned = {}
+        narrowed._sales = stage(_passing(lines, F.col("raw_passes") | cleansed_test).select("raw.*"))
+        return narrowed
 
     def dimension(self, name: str) -> DataFrame:
         if name not in self._planned:
-            self._planned[name] = build_dimension(self.spark, name, self.silver)
+            self._planned[name] = build_dimension(self.spark, name, self.settled)
         return self._planned[name]
 
     def members(self, name: str) -> DataFrame:
         merge = {DIM_CUSTOMERS: gold.merge_customers, DIM_PRODUCTS: gold.merge_products}[name]
-        return merge(*map(self.silver, DIMENSION_INPUTS[name]))
+        return merge(*map(self.settled, DIMENSION_INPUTS[name]))
 
     def star(self) -> Star:
         customers, products = concurrently(self.spark, self.dimension, DIMENSION_INPUTS)
@@ -150,6 +215,10 @@ class DerivedLayers(Layers):
         return stage(rows_with_repeated_key(members, business_key))
 
 
+def _passing(rows: DataFrame, test: Column) -> DataFrame:
+    return rows.withColumn("_passes", computed_once(test)).where("_passes").drop("_passes")
+
+
 def open_layers(spark: SparkSession, data_dir: str, clock: Clock = YEAR_END_CLOSE) -> Layers:
     """Open the root of a warehouse, or a folder of raw Parquet tables."""
     if Folder(spark, data_dir).has(SNAPSHOTS):

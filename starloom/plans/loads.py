@@ -6,8 +6,8 @@ import logging
 import threading
 import time
 import uuid
-from collections.abc import Callable
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -19,10 +19,13 @@ from starloom.sources.warehouse import TableVersion, Warehouse
 
 log = logging.getLogger(__name__)
 
+Sources = Mapping[str, str | None]
+
 PROGRESS = "_progress"
 AUDIT_SCHEMA = (
     "load_id string, job string, attempt int, run_time timestamp_ntz, layer string, table_name string, "
-    "rows_read bigint, rows_written bigint, rows_rejected bigint, status string, error string, seconds double"
+    "rows_read bigint, rows_written bigint, rows_rejected bigint, status string, error string, seconds double, "
+    "settings string"
 )
 
 
@@ -52,12 +55,16 @@ class Stored:
         return cls(**entry | versions)
 
 
+class ChangedInput(Exception):
+    """A resumed load was given other inputs or rules than it began with. It has to be started anew."""
+
+
 class Load:
     """A context in which tables are stored, to be published together when it ends without an error.
 
     On an error nothing is published, the error is audited and it propagates. Each finished table is
     recorded durably, so ``Load.resume`` can go on from there. Whatever was half written is never
-    recorded, and so never read.
+    recorded, and so never read. Switching the catalog views is part of publishing.
     """
 
     def __init__(self, warehouse: Warehouse, job: str, clock: Clock):
@@ -68,6 +75,7 @@ class Load:
         self._attempt = 1
         self._stored: dict[str, Stored] = {}
         self._entries: list[dict] = []
+        self._settings: dict[str, str] = {}
         self._suspended_for: str | None = None
         self._started = time.perf_counter()
         self._progress = _progress(warehouse, job)
@@ -84,8 +92,16 @@ class Load:
         load._attempt = progress["attempt"] + 1
         load._stored = {name: Stored.from_entry(entry) for name, entry in progress["stored"].items()}
         load._entries = [entry for entry in progress["entries"] if entry["status"] == "ok"]
+        load._settings = dict(progress.get("settings", {}))
         return load
 
+    def pin(self, **settings: str) -> Load:
+        """Note what the load's result depends on. It is audited, and a later attempt may not change it."""
+        for name, value in settings.items():
+            if self._settings.setdefault(name, value) != value:
+                raise ChangedInput(f"The unfinished {self.job} began with {name} {self._settings[name]}, not {value}")
+        return self
+
     def __enter__(self) -> Load:
         self._save_progress()
         return self
@@ -102,9 +118,11 @@ class Load:
         """Let this attempt end without publishing, so that a later one finishes the load."""
         self._suspended_for = reason
 
-    def run(self, name: str, write: Callable[[], Stored]) -> Stored:
-        """Call ``write`` for a table and record the outcome, unless an earlier attempt finished it."""
+    def run(self, name: str, write: Callable[[], Stored], sources: Sources | None = None) -> Stored:
+        """Call ``write`` for a table and record the outcome, unless an earlier attempt did so from the same sources."""
         if name in self._stored:
+            if sources is not None and sources != self._stored[name].version.sources:
+                raise ChangedInput(f"The unfinished {self.job} stored {name} from input that has changed since")
             return self._stored[name]
         started = time.perf_counter()
         try:
@@ -112,6 +130,8 @@ class Load:
         except Exception as error:
             self._note(name, started, status="failed", error=_describe(error))
             raise
+        if sources is not None:
+            stored = replace(stored, version=replace(stored.version, sources=dict(sources)))
         counts = {"rows_read": stored.rows_read, "rows_written": stored.rows_written}
         with self._lock:
             self._note(name, started, status="ok", rows_rejected=stored.rows_rejected, **counts)
@@ -119,14 +139,20 @@ class Load:
             self._save_progress()
         return stored
 
-    def store(self, name: str, plan: Callable[[], DataFrame], source: DataFrame | None = None) -> DataFrame:
-        """Write the rows that ``plan`` returns as a table, and read them back. ``source`` is only counted."""
+    def store(
+        self, name: str, plan: Callable[[], DataFrame], sources: Sources | None = None, read: DataFrame | None = None
+    ) -> DataFrame:
+        """Write the rows that ``plan`` returns as a table, and read them back. ``read`` is only counted."""
 
         def write() -> Stored:
             version = self.warehouse.write(name, plan())
-            return Stored(version, self.warehouse.read(version).count(), None if source is None else source.count())
+            return Stored(version, self.warehouse.count(version), None if read is None else read.count())
+
+        return self.warehouse.read(self.run(name, write, sources).version)
 
-        return self.warehouse.read(self.run(name, write).version)
+    def include(self, name: str, version: TableVersion, sources: Sources | None = None) -> None:
+        """Publish a version that is already written together with the load's other tables."""
+        self.run(name, lambda: Stored(version, self.warehouse.count(version)), sources)
 
     def outcome(self, name: str) -> Stored | None:
         """What this load has stored for a table, if anything."""
@@ -138,7 +164,7 @@ class Load:
 
     def _publish(self) -> None:
         try:
-            self.warehouse.publish({name: stored.version for name, stored in self._stored.items()})
+            self.warehouse.publish_with_views({name: stored.version for name, stored in self._stored.items()})
         except Exception as error:
             self._audit("failed", _describe(error))
             raise
@@ -160,11 +186,13 @@ class Load:
                 "as_of": self.clock.as_of.isoformat(),
                 "stored": {name: asdict(stored) for name, stored in self._stored.items()},
                 "entries": self._entries,
+                "settings": self._settings,
             }
         )
 
     def _audit_rows(self, entries: list[dict]) -> DataFrame:
-        common = {"load_id": self._load_id, "job": self.job, "run_time": self.clock.run_time}
+        settings = ", ".join(f"{name}={value}" for name, value in self._settings.items()) or None
+        common = {"load_id": self._load_id, "job": self.job, "run_time": self.clock.run_time, "settings": settings}
         return from_records(self.warehouse.spark, [common | entry for entry in entries], AUDIT_SCHEMA)
 
     def _audit(self, status: str, error: str | None) -> None:

@@ -46,13 +46,7 @@ def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each archived file's lines by the reason why they break the schema, null for good lines."""
-    archive = read_table(spark, data_dir, ARCHIVED_LINES)
-    verdicts = rows.union_all(
-        extracts.check_lines(extracts.archived_lines(archive, table), schema).select(
-            F.lit(table).alias("table_name"), "file_name", "reason"
-        )
-        for table, schema in EXTRACTS.items()
-    )
+    verdicts = extracts.check_archive(read_table(spark, data_dir, ARCHIVED_LINES))
     return verdicts.groupBy("table_name", "file_name", "reason").agg(F.count("*").alias("lines"))
 
 

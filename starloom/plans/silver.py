@@ -7,13 +7,15 @@ projection each. Extra input columns, such as a batch number, pass through.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from starloom.clock import Clock
-from starloom.functions.columns import default
-from starloom.functions.dates import OnInvalid, as_date, int_date, not_after
+from starloom.functions.columns import any_of, default
+from starloom.functions.dates import OnInvalid, as_date, int_date, is_impossible_date, not_after
 from starloom.functions.measures import PriceRule, derive_price, repair_amount
 from starloom.functions.text import canonicalize, decode, match_key, remove_characters, split_key, strip_prefix
 from starloom.operators.rows import require_keys, stamp, trim_columns
@@ -38,6 +40,34 @@ CATEGORY_ID_LENGTH = 5
 CUSTOMER_ATTRIBUTES = ("cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")
 
 
+@dataclass(frozen=True)
+class Rules:
+    """What an impossible sales date leads to, a null or a failed load, and how prices are repaired."""
+
+    date_rule: OnInvalid = "null"
+    price_rule: PriceRule = "standard"
+
+
+class ImpossibleDate(ValueError):
+    """``bad_lines`` of a delivery hold an integer that has the length of a date but is none."""
+
+    def __init__(self, bad_lines: int, example: dict):
+        super().__init__(f"{bad_lines} lines have an impossible date, such as {example}")
+        self.bad_lines = bad_lines
+
+
+def has_impossible_date() -> Column:
+    """Whether any date of a raw order line is impossible, like 20230231."""
+    return any_of(is_impossible_date(name) for name in SALES_DATES)
+
+
+def require_possible_dates(raw_sales: DataFrame) -> None:
+    """Raise ``ImpossibleDate`` if any line has one. Only the three date columns are read, so that is cheap."""
+    bad_lines, example = raw_sales.where(has_impossible_date()).agg(F.count("*"), F.min(F.struct(*SALES_DATES))).first()
+    if bad_lines:
+        raise ImpossibleDate(bad_lines, example.asDict())
+
+
 def newest_customers(records: DataFrame, newest_by: Sequence[str] = ("cst_create_date",)) -> DataFrame:
     """Each customer's newest record, as it is. Records without an id are dropped."""
     return latest(require_keys(records, ["cst_id"]), ["cst_id"], newest_by, CUSTOMER_ATTRIBUTES)
@@ -121,14 +151,16 @@ def locations(raw: DataFrame) -> DataFrame:
     return raw.withColumns({"cid": location_number(), "cntry": canonicalize("cntry", COUNTRIES)})
 
 
-def cleanse(table: str, raw: DataFrame, clock: Clock) -> DataFrame:
+def cleanse(table: str, raw: DataFrame, clock: Clock, rules: Rules = Rules()) -> DataFrame:
     """The silver form of any of the six raw tables, stamped with the run time and held to its declared schema."""
-    rules = {
+    if table == schemas.SALES and rules.date_rule == "error":
+        require_possible_dates(raw)
+    steps = {
         schemas.CUSTOMERS: customers,
         schemas.PRODUCTS: products,
-        schemas.SALES: sales,
+        schemas.SALES: lambda rows: sales(rows, rules.date_rule, rules.price_rule),
         schemas.DEMOGRAPHICS: lambda rows: demographics(rows, clock.as_of),
         schemas.LOCATIONS: locations,
         schemas.CATEGORIES: lambda rows: rows,
     }
-    return stamp(rules[table](raw), clock.run_time).to(schemas.CLEANSED[table])
+    return stamp(steps[table](raw), clock.run_time).to(schemas.CLEANSED[table])

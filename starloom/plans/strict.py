@@ -2,60 +2,54 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import asdict, replace
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.clock import Clock
-from starloom.functions.columns import any_of
-from starloom.functions.dates import is_impossible_date
 from starloom.plans import silver
-from starloom.plans.loads import Load
-from starloom.sources.schemas import SALES, SALES_DATES
+from starloom.plans.loads import Load, Stored
+from starloom.plans.silver import ImpossibleDate, Rules
+from starloom.sources.schemas import SALES
 from starloom.sources.tables import from_records
 from starloom.sources.warehouse import Warehouse
 
 TABLE = f"silver.{SALES}"
+STRICT = Rules(date_rule="error")
 
 _ATTEMPTS = "batch_no int, lines bigint, bad_lines bigint, status string, rows_after bigint, serving_batch int"
 
 
-class ImpossibleDate(ValueError):
-    """A delivery holds an integer that has the length of a date but is none."""
-
-
-def _has_impossible_date() -> Column:
-    return any_of(is_impossible_date(name) for name in SALES_DATES)
-
-
-def refresh_strictly(warehouse: Warehouse, raw: DataFrame, clock: Clock) -> None:
+def refresh_strictly(warehouse: Warehouse, raw: DataFrame, clock: Clock, batch_no: int | None = None) -> None:
     """Replace the cleansed sales, or raise ``ImpossibleDate`` and leave them. Either is audited.
 
-    The three date columns are checked before anything is written, so a bad delivery fails cheaply.
+    ``batch_no`` is published with the rows, so that any later run can tell where they came from.
     """
 
-    def checked() -> DataFrame:
-        offender = raw.select(*SALES_DATES).where(_has_impossible_date()).first()
-        if offender:
-            raise ImpossibleDate(f"A line has an impossible date: {offender.asDict()}")
-        return silver.cleanse(SALES, raw, clock)
+    def write() -> Stored:
+        version = warehouse.write(TABLE, silver.cleanse(SALES, raw, clock, STRICT))
+        return Stored(replace(version, last_batch=batch_no), warehouse.count(version))
 
-    with Load(warehouse, "strict_sales_refresh", clock) as load:
-        load.store(TABLE, checked)
+    with Load(warehouse, "strict_sales_refresh", clock).pin(**asdict(STRICT)) as load:
+        load.run(TABLE, write)
 
 
 def refresh_each_delivery(warehouse: Warehouse, deliveries: DataFrame, clock: Clock) -> DataFrame:
     """Attempt a strict refresh per ``batch_no`` in order, and report what readers see after each."""
     warehouse.create_empty(TABLE, silver.cleanse(SALES, deliveries.drop("batch_no"), clock))
     batches = deliveries.groupBy("batch_no").agg(
-        F.count("*").alias("lines"), F.count_if(_has_impossible_date()).alias("bad_lines")
+        F.count("*").alias("lines"), F.count_if(silver.has_impossible_date()).alias("bad_lines")
     )
-    attempts, serving = [], None
+    attempts = []
     for batch in sorted(batches.collect()):
+        lines = deliveries.where(F.col("batch_no") == batch.batch_no).drop("batch_no")
         try:
-            refresh_strictly(warehouse, deliveries.where(F.col("batch_no") == batch.batch_no).drop("batch_no"), clock)
-            status, serving = "ok", batch.batch_no
+            refresh_strictly(warehouse, lines, clock, batch.batch_no)
+            status = "ok"
         except ImpossibleDate:
             status = "failed"
-        outcome = {"status": status, "rows_after": warehouse.table(TABLE).count(), "serving_batch": serving}
+        serving = warehouse.snapshot()[TABLE]
+        outcome = {"status": status, "rows_after": warehouse.count(serving), "serving_batch": serving.last_batch}
         attempts.append(batch.asDict() | outcome)
     return from_records(warehouse.spark, attempts, _ATTEMPTS)

@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.measures import is_inconsistent
 from starloom.functions.text import is_padded, match_key
 from starloom.operators import checks
 from starloom.operators.joins import Lookup
@@ -67,6 +68,12 @@ def product_interval(layers: Layers) -> DataFrame:
     return checks.misordered(layers.silver(PRODUCTS), [("prd_start_dt", "prd_end_dt")])
 
 
+def with_suspect_sales(layers: Layers) -> Layers:
+    """The layers with only the order lines that one of the three checks of sales can report."""
+    cleansed_faults = checks.is_misordered(SALES_DATE_ORDER) | is_inconsistent(*SALES_MEASURES)
+    return layers.with_sales_where(checks.is_bad_int_date("sls_due_dt", *INT_DATE_RANGE), cleansed_faults)
+
+
 def raw_due_date(layers: Layers) -> DataFrame:
     """Raw due dates that are malformed or implausible."""
     return checks.bad_int_dates(layers.bronze(SALES), "sls_due_dt", *INT_DATE_RANGE)

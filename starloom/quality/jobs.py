@@ -41,7 +41,7 @@ def gold_quality_suite(
     warehouse = warehouse or Warehouse.trial(spark)
     layers = open_layers(spark, data_dir, clock)
     if not isinstance(layers, StoredLayers):
-        refresh_gold(warehouse, clock, layers.silver)
+        refresh_gold(warehouse, clock, layers)
         layers = StoredLayers(warehouse, clock)
     return suites.run_gold_checks(layers.star(), warehouse)
 

@@ -11,6 +11,7 @@ from starloom.plans.gold import Star
 from starloom.plans.layers import Layers
 from starloom.quality import checks
 from starloom.session import concurrently
+from starloom.sources.schemas import CUSTOMERS, PRODUCTS
 from starloom.sources.tables import from_records
 from starloom.sources.warehouse import TableVersion, Warehouse
 
@@ -53,7 +54,7 @@ def run_suite(
     def run(name: str) -> None:
         version = versions[f"quality.{name}"] = warehouse.write(f"quality.{name}", plans[name]())
         if name in findings:
-            violations = warehouse.read(version).count()
+            violations = warehouse.count(version)
             results[name] |= {"violations": violations, "passed": violations == 0}
         if checked:
             results[name]["rows_checked"] = checked[name].count()
@@ -69,7 +70,10 @@ def run_suite(
 
 
 def _silver_findings(layers: Layers) -> Plans:
-    return {check.__name__: partial(check, layers) for check in SILVER_CHECKS}
+    """One pass over the sales serves their three checks, and customers and products are cleansed only once."""
+    steps = [partial(checks.with_suspect_sales, layers), *(partial(layers.settled, t) for t in (CUSTOMERS, PRODUCTS))]
+    suspects = concurrently(layers.spark, lambda step: step(), steps)[0]
+    return {check.__name__: partial(check, suspects) for check in SILVER_CHECKS}
 
 
 def _silver_profiles(layers: Layers) -> Plans:
@@ -97,5 +101,5 @@ def run_gold_checks(star: Star, warehouse: Warehouse) -> DataFrame:
 
 def run_all_checks(layers: Layers, warehouse: Warehouse) -> DataFrame:
     """Run the checks of both layers as one suite."""
-    findings = {**_gold_findings(layers.star()), **_silver_findings(layers)}
-    return run_suite(warehouse, "warehouse", findings, _silver_profiles(layers))
+    star, findings = concurrently(layers.spark, lambda step: step(), [layers.star, partial(_silver_findings, layers)])
+    return run_suite(warehouse, "warehouse", {**_gold_findings(star), **findings}, _silver_profiles(layers))

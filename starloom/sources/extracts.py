@@ -6,7 +6,14 @@ lines without a trace and validates only the columns that a query happens to sel
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Callable, Iterator
+from itertools import pairwise
+from urllib.parse import unquote
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -24,32 +31,37 @@ _TIME = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 # How a value of each type is written. A cast alone would accept far more, such as "2024-1" or "12\t".
 _NOTATIONS = {"int": _INTEGER, "bigint": _INTEGER, "date": _DATE, "timestamp_ntz": f"{_DATE}(?: {_TIME})?"}
 
-# ``monotonically_increasing_id`` keeps a row's position within its partition in the low 33 bits.
-_POSITION_MASK = (1 << 33) - 1
-
-
-def _one_split_per_task(spark: SparkSession) -> SparkSession:
-    """A session like ``spark`` whose scans never pack several files into one task."""
-    session = spark.newSession()
-    for key, value in spark.conf.getAll.items():
-        if spark.conf.isModifiable(key) or not key.startswith("spark."):
-            session.conf.set(key, value)
-    session.conf.set("spark.sql.files.openCostInBytes", spark.conf.get("spark.sql.files.maxPartitionBytes"))
-    session.conf.unset("spark.sql.files.maxPartitionNum")
-    return session
+# A restored file lies in a folder that says under which name its lines were delivered, in hexadecimal.
+_DELIVERED_AS = re.compile(r"/delivered_as=x([0-9A-F]*)/")
 
 
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """``file_name`` and ``line_text`` of every line but the first of each file under the paths.
 
-    Large files are split across tasks, and nothing is shuffled: each task reads one piece of one
-    file, so a header is the first row of a task whose piece starts at byte 0.
+    Nothing is shuffled, and it does not matter how files are split across tasks or packed into them.
     """
-    lines = _one_split_per_task(spark).read.text(paths, lineSep="\n", recursiveFileLookup=True)
-    position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
-    is_header = (position == 0) & (F.col("_metadata.file_block_start") == 0)
-    marked = lines.select("_metadata.file_name", F.col("value").alias("line_text"), is_header.alias("is_header"))
-    return marked.where(~F.col("is_header")).drop("is_header")
+
+    def without_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A header opens a piece that starts at byte 0. Lines pass through as slices, and are never decoded."""
+        previous = None
+        for batch in batches:
+            pieces = batch["piece"].to_numpy()
+            edges = [0, *np.flatnonzero(pieces[1:] != pieces[:-1]) + 1, len(batch)] if len(batch) else []
+            for start, end in pairwise(edges):
+                piece = path, is_first = batch["path"][start].as_py(), batch["is_first"][start].as_py()
+                lines = batch["value"][start + (is_first and piece != previous) : end]
+                restored = _DELIVERED_AS.search(path)
+                name = bytes.fromhex(restored[1]).decode() if restored else unquote(path.rpartition("/")[2])
+                yield pa.record_batch({"file_name": pa.repeat(name, len(lines)), "line_text": lines})
+                previous = piece
+
+    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
+        "value",
+        F.col("_metadata.file_path").alias("path"),
+        (F.col("_metadata.file_block_start") == 0).alias("is_first"),
+    )
+    pieces = lines.withColumn("piece", F.xxhash64("path", "is_first"))
+    return pieces.mapInArrow(without_headers, "file_name string, line_text string")
 
 
 def delivered_files(spark: SparkSession, delivery: str, table: str) -> list[str]:
@@ -118,29 +130,52 @@ def archived_lines(archive: DataFrame, table: str) -> DataFrame:
     return archive.where((F.col("source_table") == table) & (F.col("line_no") != 1)).select("file_name", "line_text")
 
 
-def restore_delivery(archive: DataFrame, delivery: str, block_lines: int = 20_000) -> None:
+def check_archive(archive: DataFrame) -> DataFrame:
+    """``table_name``, ``file_name``, ``line_text`` and ``reason``, as in ``check_lines``, from one scan."""
+
+    def by_table(value: Callable[[StructType], Column]) -> Column:
+        return F.coalesce(*(F.when(F.col("table_name") == table, value(schema)) for table, schema in EXTRACTS.items()))
+
+    def fault(field: Column, kind: Column) -> Column:
+        mistyped = any_of((kind == name) & field.try_cast(name).isNull() for name in _NOTATIONS)
+        too_wide = (kind == "string") & (F.length(field) > TEXT_WIDTH)
+        return F.when((field != "") & mistyped, "type").when(too_wide, "width")
+
+    lines = _with_fields(_data_lines(archive).withColumnRenamed("source_table", "table_name"))
+    kinds = by_table(lambda schema: F.lit([column.dataType.simpleString() for column in schema]))
+    reason = (
+        F.when(F.size("_fields") != F.size(kinds), "field_count")
+        .when(~by_table(lambda schema: F.col("line_text").rlike(_line_pattern(schema))), "type")
+        .otherwise(F.array_min(F.zip_with("_fields", kinds, fault)))
+    )
+    return lines.select("table_name", "file_name", "line_text", computed_once(reason).alias("reason"))
+
+
+def _data_lines(archive: DataFrame) -> DataFrame:
+    return archive.where(F.col("source_table").isin(*EXTRACTS) & (F.col("line_no") != 1))
+
+
+def restore_delivery(archive: DataFrame, delivery: str, block_lines: int = 1_000_000) -> None:
     """Write an archived delivery back out as extract files in the new folder ``delivery``.
 
     Files are dealt out in blocks of lines, so a huge one is written by many tasks. Each new file
     starts with the declared header, and an extract without lines gets a file with only that.
+    ``read_lines`` gives their lines the names under which they were delivered.
     """
-    spark = archive.sparkSession
-    block = F.hash("file_name", quotient("line_no", block_lines))
-    lines = archive.where(F.col("source_table").isin(*EXTRACTS) & (F.col("line_no") != 1)).select(
-        "source_table", F.pmod(block, F.lit(shuffle_partitions(spark))).alias("part"), "line_no", "line_text"
-    )
-    first_parts = from_records(
-        spark, [{"source_table": table, "part": 0} for table in EXTRACTS], "source_table string, part int"
-    )
+    spark, files = archive.sparkSession, ["source_table", "delivered_as", "part"]
+    name = F.concat(F.lit("x"), F.hex("file_name"))
+    lines = _data_lines(archive).select("source_table", name, quotient("line_no", block_lines), "line_text")
+    lines = lines.toDF(*files, "line_text").withColumn("is_data", F.lit(True))
+    blanks = [{"source_table": table, "delivered_as": "x", "part": 0} for table in EXTRACTS]
+    parts = lines.select(files).union(from_records(spark, blanks, lines.select(files).schema.toDDL()))
     header_of = F.create_map(*(F.lit(x) for table, schema in EXTRACTS.items() for x in (table, ",".join(schema.names))))
-    parts = lines.select("source_table", "part").union(first_parts).distinct()
-    headers = parts.withColumn("line_text", header_of[F.col("source_table")])
+    headers = parts.distinct().withColumns({"line_text": header_of[F.col("source_table")], "is_data": F.lit(False)})
     (
-        lines.unionByName(headers, allowMissingColumns=True)
-        .repartition(shuffle_partitions(spark), "source_table", "part")
-        .sortWithinPartitions("source_table", "part", F.asc_nulls_first("line_no"))
-        .drop("line_no")
-        .write.partitionBy("source_table", "part")
+        lines.unionByName(headers)
+        .repartition(shuffle_partitions(spark), *files)
+        .sortWithinPartitions(*files, "is_data")
+        .drop("is_data")
+        .write.partitionBy(*files)
         .text(delivery)
     )
 

@@ -56,6 +56,14 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.path}/{name} was created by another writer")
 
+    def size(self, name: str) -> int:
+        """The bytes of all files under a subfolder."""
+        return self._files.getContentSummary(self._child(name)).getLength()
+
+    def remove(self, name: str) -> None:
+        """Remove a subfolder. Only for those that the caller has made itself in this run."""
+        self._files.delete(self._child(name), True)
+
     def create_temporary(self, prefix: str) -> str:
         """Make a new, uniquely named subfolder that is removed when the application ends."""
         name = f"{prefix}-{uuid.uuid4().hex}"

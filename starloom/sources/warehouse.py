@@ -2,7 +2,7 @@
 
 Overwriting a Parquet folder is not atomic, and a failure would leave readers an empty table. So
 every write goes to a new folder, and one small file then says which folders are current. Readers see
-either all the tables of a load or none. Nothing is overwritten or deleted.
+either all the tables of a load or none. Nothing is overwritten, and no load deletes anything.
 """
 
 from __future__ import annotations
@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.functions.columns import default
-from starloom.session import concurrently
 from starloom.sources.filesystem import Folder
 from starloom.sources.journal import Journal
 from starloom.sources.scratch import scratch_path
+from starloom.sources.sizes import count_stored
 from starloom.sources.tables import from_records
+from starloom.sources.views import has_views, switch_views
 
 SNAPSHOTS = "_snapshots"
 
@@ -33,18 +34,35 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 class TableVersion:
     """The content of a table: its schema, and its data folders relative to the warehouse root.
 
-    ``last_batch`` is the newest change batch that the content includes. As it is published together
-    with the data, an incremental load can tell a replayed batch from a new one.
+    The other fields are published together with the data. ``last_batch`` is the batch that was applied
+    last, and ``batches`` has the number of rows of every change batch so far, so that a replayed batch
+    can be told from a new or late one. ``load_id`` tells this content from that of any other write, and
+    ``sources`` names the inputs that it was made from, each with its load id or fingerprint.
     """
 
     schema: str
     folders: list[str] = field(default_factory=list)
     partition_by: str | None = None
     last_batch: int | None = None
-
-    def includes(self, batch: int) -> bool:
-        """Whether the content already reflects this batch."""
-        return self.last_batch is not None and batch <= self.last_batch
+    batches: dict[str, int] = field(default_factory=dict)
+    load_id: str | None = None
+    sources: dict[str, str | None] = field(default_factory=dict)
+
+    def writes(self) -> list[TableVersion]:
+        """The parts that were written at different times, oldest first."""
+        by_write: dict[str, list[str]] = {}
+        for folder in self.folders:
+            by_write.setdefault(_write_folder(folder), []).append(folder)
+        return [replace(self, folders=folders) for folders in by_write.values()]
+
+    def partitions(self) -> set[str]:
+        """The values of the partition column that have rows, in the form that ``split`` takes."""
+        return {folder.rpartition("=")[2] for folder in self.folders}
+
+    def narrowed(self, columns: Iterable[str]) -> TableVersion:
+        """The same files as a table with fewer columns."""
+        schema = StructType.fromDDL(self.schema)
+        return replace(self, schema=", ".join(f"{name} {schema[name].dataType.simpleString()}" for name in columns))
 
     def plus(self, other: TableVersion | None) -> TableVersion:
         """These rows together with those of another version."""
@@ -53,8 +71,14 @@ class TableVersion:
     def split(self, values: Iterable[object]) -> tuple[TableVersion, TableVersion]:
         """The partitions that have one of the given values, and all the others."""
         names = {f"{self.partition_by}={_NULL_PARTITION if value is None else value}" for value in values}
-        chosen = {folder for folder in self.folders if folder.rpartition("/")[2] in names}
-        return replace(self, folders=sorted(chosen)), replace(self, folders=sorted(set(self.folders) - chosen))
+        chosen = [folder for folder in self.folders if folder.rpartition("/")[2] in names]
+        others = [folder for folder in self.folders if folder.rpartition("/")[2] not in names]
+        return replace(self, folders=chosen), replace(self, folders=others)
+
+
+def _write_folder(folder: str) -> str:
+    """``<layer>/<table>/load=<id>``, without any partition below it."""
+    return "/".join(folder.split("/")[:3])
 
 
 def _ddl(rows: DataFrame) -> str:
@@ -74,6 +98,7 @@ class Warehouse:
         self.catalog_prefix = catalog_prefix
         self._snapshots = Journal(spark, f"{self.root}/{SNAPSHOTS}")
         self._lock = threading.RLock()
+        self._written: set[str] = set()
 
     @classmethod
     def trial(cls, spark: SparkSession) -> Warehouse:
@@ -102,6 +127,10 @@ class Warehouse:
         rows = reader.parquet(*(f"{self.root}/{folder}" for folder in version.folders))
         return rows.select(StructType.fromDDL(version.schema).names) if version.partition_by else rows
 
+    def count(self, version: TableVersion) -> int:
+        """The number of rows of a version."""
+        return count_stored(self.read(version))
+
     def _base_path(self, version: TableVersion) -> str:
         return f"{self.root}/{version.folders[0].partition('/load=')[0]}"
 
@@ -109,13 +138,15 @@ class Warehouse:
         self, name: str, rows: DataFrame, partition_by: str | None = None, rows_per_file: int | None = None
     ) -> TableVersion:
         """Write rows to a new folder of the table. Nobody sees them until they are published."""
-        folder = f"{name.replace('.', '/')}/load=v{uuid.uuid4().hex}"
+        load_id = uuid.uuid4().hex
+        folder = f"{name.replace('.', '/')}/load=v{load_id}"
+        self._written.add(folder)
         writer = rows.write.option("maxRecordsPerFile", rows_per_file) if rows_per_file else rows.write
         writer.parquet(f"{self.root}/{folder}", partitionBy=partition_by)
         if partition_by is None:
-            return TableVersion(_ddl(rows), [folder])
+            return TableVersion(_ddl(rows), [folder], load_id=load_id)
         partitions = Folder(self.spark, f"{self.root}/{folder}").names(f"{partition_by}=*")
-        return TableVersion(_ddl(rows), [f"{folder}/{partition}" for partition in partitions], partition_by)
+        return TableVersion(_ddl(rows), [f"{folder}/{part}" for part in partitions], partition_by, load_id=load_id)
 
     def write_gated(
         self, name: str, rows: DataFrame, passes: Column, accepted: list[str], rejected: list[str]
@@ -125,8 +156,8 @@ class Warehouse:
         judged = rows.withColumn("accepted", default(passes, False))
         good, bad = self.write(name, judged, "accepted").split(["true"])
         return (
-            TableVersion(_ddl(rows.select(accepted)), good.folders),
-            TableVersion(_ddl(rows.select(rejected)), bad.folders),
+            TableVersion(_ddl(rows.select(accepted)), good.folders, load_id=good.load_id),
+            TableVersion(_ddl(rows.select(rejected)), bad.folders, load_id=bad.load_id),
         )
 
     def publish(self, versions: Mapping[str, TableVersion]) -> None:
@@ -135,26 +166,54 @@ class Warehouse:
             tables = self.snapshot() | dict(versions)
             self._snapshots.append({name: asdict(version) for name, version in tables.items()})
 
+    def publish_with_views(self, versions: Mapping[str, TableVersion]) -> None:
+        """Publish, and make the gold views and any other existing ones follow. A failure undoes both."""
+        with self._lock:
+            touched = {name.partition(".")[0] for name in versions}
+            layers = [name for name in touched if name == "gold" or has_views(self.spark, self.qualified(name))]
+            before = {name: TableVersion(version.schema) for name, version in versions.items()} | self.snapshot()
+            try:
+                for layer in layers:
+                    self._show(layer, before | dict(versions))
+                self.publish(versions)
+            except Exception:
+                for layer in layers:
+                    self._show(layer, before | self.snapshot())
+                raise
+
     def refresh(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table in full and return it. If that fails, the previous rows stay current."""
         self.publish({name: self.write(name, rows)})
         return self.table(name)
 
+    def rewritten(self, name: str, version: TableVersion) -> TableVersion:
+        """The same version in new, well-sized files."""
+        rows = self.read(version)
+        partition_by = version.partition_by if version.partition_by in rows.columns else None
+        together = [F.col(partition_by)] if partition_by else []
+        folders = self.write(name, rows.hint("rebalance", *together), partition_by).folders
+        return replace(version, folders=folders, partition_by=partition_by)
+
     def compact(self, name: str) -> None:
         """Rewrite a table that appends have fragmented into well-sized files. Its rows stay the same."""
         with self._lock:
-            stored = self.snapshot()[name]
-            together = [F.col(stored.partition_by)] if stored.partition_by else []
-            compacted = self.write(name, self.read(stored).hint("rebalance", *together), stored.partition_by)
-            self.publish({name: replace(compacted, last_batch=stored.last_batch)})
+            self.publish({name: self.rewritten(name, self.snapshot()[name])})
 
     def unused_folders(self, also_needed: Iterable[TableVersion] = ()) -> list[str]:
         """The written folders that neither the current snapshot nor ``also_needed`` has any part of."""
         versions = [*self.snapshot().values(), *also_needed]
-        needed = {"/".join(folder.split("/")[:3]) for version in versions for folder in version.folders}
+        needed = {_write_folder(folder) for version in versions for folder in version.folders}
         written = Folder(self.spark, self.root).names("*/*/load=*")
         return [f"{self.root}/{folder}" for folder in written if folder not in needed]
 
+    def discard_own_unused(self) -> None:
+        """Remove the folders that this very object wrote and that are no longer current. Others are never touched."""
+        with self._lock:
+            needed = {_write_folder(folder) for version in self.snapshot().values() for folder in version.folders}
+            for folder in self._written - needed:
+                Folder(self.spark, self.root).remove(folder)
+            self._written &= needed
+
     def create_empty(self, name: str, like: DataFrame) -> None:
         """Publish a table without rows, with the columns of ``like``, unless the table exists."""
         with self._lock:
@@ -163,19 +222,34 @@ class Warehouse:
 
     def create_views(self, layer: str) -> None:
         """Create or replace a catalog view for each table of a layer, all from the same snapshot."""
-        prefix = self.catalog_prefix
         with self._lock:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {prefix}{layer} LOCATION '{self.root}/_catalog/{layer}'")
-            statements = [
-                f"CREATE OR REPLACE VIEW {prefix}{name} AS {self._select(version)}"
-                for name, version in self.snapshot().items()
-                if name.startswith(f"{layer}.")
-            ]
-            concurrently(self.spark, self.spark.sql, statements)
+            self._show(layer, self.snapshot())
+
+    def define_view(self, name: str, query: str) -> None:
+        """Create or replace the view ``<layer>.<view>`` from a query over other views, which it then follows.
+
+        The query names them with ``qualified``. No rows are stored.
+        """
+        self._create_database(name.partition(".")[0])
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
+
+    def qualified(self, name: str) -> str:
+        """What the catalog calls a layer, or the view of a table."""
+        return f"{self.catalog_prefix}{name}"
 
     def view(self, name: str) -> DataFrame:
-        """A view made by ``create_views``, read through the catalog."""
-        return self.spark.table(f"{self.catalog_prefix}{name}")
+        """A view as the catalog shows it now."""
+        return self.spark.table(self.qualified(name))
+
+    def _create_database(self, layer: str) -> None:
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.qualified(layer)} LOCATION '{self.root}/_catalog/{layer}'")
+
+    def _show(self, layer: str, versions: Mapping[str, TableVersion]) -> None:
+        self._create_database(layer)
+        names = sorted(name for name in versions if name.startswith(f"{layer}."))
+        if names:
+            selects = {name.partition(".")[2]: self._select(versions[name]) for name in names}
+            switch_views(self.spark, self.qualified(layer), selects)
 
     def _select(self, version: TableVersion) -> str:
         schema = StructType.fromDDL(version.schema)

@@ -11,6 +11,7 @@ from starloom.operators.rows import require_keys, union_all
 from starloom.operators.skew import skew_join
 from starloom.plans import silver
 from starloom.plans.silver import CUSTOMER_ATTRIBUTES
+from starloom.session import concurrently
 from starloom.sources.warehouse import TableVersion
 from starloom.streaming.sink import Sink
 
@@ -47,19 +48,24 @@ def match_locations(sink: Sink, records: DataFrame, locations: DataFrame) -> Str
 
     A partner may come at any time, so no row can ever be forgotten. Spark's own stream join would keep
     all rows of a hot number in one task's state. Here both sides are kept as tables instead, and each
-    micro-batch joins only its own arrivals to them, with hot numbers split.
+    micro-batch joins its own arrivals to the buckets that they fall into, with hot numbers split.
     """
     warehouse = sink.warehouse
     numbered = require_keys(records, ["cst_id"]).select(match_key("cst_key").alias("number"), *_RECORD_COLUMNS)
     located = silver.locations(locations).select(match_key("cid").alias("number"), F.col("cntry").alias("country"))
 
     def join(seen: TableVersion, new: TableVersion) -> DataFrame:
-        return skew_join(warehouse.read(seen), warehouse.read(new), "number").select(*_RECORD_COLUMNS, "country")
+        sides = (warehouse.read(side).drop("bucket") for side in (seen.split(new.partitions())[0], new))
+        return skew_join(*sides, "number").select(*_RECORD_COLUMNS, "country")
 
     def write_batch(batch: DataFrame) -> dict[str, TableVersion]:
         earlier_locations = warehouse.snapshot().get(LOCATIONS_SEEN)
-        new_records, new_locations = warehouse.write_gated(
-            RECORDS_SEEN, batch, F.isnotnull("cst_id"), numbered.columns, located.columns
+        sides = {
+            RECORDS_SEEN: batch.where(F.isnotnull("cst_id")).select(numbered.columns),
+            LOCATIONS_SEEN: batch.where(F.isnull("cst_id")).select(located.columns),
+        }
+        new_records, new_locations = concurrently(
+            warehouse.spark, lambda table: sink.write_bucketed(table, sides[table], "number"), sides
         )
         all_records = sink.appended(RECORDS_SEEN, new_records)
         pairs = [join(all_records, new_locations)]

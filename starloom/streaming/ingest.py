@@ -16,6 +16,7 @@ from starloom.sources.warehouse import TableVersion
 from starloom.streaming.sink import Sink
 
 FILE_LEDGER = "streaming.file_ledger"
+SORTED_LINES = "streaming.sorted_lines"
 
 
 def ingest_lines(sink: Sink, lines: DataFrame) -> StreamingQuery:
@@ -25,7 +26,9 @@ def ingest_lines(sink: Sink, lines: DataFrame) -> StreamingQuery:
     """
     warehouse = sink.warehouse
 
-    def write_batch(batch: DataFrame) -> dict[str, TableVersion]:
+    def write_batch(arrivals: DataFrame) -> dict[str, TableVersion]:
+        # Sorted into a folder per extract, each line is read once more, not once for every extract.
+        batch = warehouse.read(warehouse.write(SORTED_LINES, arrivals.drop("line_id"), "source_table"))
         written = concurrently(
             warehouse.spark, lambda table: write_lines(warehouse, table, archived_lines(batch, table)), EXTRACTS
         )

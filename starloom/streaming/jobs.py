@@ -1,17 +1,19 @@
 """Jobs that replay the tables in ``data_dir`` through a streaming query, and return the table it keeps.
 
 They write to ``warehouse``, or else to a trial warehouse. Run again on the same warehouse, a job
-resumes from its checkpoint.
+resumes from its checkpoint, and takes in the rows that the tables have gained.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.clock import YEAR_END_CLOSE, Clock
 from starloom.plans.build import refresh_dimension
-from starloom.plans.gold import DIM_CUSTOMERS, DIM_PRODUCTS
-from starloom.plans.layers import open_layers
+from starloom.plans.gold import STREAMED_FACTS
+from starloom.plans.layers import DIMENSION_INPUTS, open_layers
 from starloom.session import concurrently
 from starloom.sources.schemas import ARCHIVED_LINES, CUSTOMERS, LOCATIONS, SALES, SALES_CHANGES
 from starloom.sources.tables import read_table
@@ -23,8 +25,7 @@ from starloom.streaming.sink import Sink
 
 def _replay(spark: SparkSession, data_dir: str, table: str, warehouse: Warehouse | None) -> tuple[Sink, DataFrame]:
     warehouse = warehouse or Warehouse.trial(spark)
-    replayed = replay(warehouse, table, read_table(spark, data_dir, table))
-    return Sink(warehouse, state_partitions=replayed.state_partitions), replayed.stream
+    return Sink(warehouse), replay(warehouse, table, read_table(spark, data_dir, table))
 
 
 def stream_extract_ingest(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -42,22 +43,17 @@ def stream_fact_sales(
     The keys are those of the published dimensions, which are built first if the warehouse has none.
     """
     sink, lines = _replay(spark, data_dir, SALES_CHANGES, warehouse)
-
-    def published(name: str) -> DataFrame:
-        if f"gold.{name}" in sink.warehouse.snapshot():
-            return sink.warehouse.table(f"gold.{name}")
-        return refresh_dimension(sink.warehouse, open_layers(spark, data_dir, clock), name)
-
-    products, buyers = concurrently(spark, published, (DIM_PRODUCTS, DIM_CUSTOMERS))
-    sales.append_facts(sink, lines, products, buyers).awaitTermination()
-    return sink.warehouse.table(sales.FACT_SALES)
+    missing = [name for name in DIMENSION_INPUTS if f"gold.{name}" not in sink.warehouse.snapshot()]
+    concurrently(spark, partial(refresh_dimension, sink.warehouse, open_layers(spark, data_dir, clock)), missing)
+    sales.append_facts(sink, lines).awaitTermination()
+    return sink.warehouse.table(STREAMED_FACTS)
 
 
 def stream_latest_customers(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep each customer's newest cleansed record current from records that arrive out of order."""
     sink, records = _replay(spark, data_dir, CUSTOMERS, warehouse)
     customers.track_newest(sink, records).awaitTermination()
-    return sink.warehouse.table(customers.CURRENT_CUSTOMERS)
+    return sink.warehouse.table(customers.CURRENT_CUSTOMERS).drop("bucket")
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starloom.session import shuffle_partitions
+from starloom.operators.skew import skew_join
 from starloom.sources.filesystem import Folder
 from starloom.sources.schemas import TABLES
 from starloom.sources.warehouse import Warehouse
 
+# By default Spark ignores a file that is dated a week before the newest, as one that was moved in may well be.
+NEVER_TOO_OLD = "3650000d"
+
 # A replay takes a few micro-batches, or as many as keep each to a bounded size.
 REPLAY_BATCHES = 3
 REPLAY_MIN_FILES = 12
@@ -19,30 +22,46 @@ REPLAY_MAX_ROWS_PER_FILE = 1_000_000
 REPLAY_MAX_FILES_PER_BATCH = 10_000
 
 
-def read_landing(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1_000) -> DataFrame:
-    """Stream the Parquet files that land in a folder, with a source table's declared schema."""
-    return spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
-
+class ChangedSource(Exception):
+    """Rows that a stream has taken in are no longer in their source table. A stream cannot take them back."""
 
-@dataclass(frozen=True)
-class Replay:
-    """A table as a stream, and how many state partitions are plenty for its size."""
 
-    stream: DataFrame
-    state_partitions: int
+def read_landing(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1_000) -> DataFrame:
+    """Stream the Parquet files that land in a folder, whatever their dates, with a source table's declared schema."""
+    reader = spark.readStream.schema(TABLES[table])
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=NEVER_TOO_OLD).parquet(folder)
 
 
-def replay(warehouse: Warehouse, table: str, rows: DataFrame) -> Replay:
-    """Stream all rows of a source table, to backfill a streaming job with what came before it.
+def replay(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame:
+    """Stream all rows of a source table's files, to backfill a streaming job with what came before it.
 
-    The rows land once, as the files of ``landing.<table>``. A restarted job finds the same files and
-    goes on where it stopped.
+    Each row lands once, in the files of ``landing.<table>``. A restarted job finds the same files and goes
+    on where it stopped, and then with whatever the table has gained since.
     """
-    spark, name = warehouse.spark, f"landing.{table}"
-    if name not in warehouse.snapshot():
-        rows_per_file = min(math.ceil(rows.count() / REPLAY_MIN_FILES), REPLAY_MAX_ROWS_PER_FILE)
-        warehouse.publish({name: warehouse.write(name, rows, rows_per_file=rows_per_file)})
-    landed = Folder(spark, f"{warehouse.root}/{warehouse.snapshot()[name].folders[0]}")
-    files = landed.count("*.parquet")
+    name = f"landing.{table}"
+    _land_new_rows(warehouse, name, rows)
+    folders = warehouse.snapshot()[name].folders
+    files = Folder(warehouse.spark, warehouse.root).count(f"{{{','.join(folders)}}}/*.parquet")
     files_per_batch = min(math.ceil(files / REPLAY_BATCHES), REPLAY_MAX_FILES_PER_BATCH)
-    return Replay(read_landing(spark, landed.path, table, files_per_batch), min(files, shuffle_partitions(spark)))
+    return read_landing(warehouse.spark, f"{warehouse.root}/{{{','.join(folders)}}}", table, files_per_batch)
+
+
+def _land_new_rows(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
+    """Land the rows of new source files. If landed files were rewritten, the new rows are found by content."""
+    ledger, landed = f"{name}_files", warehouse.snapshot().get(name)
+    origin = F.struct("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    traced = rows.withColumn("origin", origin)
+    files = warehouse.write(ledger, traced.select("origin").distinct())
+    if landed:
+        known = warehouse.table(ledger) if ledger in warehouse.snapshot() else None
+        if known is not None and known.exceptAll(warehouse.read(files)).isEmpty():
+            rows = skew_join(traced, known, "origin", "anti").drop("origin")
+        elif warehouse.read(landed).exceptAll(rows).isEmpty():
+            rows = rows.exceptAll(warehouse.read(landed))
+        else:
+            raise ChangedSource(f"Rows of {name} have been changed or removed in their source")
+    new_rows = rows.count()
+    if new_rows or not landed:
+        rows_per_file = min(math.ceil(new_rows / REPLAY_MIN_FILES), REPLAY_MAX_ROWS_PER_FILE)
+        landed = warehouse.write(name, rows, rows_per_file=rows_per_file).plus(landed)
+    warehouse.publish({name: landed, ledger: files})

@@ -11,24 +11,31 @@ from starloom.functions.measures import is_inconsistent
 from starloom.operators.checks import is_bad_int_date, is_misordered
 from starloom.operators.rows import project
 from starloom.plans import gold, silver
+from starloom.plans.gold import STREAMED_FACTS, STREAMED_LINES
 from starloom.quality.checks import INT_DATE_RANGE, SALES_DATE_ORDER
 from starloom.sources.schemas import SALES_MEASURES
 from starloom.sources.warehouse import TableVersion
 from starloom.streaming.sink import Sink
 
-FACT_SALES = "streaming.fact_sales"
 DAILY_SALES = "streaming.daily_sales"
 CHECK_RESULTS = "streaming.sales_checks"
 
 
-def append_facts(sink: Sink, lines: DataFrame, products: DataFrame, customers: DataFrame) -> StreamingQuery:
-    """Cleanse arriving lines and append them, with their ``batch_no`` and the keys of fixed dimensions."""
+def append_facts(sink: Sink, lines: DataFrame) -> StreamingQuery:
+    """Cleanse arriving lines and append them, with their ``batch_no`` and the keys of the published dimensions.
+
+    The cleansed lines are kept too, so that a load that renumbers the dimensions can key them anew.
+    """
+    warehouse = sink.warehouse
 
     def write_batch(batch: DataFrame) -> dict[str, TableVersion]:
-        facts = gold.fact_sales(batch, products, customers, keep=["batch_no"])
-        return {FACT_SALES: sink.appended(FACT_SALES, sink.warehouse.write(FACT_SALES, facts))}
+        new = {STREAMED_LINES: warehouse.write(STREAMED_LINES, batch)}
+        products, customers = (warehouse.table(f"gold.{name}") for name in (gold.DIM_PRODUCTS, gold.DIM_CUSTOMERS))
+        facts = gold.fact_sales(warehouse.read(new[STREAMED_LINES]), products, customers, keep=["batch_no"])
+        new[STREAMED_FACTS] = warehouse.write(STREAMED_FACTS, facts)
+        return {name: sink.appended(name, version) for name, version in new.items()}
 
-    return sink.start(FACT_SALES, silver.sales(lines), write_batch)
+    return sink.start(STREAMED_FACTS, silver.sales(lines), write_batch)
 
 
 def first_arrivals(rows: DataFrame) -> DataFrame:

@@ -10,12 +10,15 @@ import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.columns import total
 from starloom.operators.skew import skew_join
+from starloom.sources.filesystem import Folder
 from starloom.sources.warehouse import TableVersion, Warehouse
 
 WriteBatch = Callable[[DataFrame], Mapping[str, TableVersion]]
@@ -29,6 +32,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# An appended table consists of at most about so many writes.
+MAX_WRITES = 16
+
 _settings_lock = threading.Lock()
 
 
@@ -58,21 +64,24 @@ class Sink:
 
     By default a query processes what has landed and stops. With a ``trigger`` such as
     ``{"processingTime": "1 minute"}`` it keeps running. ``state_partitions`` is fixed when a query first
-    starts, and defaults to the session's number of shuffle partitions.
+    starts, and defaults to the session's number of shuffle partitions. Tables that a batch searches by key
+    are cut into ``buckets``, a number that must stay the same for a table.
     """
 
     warehouse: Warehouse
     trigger: Mapping[str, object] = field(default_factory=lambda: {"availableNow": True})
     state_partitions: int | None = None
+    buckets: int = 16
 
     def start(self, table: str, stream: DataFrame, write_batch: WriteBatch, mode: str = "append") -> StreamingQuery:
         """Start or resume the query that maintains ``table``, and any other tables that a batch writes."""
 
         def commit(batch: DataFrame, batch_id: int) -> None:
             published = self.warehouse.snapshot().get(table)
-            if published and published.includes(batch_id + 1):
-                raise RuntimeError(f"{table} is at batch {published.last_batch}, ahead of its checkpoint")
-            if published and published.includes(batch_id):
+            last_batch = published.last_batch if published else None
+            if last_batch is not None and last_batch > batch_id:
+                raise RuntimeError(f"{table} is at batch {last_batch}, ahead of its checkpoint")
+            if last_batch == batch_id:
                 # The batch must still run, so that the query's state moves past it.
                 batch.write.format("noop").mode("append").save()
                 return
@@ -84,16 +93,38 @@ class Sink:
             return writer.option("checkpointLocation", f"{self.warehouse.root}/_checkpoints/{table}").start()
 
     def appended(self, table: str, new: TableVersion) -> TableVersion:
-        """The table with newly written rows added."""
-        return new.plus(self.warehouse.snapshot().get(table))
+        """The table with newly written rows added.
+
+        Once there are too many writes, the newest are merged, back to the last that outweighs all after it.
+        So a row is rewritten only when the data around it has about doubled.
+        """
+        version = new.plus(self.warehouse.snapshot().get(table))
+        writes = version.writes()
+        if len(writes) <= MAX_WRITES:
+            return version
+        root = Folder(self.warehouse.spark, self.warehouse.root)
+        sizes = [sum(map(root.size, write.folders)) for write in writes]
+        first = next((index for index, size in enumerate(sizes[:-1]) if size <= sum(sizes[index + 1 :])), -2)
+        merged = self.warehouse.rewritten(table, reduce(TableVersion.plus, writes[first:]))
+        return reduce(TableVersion.plus, reversed(writes[:first]), merged)
+
+    def write_bucketed(self, table: str, rows: DataFrame, key: str) -> TableVersion:
+        """Write rows into one partition per ``bucket`` of their key."""
+        stored, layout = self.warehouse.snapshot().get(table), {"buckets": str(self.buckets)}
+        if stored and stored.sources != layout:
+            raise ValueError(f"{table} was not written in {self.buckets} buckets")
+        bucketed = rows.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(self.buckets)))
+        written = self.warehouse.write(table, bucketed.hint("rebalance", F.col("bucket")), "bucket")
+        return replace(written, sources=layout)
 
     def upserted(self, table: str, rows: DataFrame, key: str) -> TableVersion:
-        """The table with ``rows`` in place of those that have the same key."""
-        new, stored = self.warehouse.write(table, rows), self.warehouse.snapshot().get(table)
+        """The table with ``rows`` in place of those that have the same key. Only their buckets are rewritten."""
+        new, stored = self.write_bucketed(table, rows, key), self.warehouse.snapshot().get(table)
         if stored is None:
             return new
-        others = skew_join(self.warehouse.read(stored), self.warehouse.read(new), key, "anti")
-        return new.plus(self.warehouse.write(table, others))
+        touched, intact = stored.split(new.partitions())
+        others = skew_join(self.warehouse.read(touched), self.warehouse.read(new), key, "anti")
+        return new.plus(self.write_bucketed(table, others, key)).plus(intact)
 
     def accumulated(self, table: str, rows: DataFrame, keys: list[str]) -> TableVersion:
         """The table of totals with every other column of ``rows`` added to its key's total."""

@@ -5,6 +5,9 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -66,10 +69,10 @@ def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
     return str(folder)
 
 
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+def duck(data_dir: str, tables: Iterable[str] = TABLES) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each source table."""
     connection = duckdb.connect()
-    for table in TABLES:
+    for table in tables:
         path = Path(data_dir) / f"{table}.parquet"
         files = path / "*.parquet" if path.is_dir() else path
         connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
@@ -82,9 +85,9 @@ def defined_rows(name: str, data_dir: str, select: str = "SELECT * FROM result")
         return connection.sql(f"WITH result AS ({definition(name)}) {select}").fetchall()
 
 
-def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> None:
+def assert_matches_definition(result: DataFrame, name: str, data_dir: str, tables: Iterable[str] = TABLES) -> None:
     """Compare names, types and rows with a SQL definition. Doubles may differ by rounding."""
-    with duck(data_dir) as connection:
+    with duck(data_dir, tables) as connection:
         relation = connection.sql(definition(name))
         assert result.dtypes == list(zip(relation.columns, (SPARK_TYPES[str(kind)] for kind in relation.types)))
         expected = relation.fetchall()
@@ -108,6 +111,22 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Gives a list that afterwards holds the plan of every query that ran meanwhile."""
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return (listed.apply(index) for index in reversed(range(listed.size())))
+
+    plans, earlier = [], next((execution.executionId() for execution in executions()), -1)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    yield plans
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    plans += [run.physicalPlanDescription() for run in takewhile(lambda run: run.executionId() > earlier, executions())]
+
+
 class Crash(Exception):
     """Stands for the process dying."""
 

@@ -36,17 +36,21 @@ def test_every_line_is_either_loaded_or_rejected(spark, tmp_path, ending):
     assert bag(rejects) == Counter(("cust_az12.csv", *reject) for reject in bad.items())
 
 
-def test_only_the_first_line_of_each_file_is_skipped_however_files_are_split(spark, tmp_path):
+@pytest.mark.parametrize("open_cost", ["4m", "0"], ids=["a piece per task", "pieces packed"])
+def test_only_the_first_line_of_each_file_is_skipped_however_files_are_split(spark, tmp_path, open_cost):
     sizes = {f"loc_a101_{number:05d}.csv": size for number, size in enumerate([0, 1, 2, 3, 3000] * 3)}
     for name, size in sizes.items():
         (tmp_path / name).write_text("cid,cntry\n" * size)
     (tmp_path / "cust_info.csv").write_text("another\nextract\n")
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    session.conf.set("spark.sql.files.openCostInBytes", open_cost)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
     lines = extracts.read_lines(session, extracts.delivered_files(spark, str(tmp_path), LOCATIONS))
     assert dict(tuples(lines.groupBy("file_name").count())) == {name: n - 1 for name, n in sizes.items() if n > 1}
     assert lines.rdd.getNumPartitions() > len(sizes)
     assert "Exchange" not in physical_plan(lines)
+    assert lines.sparkSession is session
 
 
 def test_a_restored_delivery_reads_back_as_the_archived_lines(spark, odd_dir, tmp_path):
@@ -54,4 +58,8 @@ def test_a_restored_delivery_reads_back_as_the_archived_lines(spark, odd_dir, tm
     extracts.restore_delivery(archive, delivery, block_lines=10)
     for table in EXTRACTS:
         restored = extracts.read_lines(spark, extracts.delivered_files(spark, delivery, table))
-        assert bag(restored.select("line_text")) == bag(extracts.archived_lines(archive, table).select("line_text"))
+        assert bag(restored) == bag(extracts.archived_lines(archive, table))
+
+
+def test_all_extracts_of_an_archive_are_checked_in_one_scan(spark, odd_dir):
+    assert physical_plan(extracts.check_archive(read_table(spark, odd_dir, ARCHIVED_LINES))).count("FileScan") == 1

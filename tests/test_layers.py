@@ -11,10 +11,10 @@ from starloom.clock import YEAR_END_CLOSE
 from starloom.operators import skew
 from starloom.plans import build
 from starloom.plans.layers import StoredLayers, open_layers
-from starloom.sources.schemas import EXTRACTS, SALES
+from starloom.sources.schemas import CUSTOMERS, EXTRACTS, PRODUCTS, SALES
 from starloom.sources.tables import read_table
 from starloom.sources.warehouse import Warehouse
-from tests.support import assert_matches_definition, physical_plan, sample_dir
+from tests.support import assert_matches_definition, executed_plans, physical_plan, sample_dir
 
 
 @pytest.fixture(scope="module")
@@ -66,6 +66,15 @@ def test_results_stay_the_same_when_repeated_keys_are_salted(spark, odd_dir, as_
     assert_matches_definition(jobs()[name](spark, odd_dir), name, odd_dir)
 
 
+@pytest.mark.parametrize("name, sales_scans", [("fact_sales", 2), ("silver_quality_suite", 1)])
+def test_large_tables_are_not_read_over_and_over(spark, odd_dir, as_if_large, name, sales_scans):
+    with executed_plans(spark) as plans:
+        result = jobs()[name](spark, odd_dir)
+    scans = {table: sum(f"/{table}.parquet" in plan for plan in plans) for table in (CUSTOMERS, PRODUCTS, SALES)}
+    assert scans == {CUSTOMERS: 1, PRODUCTS: 1, SALES: sales_scans}
+    assert_matches_definition(result, name, odd_dir)
+
+
 def test_the_large_sales_table_is_cleansed_and_keyed_without_a_shuffle(spark):
     layers = open_layers(spark, sample_dir("sf0.001"))
     assert "Exchange" not in physical_plan(layers.silver(SALES))

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from starloom.clock import YEAR_END_CLOSE, Clock
 from starloom.plans import build, jobs, strict
 from starloom.plans.bronze import REJECTED_LINES, TooManyRejects
-from starloom.plans.loads import Load, audit_log, unused_folders
+from starloom.plans.loads import ChangedInput, Load, audit_log, unused_folders
+from starloom.plans.silver import Rules
 from starloom.quality.suites import run_suite
 from starloom.sources.extracts import restored_delivery
-from starloom.sources.schemas import CRM_TABLES, CUSTOMERS, EXTRACTS, LOCATIONS, SALES
+from starloom.sources.schemas import CRM_TABLES, CUSTOMERS, EXTRACTS, LOCATIONS, SALES, SALES_CHANGES, TABLES
 from starloom.sources.tables import read_table
 from starloom.sources.warehouse import Warehouse
 from tests.support import assert_matches_definition, bag, defined_rows, frame, sample_dir, tuples, write_tables
@@ -59,8 +60,7 @@ def test_the_raw_load_stores_what_the_files_hold_however_often_it_runs(spark, od
         assert bag(report.drop("seconds")) == Counter((t, len(rows[t]), rejects[t], "ok") for t in EXTRACTS)
     for table in EXTRACTS:
         assert bag(warehouse.table(f"bronze.{table}")) == Counter(rows[table])
-    expected = defined_rows("bronze_rejects", odd_dir, "SELECT table_name, line_text, reason FROM result")
-    assert bag(warehouse.table(REJECTED_LINES).drop("file_name")) == Counter(expected)
+    assert_matches_definition(warehouse.table(REJECTED_LINES), "bronze_rejects", odd_dir)
     assert audit_log(warehouse).where("table_name IS NULL AND status = 'ok'").count() == 2
 
 
@@ -194,3 +194,30 @@ def test_only_superseded_and_abandoned_folders_are_unused(spark, warehouse):
         load.suspend("night window closed")
     expected = [f"{warehouse.root}/{version.folders[0]}" for version in (superseded, abandoned)]
     assert unused_folders(warehouse) == sorted(expected)
+
+
+def test_the_audit_trail_has_every_table_and_the_whole_load(spark, odd_dir):
+    tables = DEFINITIONS | {f"gold.{name}": name for name in GOLD}
+    expected = [(*table.split("."), len(defined_rows(name, odd_dir)), "ok", None) for table, name in tables.items()]
+    whole = (None, None, sum(row[2] for row in expected), "ok", None)
+    assert bag(jobs.load_audit(spark, odd_dir).where("seconds > 0").drop("seconds")) == Counter([*expected, whole])
+
+
+def test_a_load_is_not_resumed_with_other_files_or_rules(spark, raw, empty_dir, warehouse):
+    with Load(warehouse, build.REFINE, YEAR_END_CLOSE).pin(price_rule="standard") as first:
+        build.store_silver(first, raw, [LOCATIONS])
+        first.suspend("night window closed")
+    with pytest.raises(ChangedInput, match="price_rule standard"):
+        build.refine(Load.resume(warehouse, build.REFINE), raw, Rules(price_rule="consistent"))
+    with pytest.raises(ChangedInput, match=LOCATIONS):
+        build.refine(Load.resume(warehouse, build.REFINE), partial(read_table, spark, empty_dir))
+    assert warehouse.snapshot() == {}
+
+
+def test_a_later_strict_run_knows_which_batch_is_being_served(spark, warehouse):
+    def attempt(batch_no: int, due: int) -> list[tuple]:
+        delivery = frame(spark, [("SO1", "P1", 1, 0, 0, due, 10, 1, 10, batch_no)], TABLES[SALES_CHANGES])
+        return tuples(strict.refresh_each_delivery(Warehouse(spark, warehouse.root), delivery, YEAR_END_CLOSE))
+
+    assert attempt(1, 20240229) == [(1, 1, 0, "ok", 1, 1)]
+    assert attempt(2, 20230229) == [(2, 1, 1, "failed", 1, 1)]

@@ -1,4 +1,4 @@
-"""The star's checks find damage that a correct build never causes."""
+"""The checks find damage that a correct build never causes, and store what they find."""
 
 from __future__ import annotations
 
@@ -7,8 +7,10 @@ from collections import Counter
 import pytest
 
 from starloom.plans.gold import Star
+from starloom.quality import jobs
+from starloom.quality.gate import ACCEPTED_SALES
 from starloom.quality.suites import run_gold_checks
-from tests.support import bag, frame
+from tests.support import assert_matches_definition, bag, defined_rows, frame
 
 
 @pytest.mark.parametrize("customer_keys", [[1, 2, 3, 3], [1, 3, 3, None]], ids=["no gaps", "a gap"])
@@ -27,3 +29,30 @@ def test_repeated_and_dangling_keys_are_found(spark, warehouse, customer_keys):
     )
     assert bag(warehouse.table("quality.fact_orphans")) == Counter(orphans)
     assert bag(warehouse.table("quality.dim_customer_key")) == Counter([(3, 2)])
+
+
+@pytest.mark.parametrize(
+    "job, table, key, expected",
+    [
+        (jobs.check_customer_id, "silver.crm_cust_info", "cst_id", [(2, 3), (None, 1)]),
+        (jobs.check_dim_customer_key, "gold.dim_customers", "customer_key", [(2, 3)]),
+        (jobs.check_dim_product_key, "gold.dim_products", "product_key", [(2, 3)]),
+    ],
+)
+def test_a_key_check_finds_keys_planted_in_a_warehouse(spark, warehouse, job, table, key, expected):
+    warehouse.refresh(table, frame(spark, [(1,), (2,), (2,), (2,), (None,)], f"{key} bigint"))
+    assert bag(job(spark, warehouse.root)) == Counter(expected)
+
+
+def test_every_line_is_either_accepted_or_quarantined(spark, odd_dir, warehouse):
+    quarantined = bag(jobs.quarantine_sales(spark, odd_dir, warehouse).drop("reasons"))
+    accepted = bag(warehouse.table(ACCEPTED_SALES))
+    assert accepted and not accepted & quarantined
+    assert accepted + quarantined == Counter(row[:-1] for row in defined_rows("silver_sales", odd_dir))
+
+
+def test_the_cleansed_suite_stores_its_findings_and_profiles(spark, odd_dir, warehouse):
+    jobs.silver_quality_suite(spark, odd_dir, warehouse)
+    assert_matches_definition(warehouse.table("quality.coded_values"), "profile_domains", odd_dir)
+    for name in ("raw_due_date", "sales_date_order", "sales_measures", "product_interval"):
+        assert_matches_definition(warehouse.table(f"quality.{name}"), f"check_{name}", odd_dir)
