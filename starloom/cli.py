@@ -6,25 +6,33 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.catalog import jobs
 from starloom.clock import Clock
 from starloom.plans import build
+from starloom.plans.gold import FACT_SALES
 from starloom.plans.layers import StoredLayers
 from starloom.plans.loads import Load, audit_log, unused_folders
+from starloom.plans.silver import Rules
 from starloom.quality.suites import run_all_checks
 from starloom.session import build_session
 from starloom.sources.tables import from_records
 from starloom.sources.warehouse import Warehouse
+from starloom.upkeep.retention import erase_lapsed
+
+
+def _rules(args: argparse.Namespace) -> Rules:
+    return Rules(args.date_rule, args.price_rule)
 
 
 def _build(spark: SparkSession, args: argparse.Namespace, clock: Clock) -> DataFrame:
     """Load all three layers from extract files, publish them together and run every check."""
     warehouse = Warehouse(spark, args.target)
     load = Load.resume(warehouse, build.BUILD) if args.resume else Load(warehouse, build.BUILD, clock)
-    return build.build(load, args.source, args.max_rejects).orderBy("layer", "object_name")
+    return build.build(load, args.source, args.max_rejects, _rules(args)).orderBy("layer", "object_name")
 
 
 def _load_bronze(spark: SparkSession, args: argparse.Namespace, clock: Clock) -> DataFrame:
@@ -33,8 +41,11 @@ def _load_bronze(spark: SparkSession, args: argparse.Namespace, clock: Clock) ->
 
 
 def _load_silver(spark: SparkSession, args: argparse.Namespace, clock: Clock) -> DataFrame:
-    """Replace the cleansed layer from the raw one."""
-    return build.refresh_silver(Warehouse(spark, args.target), clock)
+    """Replace the cleansed layer from the raw one, and with it the star if there is one."""
+    warehouse = Warehouse(spark, args.target)
+    if f"gold.{FACT_SALES}" in warehouse.snapshot():
+        return build.refine(Load(warehouse, build.REFINE, clock), StoredLayers(warehouse, clock).bronze, _rules(args))
+    return build.refresh_silver(warehouse, clock, rules=_rules(args))
 
 
 def _load_gold(spark: SparkSession, args: argparse.Namespace, clock: Clock) -> DataFrame:
@@ -42,6 +53,13 @@ def _load_gold(spark: SparkSession, args: argparse.Namespace, clock: Clock) -> D
     return build.refresh_gold(Warehouse(spark, args.target), clock)
 
 
+def _refresh_gold(spark: SparkSession, args: argparse.Namespace, clock: Clock) -> DataFrame:
+    """Rebuild only those tables of the star whose cleansed inputs have been loaded since."""
+    stale = build.refresh_stale_gold(Warehouse(spark, args.target), clock)
+    rows = [{"object_name": name, "stale_inputs": ",".join(inputs)} for name, inputs in stale.items()]
+    return from_records(spark, rows, "object_name string, stale_inputs string")
+
+
 def _check(spark: SparkSession, args: argparse.Namespace, clock: Clock) -> DataFrame:
     """Run every check and store the findings. Exits with status 1 if any check fails."""
     warehouse = Warehouse(spark, args.target)
@@ -59,6 +77,12 @@ def _unused(spark: SparkSession, args: argparse.Namespace, clock: Clock) -> Data
     return from_records(spark, [{"folder": folder} for folder in folders], "folder string")
 
 
+def _erase(spark: SparkSession, args: argparse.Namespace, clock: Clock) -> DataFrame:
+    """Erase the people who were last active before a date. Lists what is left to remove, and then exits with 1."""
+    folders = erase_lapsed(Warehouse(spark, args.target), args.cutoff, clock)
+    return from_records(spark, [{"folder": folder} for folder in folders], "folder string")
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace, clock: Clock) -> DataFrame:
     """Rewrite a table that batches have fragmented into well-sized files."""
     warehouse = Warehouse(spark, args.target)
@@ -94,6 +118,9 @@ def _parser() -> argparse.ArgumentParser:
     source = argparse.ArgumentParser(add_help=False)
     source.add_argument("--source", required=True, help="folder with the comma-separated extract files")
     source.add_argument("--max-rejects", type=int, help="fail if an extract has more bad lines than this")
+    rules = argparse.ArgumentParser(add_help=False)
+    rules.add_argument("--date-rule", choices=["null", "error"], default="null", help="what an impossible date gives")
+    rules.add_argument("--price-rule", choices=["standard", "consistent"], default="standard", help="price repair")
 
     parser = argparse.ArgumentParser(prog="starloom", description="Build, check and query the sales warehouse.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -105,10 +132,12 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    command(_build, source, target).add_argument("--resume", action="store_true", help="finish a build that stopped")
+    command(_build, source, target, rules).add_argument("--resume", action="store_true", help="finish a stopped build")
     command(_load_bronze, source, target)
-    for action in (_load_silver, _load_gold, _check, _audit, _unused):
+    command(_load_silver, target, rules)
+    for action in (_load_gold, _refresh_gold, _check, _audit, _unused):
         command(action, target)
+    command(_erase, target).add_argument("cutoff", type=date.fromisoformat)
     command(_compact, target).add_argument("table")
     command(_sql, target).add_argument("query")
     run = command(_run)
@@ -133,4 +162,6 @@ def main(argv: Sequence[str] | None = None) -> int:
         result.write.parquet(args.output)
     else:
         result.show(args.show, truncate=False)
+    if args.command == "erase":
+        return int(not result.isEmpty())
     return int(args.command == "check" and not result.where("NOT passed").isEmpty())
