@@ -1,4 +1,4 @@
-"""Operators that prepare a text corpus for training language models. The rest of the library does not depend on them."""
+"""Operators that prepare a text corpus for training language models. Nothing else in the library needs them."""
 
 import sys
 

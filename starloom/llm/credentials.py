@@ -30,6 +30,18 @@ _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
 _PARTS = "array<struct<start: int, rank: int, end: int, kind: string, role: string, weak: boolean, scope: int>>"
 
 
+class Part(NamedTuple):
+    """The fields of ``_PARTS``. They sort by position, and then by the ``rank`` of their detector."""
+
+    start: int
+    rank: int
+    end: int
+    kind: str
+    role: str
+    weak: bool
+    scope: int
+
+
 class Detector(NamedTuple):
     """Finds one kind of part. A text with none of the ``hints`` cannot match, and is not searched."""
 
@@ -86,7 +98,7 @@ DETECTORS = (
 BASE_KINDS = tuple(detector.kind for detector in DETECTORS if not detector.weak)
 
 
-def credential_parts(text: str) -> list[tuple]:
+def credential_parts(text: str) -> list[Part]:
     """Every candidate part of one text. A weak one inside a strong one of the same role is left out."""
     parts, strong_spans = [], {}
     for rank, detector in enumerate(DETECTORS):
@@ -99,7 +111,7 @@ def credential_parts(text: str) -> list[tuple]:
                 covering.append(spans)
             parts += [(start, rank, end, detector.kind, detector.role, detector.weak) for start, end in spans]
     scope_starts = [found.end() for found in _SCOPE_BREAK.finditer(text)] if parts else []
-    return [(*part, bisect_right(scope_starts, part[0])) for part in parts]
+    return [Part(*part, bisect_right(scope_starts, part[0])) for part in parts]
 
 
 def _is_inside(span: tuple[int, int], sorted_spans: list[tuple[int, int]]) -> bool:

@@ -37,7 +37,11 @@ _SPELLING = {byte: 256 + index for index, byte in enumerate(_UNPRINTABLE)}
 def _pre_token_pattern() -> re.Pattern:
     """How byte-level tokenizers cut a text: words, contractions, numbers, other signs and white space."""
     groups = "".join(unicodedata.category(chr(code))[0] for code in range(0x10000))
-    letter, number = ("".join(f"{chr(m.start())}-{chr(m.end() - 1)}" for m in re.finditer(f"{g}+", groups)) for g in "LN")
+
+    def ranges(group: str) -> str:
+        return "".join(f"{chr(run.start())}-{chr(run.end() - 1)}" for run in re.finditer(f"{group}+", groups))
+
+    letter, number = ranges("L"), ranges("N")
     return re.compile(rf" ?[{letter}]+|'(?:s|t|re|ve|m|ll|d)| ?[{number}]+| ?[^\s{letter}{number}]+|\s+(?!\S)|\s+")
 
 

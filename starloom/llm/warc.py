@@ -81,8 +81,11 @@ def write_warc(pages: DataFrame, folder: str, settings: ArchiveSettings) -> Data
         raise FileExistsError(f"{target.path} already holds an archive")
     payload = F.col("payload")
     records = pages.select(
-        F.col("page_id").cast("long"), whole_text("url").alias("url"), whole_text("html").cast("binary").alias("payload")
-    ).withColumns({"place": default("page_id", 2**63 - 1), "digest": F.unhex(F.sha1(payload)), "size": F.length(payload)})
+        F.col("page_id").cast("long"),
+        whole_text("url").alias("url"),
+        whole_text("html").cast("binary").alias("payload"),
+        default("page_id", 2**63 - 1).alias("place"),
+    ).withColumns({"digest": F.unhex(F.sha1(payload)), "size": F.length(payload)})
     keys = stage(records.drop("payload"))
 
     identity = F.struct("place", "page_id", "url")
@@ -145,7 +148,9 @@ def _compress(record: bytes, settings: ArchiveSettings) -> bytes:
     return packer.compress(record) + packer.flush()
 
 
-def _write_shards(folder: str, settings: ArchiveSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_shards(
+    folder: str, settings: ArchiveSettings, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     steps = (batch.slice(start, _ROWS_PER_STEP) for batch in batches for start in range(0, len(batch), _ROWS_PER_STEP))
     date = settings.capture_time.strftime("%Y-%m-%dT%H:%M:%SZ")
     for shard, pages in groupby((page for step in steps for page in step.to_pylist()), itemgetter("shard")):
@@ -167,7 +172,9 @@ def _page_records(sorted_pages: Iterator[dict], date: str) -> Iterator[bytes]:
             yield page_record(page | {"original": None} if is_original else page, repeat, date)
 
 
-def _write_file(folder: str, name: str, opening: bytes, members: Iterator[bytes], limit: int) -> tuple[dict, bytes | None]:
+def _write_file(
+    folder: str, name: str, opening: bytes, members: Iterator[bytes], limit: int
+) -> tuple[dict, bytes | None]:
     """Commit one file that starts with its first page. Return its manifest entry and the member that did not fit."""
     storage, path = _open_folder(folder)
     storage.create_dir(path)
