@@ -118,7 +118,8 @@ def shuffle_join(
         right = right.where(F.isnotnull(key))
         hashable = (splittable or keys_suffice) and not (long_values or _hot(counts))
         strategy = _strategy(right) if hashable else "merge"
-        right = _copied((right.select(key).distinct() if keys_suffice else right).hint(strategy), "_left_share", crowded)
+        right = right.select(key).distinct() if keys_suffice else right
+        right = _copied(right.hint(strategy), "_left_share", crowded)
         if not _hot(counts):
             joined = _join(joined, right, [key, "_left_share"], how, condition)
             continue
