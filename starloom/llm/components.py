@@ -13,6 +13,7 @@ from starloom.functions.columns import default
 from starloom.llm.rows import lookup
 from starloom.operators.components import connected_components
 from starloom.sources.scratch import stage
+from starloom.sources.sizes import stored_rows
 
 # So many links take about 100 MB in a task. More are resolved by distributed passes, with the same result.
 LINKS_PER_TASK = 1_000_000
@@ -31,7 +32,7 @@ def with_nodes(rows: DataFrame) -> DataFrame:
 
 def component_roots(links: DataFrame) -> DataFrame:
     """For stored links ``a``, ``b``: each ``node`` and its ``root``, the smallest node it reaches, if it has one."""
-    if links.count() > LINKS_PER_TASK:
+    if (stored_rows(links) or links.count()) > LINKS_PER_TASK:
         return connected_components(links)
     return stage(links.select("a", "b").coalesce(1).mapInArrow(_roots_in_memory, "node long, root long"))
 

@@ -10,10 +10,11 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, DataType, NumericType, StringType, StructType
 
 from starloom.functions.columns import default, total
 from starloom.operators.skew import JoinType, broadcast_join, shuffle_join
+from starloom.sources.sizes import stored_rows
 
 # The most that a broadcast table may take once decoded, and what a hash table spends on each row besides its values.
 BROADCAST_BYTES = 32 << 20
@@ -67,7 +68,7 @@ class _WithCode:
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: JoinType = "left") -> DataFrame:
-    """Join a stored ``table`` on ``key``, the only column that both sides have.
+    """Join a stored ``table``, or part of one, on ``key``, the only column that both sides have.
 
     The table is measured first, and broadcast if its decoded rows fit ``BROADCAST_BYTES``. Beyond that,
     or if the session has broadcasts switched off, both sides are shuffled and hot keys are split.
@@ -85,9 +86,20 @@ def filter_by_key(docs: DataFrame, keys: DataFrame, how: JoinType) -> DataFrame:
 
 
 def _decoded_bytes(table: DataFrame) -> int:
+    """A bound from the files' row counts if all values have a fixed width, and else a measurement."""
+    slots = _fixed_slots(table.schema)
+    if slots and (count := stored_rows(table)) is not None:
+        return count * (8 * slots + ROW_OVERHEAD_BYTES)
     return table.agg(total(_value_bytes(F.struct("*"), table.schema) + ROW_OVERHEAD_BYTES)).first()[0]
 
 
+def _fixed_slots(kind: DataType) -> int | None:
+    if isinstance(kind, StructType):
+        fields = [_fixed_slots(field.dataType) for field in kind]
+        return None if None in fields else 1 + sum(fields)
+    return 1 if isinstance(kind, (NumericType, BooleanType)) else None
+
+
 def _value_bytes(value: Column, kind: DataType) -> Column:
     slot = F.lit(8).cast("long")
     if isinstance(kind, StructType):

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import xxhash
@@ -11,7 +13,10 @@ import xxhash
 BITS_PER_SHINGLE = 4
 MIN_BITS, MAX_BITS = 1 << 9, 1 << 16
 
-SKETCH = "struct<n_shingles: long, fingerprint: binary, bands: array<long>, parity: binary>"
+SKETCH = "struct<n_shingles: long, fingerprint: struct<low: long, high: long>, bands: array<long>, parity: binary>"
+
+# Possible links are listed in full while there are at most so many per member.
+LISTED_LINKS = 2
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _SHINGLES_PER_STEP = 2048
@@ -48,7 +53,7 @@ class MinMaxHasher:
     def hashes(self, text: str) -> np.ndarray:
         """The sorted 64-bit hashes of ``shingles``."""
         words = text.encode().lower().split()
-        word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+        word_hashes = np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, words)), "<u8")
         runs = word_hashes
         for offset in range(1, min(self.shingle_words, len(words))):
             runs = (runs ^ (runs >> 29))[:-1] * _MIXER + word_hashes[offset:]
@@ -74,26 +79,32 @@ class MinMaxHasher:
         bits = min(max(1 << (BITS_PER_SHINGLE * len(hashes) - 1).bit_length(), MIN_BITS), MAX_BITS)
         counts = np.bincount(hashes.view(np.int64) & (bits - 1), minlength=bits)
         parity = np.packbits(counts.astype(np.uint8) & 1)
-        return len(hashes), xxhash.xxh3_128_digest(hashes), bands.view(np.int64), parity.tobytes()
+        return len(hashes), struct.unpack("<2q", xxhash.xxh3_128_digest(hashes)), bands.view(np.int64), parity.tobytes()
 
-    def possible_links(self, members: list[dict], exhaustive: bool) -> list[tuple[int, int]]:
+    def possible_links(self, members: list[dict], exhaustive: bool) -> list[tuple[tuple[int, int], bool]]:
         """Pairs of nodes with different roots that may be similar, among ``node``, ``root`` and sketch fields.
 
         Each bit in which two parity bitmaps differ stands for a shingle that only one set has (Sandes and
-        others, "Bitmap Filter", 2020). So the test loses no similar pair, and passes few others. Unless
-        ``exhaustive``, only the closest pairs that suffice to connect the same members are returned.
+        others, "Bitmap Filter", 2020). So the test loses no similar pair, and passes few others. If many
+        pass, only the closest that connect the same members are returned, unless ``exhaustive`` is set.
+        With each pair comes whether it stands in for others in this way.
         """
+        limit = None if exhaustive else LISTED_LINKS * len(members) + 1
+        listed = list(islice(self._links(members, exhaustive=True), limit))
+        too_many = len(listed) == limit
+        return [(pair, too_many) for pair in set(self._links(members, exhaustive=False) if too_many else listed)]
+
+    def _links(self, members: list[dict], exhaustive: bool) -> Iterator[tuple[int, int]]:
+        """Bitmaps are compared at each width that occurs, wider ones folded down to it."""
         nodes, roots, sizes = (np.array([one[field] for one in members]) for field in ("node", "root", "n_shingles"))
         bitmaps = [np.frombuffer(member["parity"], np.uint64) for member in members]
         widths = np.array([len(bitmap) for bitmap in bitmaps])
-        links = set()
         for width in set(widths.tolist()):
             group = np.flatnonzero((widths >= width) & (self.percent * sizes <= 100 * sizes[widths == width].max()))
             if (roots[group] != roots[group[0]]).any():
                 folded = np.array([np.bitwise_xor.reduce(bitmaps[index].reshape(-1, width)) for index in group])
                 for pair in self._close_pairs(folded, sizes[group], roots[group], exhaustive):
-                    links.add(tuple(sorted(nodes[group[list(pair)]].tolist(), reverse=True)))
-        return list(links)
+                    yield tuple(sorted(nodes[group[list(pair)]].tolist(), reverse=True))
 
     def _close_pairs(
         self, bitmaps: np.ndarray, sizes: np.ndarray, roots: np.ndarray, exhaustive: bool

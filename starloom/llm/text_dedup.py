@@ -6,8 +6,8 @@ The components are those of all similar pairs that share a band, but the pairs o
 2. Each node is compared with one partner, the one that heads most of its buckets. That joins up a group of
    near copies, however large, with one comparison per member.
 3. Buckets that still hold several components are cut into bounded tiles. There, parity bitmaps rule out
-   dissimilar pairs, and only a spanning forest of the others is compared.
-4. Where such a comparison fails, every pair that could still connect the bucket's components is compared.
+   dissimilar pairs. The others are compared, or only a spanning forest of them if they are many.
+4. Where a link of such a forest fails, every pair that could still connect the bucket's components is compared.
 
 Only the texts of nodes that share a bucket are read a second time.
 """
@@ -22,10 +22,13 @@ from starloom.llm.rows import filter_by_key, lookup, per_row, row_key, spare_nam
 from starloom.llm.shingles import SKETCH, MinMaxHasher
 from starloom.operators.skew import frequent_keys, shuffle_join
 from starloom.sources.scratch import stage
+from starloom.sources.sizes import count_stored
 
 # A bucket is cut into chunks of about so many nodes. A tile holds two chunks.
 CHUNK_NODES = 2048
 
+_POSSIBLE_LINKS = "array<struct<pair: struct<a: long, b: long>, stands_in: boolean>>"
+
 
 def find_near_duplicates(docs: DataFrame, hasher: MinMaxHasher | None = None) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and ``component_size``.
@@ -83,17 +86,18 @@ def _components(docs: DataFrame, hasher: MinMaxHasher) -> DataFrame:
     roots = component_roots(links)
     for exhaustive in (False, True):
         tiles = _open_tiles(with_roots(members.select("bucket", "node"), roots), candidates.drop("key"))
-        possible = per_row(hasher.possible_links, "array<struct<a: long, b: long>>")("members", F.lit(exhaustive))
-        proposed = stage(tiles.withColumn("pairs", possible).select("bucket", F.explode("pairs").alias("pair")))
-        if proposed.isEmpty():
+        possible = per_row(hasher.possible_links, _POSSIBLE_LINKS)("members", F.lit(exhaustive))
+        proposed = stage(tiles.withColumn("links", possible).select("bucket", F.inline("links")))
+        if not count_stored(proposed):
             break
         compared = _compare(stage(proposed.select("pair.*").distinct()), texts, hasher)
         links = links.union(compared.where("similar"))
         roots = component_roots(links)
-        refused = compared.where("NOT similar").select(F.struct("a", "b").alias("pair"))
-        if exhaustive or refused.isEmpty():
+        dissimilar = compared.where("NOT similar").select(F.struct("a", "b").alias("pair"))
+        reopened = lookup(proposed.where("stands_in"), dissimilar, "pair", "semi").select("bucket")
+        if reopened.isEmpty():
             break
-        members = lookup(members, stage(lookup(proposed, refused, "pair", "semi").select("bucket")), "bucket", "semi")
+        members = lookup(members, stage(reopened), "bucket", "semi")
     return with_components(rows.select("key", "node", "n_shingles"), roots)
 
 
