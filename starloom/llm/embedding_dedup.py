@@ -26,6 +26,7 @@ from starloom.sources.scratch import stage
 # A shard holds about so many numbers, counting components and neighbours. A task needs some 60 bytes for each.
 SHARD_VALUES = 6_000_000
 MIN_SHARDS = 3
+MAX_TASKS = 100_000
 
 _FOREST = "node long, root long, n_links long, recall double, beam long"
 
@@ -69,13 +70,18 @@ def find_similar_embeddings(
 
 
 def _search_all_shards(nodes: DataFrame, shards: int, settings: SearchSettings) -> DataFrame:
-    sharded = nodes.withColumn("shard", F.pmod("draw", F.lit(shards)))
-    graphs = sharded.groupBy("length", "shard").applyInArrow(
+    """Each shard, and then each pair of shards, gets a task of its own: their few bytes stand for much work."""
+    sharded = nodes.withColumn("shard", F.pmod("draw", F.lit(shards)).cast("int")).repartitionById(shards, "shard")
+    graphs = sharded.groupBy("shard", "length").applyInArrow(
         lambda table: _with_graph(table, settings), f"{sharded.schema.toDDL()}, neighbours array<int>"
     )
     copied = stage(graphs).withColumn("opposite", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    paired = copied.withColumns({"first": F.least("shard", "opposite"), "second": F.greatest("shard", "opposite")})
-    return paired.groupBy("length", "first", "second").applyInArrow(lambda table: _link(table, settings), _FOREST)
+    paired = (
+        copied.withColumns({"first": F.least("shard", "opposite"), "second": F.greatest("shard", "opposite")})
+        .withColumn("pair", F.expr("int(bigint(second) * (second + 1) div 2 + first)"))
+        .repartitionById(min(shards * (shards + 1) // 2, MAX_TASKS), "pair")
+    )
+    return paired.groupBy("pair", "length").applyInArrow(lambda table: _link(table, settings), _FOREST)
 
 
 def _vectors(table: pa.Table) -> np.ndarray:

@@ -12,7 +12,13 @@ import numpy as np
 
 NO_NODE = -1
 _BATCH = 512
-_SEEN_BYTES = 1 << 25
+_DISTANCE_STEPS = 1 << 22
+# An empty place in a beam: it sorts last, holds ``NO_NODE`` and is not to be expanded.
+_VACANT = np.int64(2**63 - 2)
+
+
+def _nodes_of(entries: np.ndarray) -> np.ndarray:
+    return (entries >> 1).astype(np.int32)
 
 
 @dataclass(frozen=True)
@@ -45,38 +51,33 @@ class SmallWorld:
             entries[entries >= inserted] = 0
         return self._walk(self.layers[0], queries, entries, beam)
 
-    @property
-    def batch_size(self) -> int:
-        """How many queries to search at once, given that each remembers which nodes it has seen."""
-        return max(1, min(_BATCH, _SEEN_BYTES // len(self.vectors)))
-
-    def _similarities(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        products = np.matmul(self.vectors.take(nodes, axis=0), queries[:, :, None])[:, :, 0]
-        return np.where(nodes == NO_NODE, -np.inf, products)
+    def _products(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        return np.matmul(self.vectors.take(nodes, axis=0, mode="clip"), queries[:, :, None])[:, :, 0]
 
     def _walk(
         self, links: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Best-first search of one layer, until every node in each query's beam has been expanded."""
-        nodes = np.full((len(queries), beam), NO_NODE, np.int32)
-        scores = np.full(nodes.shape, -np.inf, np.float32)
-        nodes[:, 0], scores[:, :1] = entries, self._similarities(queries, entries[:, None])
-        pending = scores.copy()
-        seen = np.zeros((len(queries), len(links) + 1), bool)
-        seen[np.arange(len(queries)), entries] = True
-        while len(active := np.flatnonzero(pending.max(axis=1) > -np.inf)):
-            best = pending[active].argmax(axis=1)
-            pending[active, best] = -np.inf
-            near = links[nodes[active, best]]
-            near[seen[active[:, None], near]] = NO_NODE
-            seen[active[:, None], near] = True
-            found = self._similarities(queries[active], near)
-            merged = np.hstack([scores[active], found])
-            kept = np.argpartition(merged, -beam, axis=1)[:, -beam:] + np.arange(len(active))[:, None] * merged.shape[1]
-            scores[active] = merged.take(kept)
-            nodes[active] = np.hstack([nodes[active], near]).take(kept)
-            pending[active] = np.hstack([pending[active], found]).take(kept)
-        return nodes, scores
+        """Best-first search of one layer, until every node in each query's beam has been expanded.
+
+        A beam is a sorted row of integers that each hold a distance, a node and whether it is still to be
+        expanded. A node that is met again sorts right behind itself, so no list of visited nodes is needed.
+        """
+        beams = np.full((len(queries), beam), _VACANT)
+        beams[:, :1] = self._entries(queries, entries[:, None])
+        while len(active := np.flatnonzero((waiting := beams & 1).any(axis=1))):
+            best = waiting[active].argmax(axis=1)
+            beams[active, best] -= 1
+            near = links.take(_nodes_of(beams[active, best]), axis=0)
+            merged = np.hstack([beams[active], self._entries(queries[active], near)])
+            merged.sort(axis=1)
+            merged[:, 1:][(merged[:, 1:] ^ merged[:, :-1]) <= 1] = _VACANT
+            merged.sort(axis=1)
+            beams[active] = merged[:, :beam]
+        return _nodes_of(beams), np.where(beams == _VACANT, -np.inf, 2 - (beams >> 33) / _DISTANCE_STEPS)
+
+    def _entries(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        distances = ((2 - self._products(queries, nodes)) * _DISTANCE_STEPS).astype(np.int64)
+        return np.where(nodes == NO_NODE, _VACANT, (distances << 33) | (2 * nodes + 1))
 
     def _insert(self, batch: np.ndarray, degree: int, beam: int) -> None:
         """Link the next nodes of the lowest layer with earlier nodes and with each other."""
@@ -111,7 +112,7 @@ class SmallWorld:
 
     def _diverse(self, nodes: np.ndarray, candidates: np.ndarray, limit: int) -> np.ndarray:
         """Up to ``limit`` of each node's candidates, nearest first, skipping any that is nearer to a chosen one."""
-        scores = self._similarities(self.vectors[nodes], candidates)
+        scores = np.where(candidates == NO_NODE, -np.inf, self._products(self.vectors[nodes], candidates))
         order = np.argsort(-scores, axis=1)
         candidates, scores = np.take_along_axis(candidates, order, 1), np.take_along_axis(scores, order, 1)
         vectors = self.vectors[candidates]

@@ -13,6 +13,7 @@ from starloom.llm.hnsw import SmallWorld
 # The graph works in single precision, so it proposes what comes this close to the threshold.
 _ROUNDING = 1e-4
 _COSINES_PER_BLOCK = 1 << 20
+_QUERIES_PER_BATCH = 128
 
 
 @dataclass(frozen=True)
@@ -50,8 +51,8 @@ def unit_vectors(vectors: np.ndarray) -> np.ndarray:
 def graph_search(shard: Shard, queries: np.ndarray, threshold: float, beam: int) -> Found:
     """Search the graph, and verify what it proposes in double precision."""
     parts = []
-    for start in range(0, len(queries), shard.graph.batch_size):
-        nodes, scores = shard.graph.search(queries[start : start + shard.graph.batch_size], beam)
+    for start in range(0, len(queries), _QUERIES_PER_BATCH):
+        nodes, scores = shard.graph.search(queries[start : start + _QUERIES_PER_BATCH], beam)
         close = scores >= threshold - _ROUNDING
         crowded = close.all(axis=1)
         rows, places = np.nonzero(close & ~crowded[:, None])
@@ -70,7 +71,7 @@ def exact_search(queries: np.ndarray, targets: np.ndarray, threshold: float) ->
 
 
 def audited_search(shard: Shard, queries: np.ndarray, settings: SearchSettings) -> tuple[Found, float, int]:
-    """What all queries find, the audit's recall against brute force, and the beam that reached it.
+    """What all queries find, the audit's mean recall against brute force, and the beam that reached it.
 
     Real links can be too rare to judge by, so the audit adds trial queries that lie just within the
     threshold of a vector of the shard. If even the widest beam fails, every query counts as crowded.
@@ -81,8 +82,9 @@ def audited_search(shard: Shard, queries: np.ndarray, settings: SearchSettings)
     beam = settings.beam
     while True:
         found = graph_search(shard, audit, settings.threshold, beam)
-        expected = true_links[~found.crowded].sum()
-        recall = len(found.queries) / expected if expected else 1.0
+        judged = (true_links > 0) & ~found.crowded
+        shares = np.bincount(found.queries, minlength=len(audit))[judged] / true_links[judged]
+        recall = float(np.minimum(shares, 1).mean()) if judged.any() else 1.0
         if recall >= settings.min_recall:
             return graph_search(shard, queries, settings.threshold, beam), recall, beam
         if beam * settings.degree >= len(shard.vectors):
