@@ -67,18 +67,26 @@ def frequent_keys(rows: DataFrame, *keys: ColumnOrName) -> list[KeyCounts]:
 
 
 def skew_join(
-    left: DataFrame, right: DataFrame, key: str, how: JoinType = "inner", *, condition: Column | None = None
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    how: JoinType = "inner",
+    *,
+    condition: Column | None = None,
+    left_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Join on the column ``key``, the only one that both sides have. Null matches nothing.
 
     A right side within the broadcast threshold is broadcast, and any other goes through ``shuffle_join``.
-    ``condition`` further restricts the matches.
+    ``condition`` further restricts the matches. ``left_keys`` is a cheaper plan in which to look for
+    the left side's hot keys, such as the table before earlier joins.
     """
     if how in ("semi", "anti") and condition is None:
         right = right.select(key)
     if fits_broadcast(right):
         return broadcast_join(left, right, key, how, condition)
-    return shuffle_join(left, [right], key, how, condition=condition)
+    left_counts = None if left_keys is None else frequent_keys(left_keys, key)[0]
+    return shuffle_join(left, [right], key, how, condition=condition, left_counts=left_counts)
 
 
 def broadcast_join(
