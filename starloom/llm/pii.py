@@ -26,6 +26,7 @@ class AnchorScanner:
 
     def __init__(self, rules: Sequence[Rule] = ALL_RULES):
         self._rules = rules
+        self._kinds = list(dict.fromkeys(rule.kind for rule in rules))
         triggered = defaultdict(list)
         for index, rule in enumerate(rules):
             for anchor in rule.anchors:
@@ -36,7 +37,7 @@ class AnchorScanner:
         self._automaton.make_automaton()
 
     def spans(self, text: str) -> list[tuple[str, int, int]]:
-        """Kind, start and end of each finding, in the order of the rules and then by start."""
+        """Kind, start and end of each finding, by kind in the order of the rules, and then by start."""
         read_up_to = [0] * len(self._rules)
         found = []
         # Lower-casing the bytes changes only A-Z, so positions stay as they are.
@@ -47,8 +48,8 @@ class AnchorScanner:
                 if start >= floor and (extent := self._rules[index].parse(text, start, last + 1, floor)):
                     read_up_to[index] = extent.end
                     if extent.valid:
-                        found.append((index, extent.start, extent.end))
-        return [(self._rules[index].kind, start, end) for index, start, end in sorted(found)]
+                        found.append((self._rules[index].kind, extent.start, extent.end))
+        return sorted(found, key=lambda span: (self._kinds.index(span[0]), span[1]))
 
     def redacted(self, text: str) -> str | None:
         """The text with a marker in place of each run of overlapping findings, or ``None`` if it has none."""
