@@ -21,6 +21,7 @@ from starloom.quality.suites import run_all_checks
 from starloom.session import build_session
 from starloom.sources.tables import from_records
 from starloom.sources.warehouse import Warehouse
+from starloom.upkeep.reporting import define_reporting_views
 from starloom.upkeep.retention import erase_lapsed
 
 
@@ -44,7 +45,7 @@ def _load_silver(spark: SparkSession, args: argparse.Namespace, clock: Clock) ->
     """Replace the cleansed layer from the raw one, and with it the star if there is one."""
     warehouse = Warehouse(spark, args.target)
     if f"gold.{FACT_SALES}" in warehouse.snapshot():
-        return build.refine(Load(warehouse, build.REFINE, clock), StoredLayers(warehouse, clock).bronze, _rules(args))
+        return build.reload(warehouse, clock, _rules(args))
     return build.refresh_silver(warehouse, clock, rules=_rules(args))
 
 
@@ -91,11 +92,14 @@ def _compact(spark: SparkSession, args: argparse.Namespace, clock: Clock) -> Dat
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace, clock: Clock) -> DataFrame:
-    """Run Spark SQL over the warehouse's tables, named like gold.fact_sales."""
+    """Run Spark SQL over the warehouse's tables, named like gold.fact_sales, and its reporting views."""
     warehouse = Warehouse(spark, args.target)
     for layer in {name.partition(".")[0] for name in warehouse.snapshot()}:
         if layer in args.query.lower():
             warehouse.create_views(layer)
+    if "reporting." in args.query.lower():
+        warehouse.create_views("gold")
+        define_reporting_views(warehouse)
     return spark.sql(args.query)
 
 

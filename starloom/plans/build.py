@@ -112,6 +112,13 @@ def refresh_bronze(warehouse: Warehouse, delivery: str, clock: Clock, max_reject
     return load.report()
 
 
+def copy_bronze(warehouse: Warehouse, raw: TableSource, clock: Clock) -> DataFrame:
+    """Replace the six raw tables from a source that is already typed. Returns the audit rows."""
+    with Load(warehouse, "load_bronze", clock) as load:
+        concurrently(warehouse.spark, lambda table: load.store(f"bronze.{table}", partial(raw, table)), EXTRACTS)
+    return load.report()
+
+
 def refresh_silver(
     warehouse: Warehouse,
     clock: Clock,
@@ -165,6 +172,11 @@ def refine(load: Load, bronze: TableSource, rules: Rules = Rules()) -> DataFrame
     return load.report()
 
 
+def reload(warehouse: Warehouse, clock: Clock, rules: Rules = Rules()) -> DataFrame:
+    """Replace silver and gold together from the warehouse's own raw layer. Returns the audit rows."""
+    return refine(Load(warehouse, REFINE, clock), StoredLayers(warehouse, clock).bronze, rules)
+
+
 def build(load: Load, delivery: str, max_rejects: int | None = None, rules: Rules = Rules()) -> DataFrame:
     """Run a new or resumed load of all three layers from extract files, and then every check.
 

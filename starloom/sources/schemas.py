@@ -26,6 +26,7 @@ SALES_CHANGES = "crm_sales_delta"
 ARCHIVED_LINES = "extract_lines"
 
 CRM_TABLES = (CUSTOMERS, PRODUCTS, SALES)
+CHANGES = {CUSTOMERS: CUSTOMER_CHANGES, PRODUCTS: PRODUCT_CHANGES, SALES: SALES_CHANGES}
 
 # The most characters that a text column of an extract may hold.
 TEXT_WIDTH = 50

@@ -19,7 +19,7 @@ from starloom.sources import schemas, views
 from starloom.sources.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 from starloom.sources.tables import read_table
 from starloom.sources.warehouse import Warehouse
-from starloom.upkeep import jobs
+from starloom.upkeep import jobs, reporting
 from starloom.upkeep.retention import erase_lapsed
 from tests.odd_data import odd_tables
 from tests.support import Crash, CrashingWarehouse, assert_matches_definition, bag, defined_rows, tuples, write_tables
@@ -27,41 +27,23 @@ from tests.support import Crash, CrashingWarehouse, assert_matches_definition, b
 OLD, RECENT = date(2022, 12, 31), date(2023, 1, 1)
 
 
-def last_deliveries(tables: dict, table: str, changes: str) -> list[tuple]:
-    def key(row: tuple) -> object:
-        return row[0].rstrip(" ").upper() if isinstance(row[0], str) else row[0]
-
-    rows = sorted([(*row, -(2**31)) for row in tables[table]] + tables[changes], key=lambda row: row[-1])
-    last = {key(row): row[-1] for row in rows}
-    return [row[:-1] for row in rows if key(row) is None or row[-1] == last[key(row)]]
-
-
-def test_each_refresh_rebuilds_just_what_is_stale(spark, odd_dir, tmp_path, warehouse):
-    tables, expected = odd_tables(), []
-    changes = [
-        tables,
-        {CUSTOMERS: tables[CUSTOMERS] + [row[:-1] for row in tables[schemas.CUSTOMER_CHANGES]]},
-        {PRODUCTS: last_deliveries(tables, PRODUCTS, schemas.PRODUCT_CHANGES)},
-        {SALES: last_deliveries(tables, SALES, schemas.SALES_CHANGES)},
-        {},
-    ]
-    for refresh_no, changed in enumerate(changes, 1):
-        tables = tables | changed
-        state = write_tables(tmp_path / str(refresh_no), tables)
-        for name, inputs in STAR_INPUTS.items():
-            rows, figures = defined_rows(name, state), (None, None)
-            if name == "fact_sales":
-                figures = sum(row[6] or 0 for row in rows), sum(None in row[1:3] for row in rows)
-            expected.append((refresh_no, name, ",".join(sorted(set(inputs) & set(changed))), len(rows), *figures))
-
-    assert bag(jobs.refresh_stale_gold(spark, odd_dir, warehouse)) == Counter(expected)
-    rebuilt = bag(audit_log(warehouse).where("job = 'refresh_stale_gold'").select("table_name"))
-    assert rebuilt == Counter({("dim_customers",): 2, ("dim_products",): 2, ("fact_sales",): 4, (None,): 5})
-    for name in STAR_INPUTS:
-        assert_matches_definition(warehouse.view(f"gold.{name}"), name, state)
-    build.refresh_silver(warehouse, YEAR_END_CLOSE, tables=[LOCATIONS])
+def test_a_stale_star_is_refused_until_its_stale_part_is_rebuilt_and_views_follow(spark, odd_dir, empty_dir):
+    warehouse, raw = Warehouse.trial(spark), partial(read_table, spark, odd_dir)
+    no_locations = read_table(spark, empty_dir, LOCATIONS)
+    build.refresh_silver(warehouse, YEAR_END_CLOSE, lambda table: no_locations if table == LOCATIONS else raw(table))
+    assert build.refresh_stale_gold(warehouse, YEAR_END_CLOSE) == {name: sorted(ts) for name, ts in STAR_INPUTS.items()}
+    reporting.define_reporting_views(warehouse)
+    products = warehouse.snapshot()["gold.dim_products"]
+
+    build.refresh_silver(warehouse, YEAR_END_CLOSE, raw, tables=[LOCATIONS])
     with pytest.raises(StaleStar, match=LOCATIONS):
         gold_quality_suite(spark, warehouse.root)
+    stale = build.refresh_stale_gold(Warehouse(spark, warehouse.root, warehouse.catalog_prefix), YEAR_END_CLOSE)
+    assert stale == {"dim_customers": [LOCATIONS], "dim_products": [], "fact_sales": [LOCATIONS]}
+    assert warehouse.snapshot()["gold.dim_products"] == products
+    assert_matches_definition(warehouse.view(reporting.SALES_DETAIL), "publish_gold", odd_dir)
+    totals = defined_rows("fact_sales", odd_dir, "SELECT count(*), sum(sales_amount) FROM result")
+    assert tuples(warehouse.view(reporting.MONTHLY_SALES).selectExpr("sum(lines)", "sum(revenue)")) == totals
 
 
 @pytest.mark.parametrize("statement", ["ALTER VIEW", "fact_sales WITH SCHEMA"], ids=["a reload", "the first load"])
