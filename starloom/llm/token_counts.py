@@ -23,8 +23,9 @@ from starloom.functions.columns import default
 from starloom.llm.rows import per_row, share, whole_text
 from starloom.sources.scratch import stage
 
-# The broadcast table holds at most so many pre-tokens of at most this length. They are chosen from a probe of
-# about PROBE_DOCUMENTS texts, which decides only where a pre-token is joined, never what it counts.
+# The broadcast table holds at most so many pre-tokens. They are chosen from a probe of about PROBE_DOCUMENTS
+# texts, which decides only where a pre-token is joined, never what it counts. Those over COMMON_LENGTH must be in
+# a hundredth of the probe, so together they are no longer than a hundred average texts.
 COMMON_PRE_TOKENS = 300_000
 COMMON_LENGTH = 32
 PROBE_DOCUMENTS = 15_000
@@ -126,7 +127,8 @@ def _common_pieces(docs: DataFrame, counter: Broadcast, limit: int) -> dict[str,
     probe = docs.select("text").sample(min(1.0, PROBE_DOCUMENTS / max(docs.count(), 1)), seed=1)
     distinct = per_row(lambda text: list(counter.value.frequencies(text)), "array<string>")
     seen = probe.select(distinct(whole_text()).alias("seen")).select(F.explode("seen").alias("pre_token"))
-    counts = seen.where(F.length("pre_token") <= COMMON_LENGTH).groupBy("pre_token").count().where("count > 1")
+    least = F.when(F.length("pre_token") <= COMMON_LENGTH, 2).otherwise(PROBE_DOCUMENTS // 100)
+    counts = seen.groupBy("pre_token").count().where(F.col("count") >= least)
     table = _with_pieces(counts.orderBy(F.desc("count"), "pre_token").limit(limit), counter).toArrow()
     return dict(zip(table["pre_token"].to_pylist(), table["pieces"].to_pylist()))
 
