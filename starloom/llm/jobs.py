@@ -117,3 +117,17 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(item_list, 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+JOBS = (
+    page_languages,
+    embedding_duplicates,
+    personal_data,
+    leaked_secrets,
+    source_mix,
+    document_tokens,
+    toxicity_scores,
+    text_duplicates,
+    archived_pages,
+    benchmark_overlap,
+)
