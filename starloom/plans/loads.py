@@ -43,7 +43,7 @@ class Stored:
     """A table that a load has written, and the rows that it set aside."""
 
     version: TableVersion
-    rows_written: int
+    rows_written: int | None = None
     rows_read: int | None = None
     rejects: TableVersion | None = None
     rows_rejected: int | None = None
@@ -151,8 +151,8 @@ class Load:
         return self.warehouse.read(self.run(name, write, sources).version)
 
     def include(self, name: str, version: TableVersion, sources: Sources | None = None) -> None:
-        """Publish a version that is already written together with the load's other tables."""
-        self.run(name, lambda: Stored(version, self.warehouse.count(version)), sources)
+        """Publish an already written version together with the load's other tables. Its rows are not counted."""
+        self.run(name, lambda: Stored(version), sources)
 
     def outcome(self, name: str) -> Stored | None:
         """What this load has stored for a table, if anything."""
@@ -199,7 +199,7 @@ class Load:
         tables = [entry for entry in self._entries if entry["attempt"] == self._attempt]
         seconds = time.perf_counter() - self._started
         whole = {"attempt": self._attempt, "status": status, "error": error, "seconds": seconds}
-        whole["rows_written"] = sum(entry.get("rows_written", 0) for entry in tables)
+        whole["rows_written"] = sum(entry.get("rows_written") or 0 for entry in tables)
         self._audit_rows([*tables, whole]).coalesce(1).write.parquet(_audit_path(self.warehouse), mode="append")
         log.info("%s: attempt %d ended as '%s' after %.1f s", self.job, self._attempt, status, seconds)
 
