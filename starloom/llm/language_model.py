@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.rows import whole_text
+from starloom.llm.rows import bound_arrow_batches, whole_text
 
 TEXTS_PER_LANGUAGE = 2_000
 MAX_LANGUAGES = 200
@@ -54,6 +54,7 @@ def fit_language_model(docs: DataFrame, texts_per_language: int = TEXTS_PER_LANG
         index = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
         size = F.get(F.lit([sizes[language] for language in languages]), index)
         sample = labelled.where(F.pmod(F.xxhash64("text"), size) < texts_per_language).select(index, "text")
+        bound_arrow_batches(docs.sparkSession)
         partial = sample.mapInArrow(_count_ngrams, "language long, bucket long, seen long")
         table = partial.groupBy("language", "bucket").agg(F.sum("seen").alias("seen")).toArrow()
         counts[table["language"].to_numpy(), table["bucket"].to_numpy()] = table["seen"].to_numpy()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
@@ -20,6 +21,10 @@ from starloom.sources.sizes import stored_rows
 BROADCAST_BYTES = 32 << 20
 ROW_OVERHEAD_BYTES = 48
 
+ARROW_BATCH_BYTES = 2 << 20
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ROWS_PER_STEP = 128
+
 
 def whole_text(column: str = "text") -> Column:
     """The text to work on: null is empty, and bytes that are not UTF-8 become replacement characters."""
@@ -43,12 +48,24 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Unless the session has its own limit, keep batches of texts small. A task holds several copies of each."""
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, ARROW_BATCH_BYTES)
+
+
 def per_row(function: Callable, returns: str) -> Callable[..., Column]:
-    """An Arrow-batched column function that decodes one row at a time and passes its values to ``function``."""
+    """An Arrow-batched column function that passes each row's values to ``function``.
+
+    Only a few rows at a time exist as Python objects, which take many times the memory of their Arrow form.
+    """
     arrow_type = to_arrow_type(DataType.fromDDL(returns))
+    bound_arrow_batches(SparkSession.active())
 
     def apply(*columns: pa.Array) -> pa.Array:
-        return pa.array([function(*(value.as_py() for value in row)) for row in zip(*columns)], arrow_type)
+        results = (function(*(value.as_py() for value in row)) for row in zip(*columns))
+        steps = range(0, max(len(columns[0]), 1), _ROWS_PER_STEP)
+        return pa.concat_arrays([pa.array(list(islice(results, _ROWS_PER_STEP)), arrow_type) for _ in steps])
 
     # Otherwise a filter on the result would be pushed down with a second copy of the call.
     return F.arrow_udf(apply, returns).asNondeterministic()
