@@ -42,8 +42,11 @@ def _pre_token_pattern() -> re.Pattern:
     def ranges(group: str) -> str:
         return "".join(f"{chr(run.start())}-{chr(run.end() - 1)}" for run in re.finditer(f"{group}+", groups))
 
-    letter, number = ranges("L"), ranges("N")
-    return re.compile(rf" ?[{letter}]+|'(?:s|t|re|ve|m|ll|d)| ?[{number}]+| ?[^\s{letter}{number}]+|\s+(?!\S)|\s+")
+    letter, number, space = ranges("L"), ranges("N"), rf"\t-\r\x85{ranges('Z')}"
+    return re.compile(
+        f" ?[{letter}]+|'(?:s|t|re|ve|m|ll|d)| ?[{number}]+| ?[^{space}{letter}{number}]+"
+        f"|[{space}]+(?![^{space}])|[{space}]+"
+    )
 
 
 class PieceCounter:

@@ -32,6 +32,12 @@ def test_frequencies_times_pieces_is_the_encoded_length(text):
     assert sum(count * COUNTER.pieces(part) for part, count in frequencies.items()) == encoded_length(text)
 
 
+def test_every_latin_and_control_character_splits_a_text_as_in_the_library():
+    for text in (chr(code).join(["a", "'s", "1", "!", " ", " ", "b"]) for code in range(0x250)):
+        parts = [text[start:end] for _, (start, end) in LIBRARY.pre_tokenizer.pre_tokenize_str(text)]
+        assert COUNTER.frequencies(text) == Counter(parts)
+
+
 @pytest.mark.parametrize("common_pre_tokens", [0, 20], ids=["all shuffled", "some broadcast"])
 def test_each_awkward_row_gets_its_own_count(spark, common_pre_tokens):
     rows = [(1, " ".join(prose(1, 50)))] * 2 + [(1, "é😀 a<|endoftext|>\n\n b"), (None, "it's"), (None, None), (2, "")]
