@@ -161,9 +161,11 @@ class DerivedLayers(Layers):
         return read_table(self.spark, self._data_dir, table)
 
     def silver(self, table: str) -> DataFrame:
+        if table in self._settled:
+            return self._settled[table]
         if table not in self._planned:
             self._planned[table] = silver.cleanse(table, self.bronze(table), self.clock)
-        return self._settled.get(table, self._planned[table])
+        return self._planned[table]
 
     def settled(self, table: str) -> DataFrame:
         """Cleansing customers and products takes a shuffle. Unless they are small, it is done once and stored."""
@@ -177,7 +179,7 @@ class DerivedLayers(Layers):
     def with_sales_where(self, raw_test: Column, cleansed_test: Column) -> Layers:
         lines = silver.sales(self.bronze(SALES).withColumns({"raw": F.struct("*"), "raw_passes": raw_test}))
         narrowed = copy.copy(self)
-        narrowed._planned = {}
+        narrowed._planned = {name: rows for name, rows in self._planned.copy().items() if name != SALES}
         narrowed._sales = stage(_passing(lines, F.col("raw_passes") | cleansed_test).select("raw.*"))
         return narrowed
 
