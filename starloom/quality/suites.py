@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Mapping
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 
 from starloom.plans.gold import Star
 from starloom.plans.layers import Layers
 from starloom.quality import checks
-from starloom.session import concurrently
+from starloom.session import Result, concurrently
 from starloom.sources.schemas import CUSTOMERS, PRODUCTS
 from starloom.sources.tables import from_records
 from starloom.sources.warehouse import TableVersion, Warehouse
@@ -19,10 +20,8 @@ Plans = Mapping[str, Callable[[], DataFrame]]
 
 _SUMMARY = "check_name string, rows_checked bigint, violations bigint, passed boolean"
 
-SILVER_CHECKS = (
-    checks.sales_measures,
-    checks.sales_date_order,
-    checks.raw_due_date,
+SALES_CHECKS = (checks.sales_measures, checks.sales_date_order, checks.raw_due_date)
+OTHER_CHECKS = (
     checks.customer_id,
     checks.customer_key_padding,
     checks.product_id,
@@ -69,37 +68,54 @@ def run_suite(
     return warehouse.table(summary)
 
 
-def _silver_findings(layers: Layers) -> Plans:
-    """One pass over the sales serves their three checks, and customers and products are cleansed only once."""
-    steps = [partial(checks.with_suspect_sales, layers), *(partial(layers.settled, t) for t in (CUSTOMERS, PRODUCTS))]
-    suspects = concurrently(layers.spark, lambda step: step(), steps)[0]
-    return {check.__name__: partial(check, suspects) for check in SILVER_CHECKS}
+def _once(compute: Callable[[], Result]) -> Callable[[], Result]:
+    """A step that several checks need. The first to ask computes it, while checks that do not need it go ahead."""
+    lock, remembered = threading.Lock(), cache(compute)
 
+    def result() -> Result:
+        with lock:
+            return remembered()
 
-def _silver_profiles(layers: Layers) -> Plans:
-    return {"coded_values": partial(checks.all_coded_values, layers)}
+    return result
 
 
-def _gold_findings(star: Star) -> Plans:
+def _silver_plans(layers: Layers) -> tuple[Plans, Plans]:
+    """Findings and profiles. One pass over the sales serves their checks; customers and products are cleansed once."""
+
+    @_once
+    def settled() -> Layers:
+        concurrently(layers.spark, layers.settled, [CUSTOMERS, PRODUCTS])
+        return layers
+
+    def plan(check: Callable[[Layers], DataFrame], source: Callable[[], Layers]) -> Callable[[], DataFrame]:
+        return lambda: check(source())
+
+    suspects = _once(partial(checks.with_suspect_sales, layers))
+    findings = {check.__name__: plan(check, suspects) for check in SALES_CHECKS}
+    findings |= {check.__name__: plan(check, settled) for check in OTHER_CHECKS}
+    return findings, {"coded_values": plan(checks.all_coded_values, settled)}
+
+
+def _gold_findings(star: Callable[[], Star]) -> Plans:
     return {
-        "fact_orphans": partial(checks.fact_orphans, star),
-        "dim_customer_key": partial(checks.repeated_surrogates, star.customers),
-        "dim_product_key": partial(checks.repeated_surrogates, star.products),
+        "fact_orphans": lambda: checks.fact_orphans(star()),
+        "dim_customer_key": lambda: checks.repeated_surrogates(star().customers),
+        "dim_product_key": lambda: checks.repeated_surrogates(star().products),
     }
 
 
 def run_silver_checks(layers: Layers, warehouse: Warehouse) -> DataFrame:
     """Run the eleven checks of the cleansed layer, and profile its coded columns."""
-    return run_suite(warehouse, "silver", _silver_findings(layers), _silver_profiles(layers))
+    return run_suite(warehouse, "silver", *_silver_plans(layers))
 
 
 def run_gold_checks(star: Star, warehouse: Warehouse) -> DataFrame:
     """Run the three integrity checks of the star."""
     checked = {"fact_orphans": star.sales, "dim_customer_key": star.customers, "dim_product_key": star.products}
-    return run_suite(warehouse, "gold", _gold_findings(star), checked=checked)
+    return run_suite(warehouse, "gold", _gold_findings(lambda: star), checked=checked)
 
 
 def run_all_checks(layers: Layers, warehouse: Warehouse) -> DataFrame:
     """Run the checks of both layers as one suite."""
-    star, findings = concurrently(layers.spark, lambda step: step(), [layers.star, partial(_silver_findings, layers)])
-    return run_suite(warehouse, "warehouse", {**_gold_findings(star), **findings}, _silver_profiles(layers))
+    findings, profiles = _silver_plans(layers)
+    return run_suite(warehouse, "warehouse", {**_gold_findings(_once(layers.star)), **findings}, profiles)
