@@ -47,13 +47,17 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a new file that appears whole or not at all. An existing file is an error."""
-        draft = self._child(f".{name}.{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+        draft = f".{name}.{uuid.uuid4().hex}"
+        stream = self._files.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(draft, self._child(name)):
+        self.commit(draft, name)
+
+    def commit(self, draft: str, name: str) -> None:
+        """Give a file or folder that the caller has just written its final name, which must be free."""
+        if self.has(name) or not self._files.rename(self._child(draft), self._child(name)):
             raise FileExistsError(f"{self.path}/{name} was created by another writer")
 
     def size(self, name: str) -> int:
