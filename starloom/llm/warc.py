@@ -3,7 +3,7 @@
 Records are sorted into ranges of address and page id. The ranges are cut at keys chosen by hash, not by
 Spark's random sample, so the same pages give the same bytes in the same files on any cluster. A task
 writes each file under a temporary name and then renames it; a retry can only replace a file by its equal.
-The manifest is written last, and readers see only what it lists.
+The manifest is committed last, in the same way, and readers see only what it lists.
 
 Tasks reach the folder through PyArrow, so it can be a shared mount, HDFS, S3, GCS or Azure storage.
 """
@@ -104,7 +104,9 @@ def write_warc(pages: DataFrame, folder: str, settings: ArchiveSettings) -> Data
         .sortWithinPartitions("shard", *_ORDER)
     )
     files = stage(ranged.mapInArrow(partial(_write_shards, target.path, settings), MANIFEST_SCHEMA))
-    files.repartition(1).sortWithinPartitions("file").write.json(f"{target.path}/{MANIFEST}")
+    draft = f".{MANIFEST}.{uuid.uuid4().hex}.open"
+    files.repartition(1).sortWithinPartitions("file").write.json(f"{target.path}/{draft}")
+    target.commit(draft, MANIFEST)
     return read_manifest(spark, folder)
 
 

@@ -13,12 +13,13 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 
 from starloom.llm.jobs import archived_pages
 from starloom.llm.warc import ArchiveSettings, read_manifest, read_warc, write_warc
 from starloom.llm.warc_records import read_pages
 from tests.llm.support import prose, sample_rows, with_clashing_columns
-from tests.support import bag, frame, sample_dir, tuples
+from tests.support import Crash, bag, frame, sample_dir, tuples
 
 SETTINGS = ArchiveSettings(datetime(2026, 1, 1), shard_bytes=150_000, max_file_bytes=20_000)
 ROWS = [(n, f"http://{'hot' if n % 3 else n}.example/", " ".join(prose(n % 200, 40))) for n in range(300)]
@@ -90,6 +91,20 @@ def test_a_rerun_after_a_failure_writes_the_same_bytes_from_any_partitioning(spa
         write_warc(pages(spark), str(tmp_path), SETTINGS)
 
 
+def test_an_interrupted_manifest_is_not_taken_for_an_empty_archive(spark, tmp_path, monkeypatch):
+    def start_and_crash(writer: DataFrameWriter, path: str) -> None:
+        Path(path.removeprefix("file:"), "_temporary").mkdir(parents=True)
+        raise Crash
+
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(DataFrameWriter, "json", start_and_crash)
+        write_warc(pages(spark, ROWS[:5]), str(tmp_path), SETTINGS)
+    with pytest.raises(PySparkException, match="PATH_NOT_FOUND"):
+        read_warc(spark, str(tmp_path))
+    write_warc(pages(spark, ROWS[:5]), str(tmp_path), SETTINGS)
+    assert read_back(spark, tmp_path) == expected_records(ROWS[:5])
+
+
 def test_damage_is_noticed(archive):
     records = gzip.decompress(next(iter(contents(archive).values())))
     for damaged in (records[:-10], records.replace(b"200 OK", b"200 KO"), records[1:]):
