@@ -3,16 +3,23 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
+from contextlib import closing
+from functools import lru_cache
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
+from pyspark import SparkContext
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType, TimestampType
 
 # The calling process looks into at most so many files. Rows that lie in more are taken to be large.
 MAX_INSPECTED_FILES = 256
 
 # What a row in a hash table takes besides its values: a header, and a slot for each column.
 _ROW_BYTES, _SLOT_BYTES = 16, 8
+_FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType, TimestampNTZType)
 
 
 def stored_rows(rows: DataFrame) -> int | None:
@@ -20,20 +27,10 @@ def stored_rows(rows: DataFrame) -> int | None:
     files = rows.inputFiles()
     if len(files) > MAX_INSPECTED_FILES:
         return None
-    context = rows.sparkSession.sparkContext
-    settings = context._jsc.hadoopConfiguration()
-    locate = getattr(context._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath
-    open_file = getattr(context._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open
-    options = getattr(context._jvm, "org.apache.parquet.HadoopReadOptions").builder(settings).build()
-    count = 0
-    for path in _paths(rows, files):
-        try:
-            reader = open_file(locate(path, settings), options)
-        except (Py4JJavaError, PySparkException):
-            return None
-        count += reader.getRecordCount()
-        reader.close()
-    return count
+    try:
+        return sum(reader.getRecordCount() for reader in _readers(rows.sparkSession.sparkContext, files))
+    except (Py4JJavaError, PySparkException):
+        return None
 
 
 def count_stored(table: DataFrame) -> int:
@@ -43,29 +40,69 @@ def count_stored(table: DataFrame) -> int:
 
 
 def fits_in(rows: DataFrame, limit: int) -> bool:
-    """Whether the rows are known to take at most ``limit`` bytes in memory.
+    """Whether the rows are known to take no more than about ``limit`` bytes in memory.
 
     Spark's own estimate goes by file size, and millions of equal rows compress to almost nothing. So
-    the number of stored rows times their decoded width has to fit as well.
+    the number of stored rows times their decoded width has to fit as well. As a text may be far longer than
+    its type suggests, so do the decoded texts of the files. Together they can reach twice the limit at worst.
     """
     plan = rows._jdf.queryExecution().optimizedPlan()
     # A micro-batch keeps the estimate of its files, but no longer names them.
     if int(str(plan.stats().sizeInBytes())) > limit or "LogicalRDD" in plan.collectLeaves().toString():
         return False
     count, width = stored_rows(rows), _ROW_BYTES + _SLOT_BYTES * len(rows.columns) + plan.schema().defaultSize()
-    return count is not None and count * width <= limit
+    if count is None or count * width > limit:
+        return False
+    if all(isinstance(column.dataType, _FIXED_WIDTH) for column in rows.schema):
+        return True
+    context, files = rows.sparkSession.sparkContext, rows.inputFiles()
+    return sum(_text_bytes(context, *version) for version in zip(files, _modified(context, files))) <= limit
 
 
 def fingerprint(rows: DataFrame) -> str:
     """A short text that changes when the rows come from other files, or from files that were modified."""
     files = sorted(rows.inputFiles())
-    settings = rows.sparkSession.sparkContext._jsc.hadoopConfiguration()
-    inspected = _paths(rows, files[:MAX_INSPECTED_FILES])
-    times = [path.getFileSystem(settings).getFileStatus(path).getModificationTime() for path in inspected]
+    times = _modified(rows.sparkSession.sparkContext, files[:MAX_INSPECTED_FILES])
     return hashlib.sha256(repr((files, times)).encode()).hexdigest()[:16]
 
 
-def _paths(rows: DataFrame, files: list[str]) -> list:
-    jvm = rows.sparkSession.sparkContext._jvm
+@lru_cache(maxsize=16 * MAX_INSPECTED_FILES)
+def _text_bytes(context: SparkContext, file: str, modified: int) -> int:
+    """The decoded size of a file's texts as of the time ``modified``.
+
+    Older writers do not record it, and then the size of the uncompressed pages stands in.
+    """
+    size = 0
+    for reader in _readers(context, [file]):
+        for chunk in (chunk for group in _items(reader.getRowGroups()) for chunk in _items(group.getColumns())):
+            if (recorded := chunk.getSizeStatistics()) is not None:
+                size += recorded.getUnencodedByteArrayDataBytes().orElse(0)
+            elif chunk.getType().name() == "BINARY":
+                size += chunk.getTotalUncompressedSize()
+    return size
+
+
+def _items(values: JavaObject) -> Iterator[JavaObject]:
+    """By index, because a Java iterator ends with an exception that is slow to cross into Python."""
+    return map(values.get, range(values.size()))
+
+
+def _readers(context: SparkContext, files: list[str]) -> Iterator[JavaObject]:
+    settings = context._jsc.hadoopConfiguration()
+    locate = getattr(context._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath
+    open_file = getattr(context._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open
+    options = getattr(context._jvm, "org.apache.parquet.HadoopReadOptions").builder(settings).build()
+    for path in _paths(context, files):
+        with closing(open_file(locate(path, settings), options)) as reader:
+            yield reader
+
+
+def _modified(context: SparkContext, files: list[str]) -> list[int]:
+    settings = context._jsc.hadoopConfiguration()
+    return [path.getFileSystem(settings).getFileStatus(path).getModificationTime() for path in _paths(context, files)]
+
+
+def _paths(context: SparkContext, files: list[str]) -> list[JavaObject]:
+    jvm = context._jvm
     new_path, new_uri = getattr(jvm, "org.apache.hadoop.fs.Path"), getattr(jvm, "java.net.URI")
     return [new_path(new_uri(file)) for file in files]
