@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from starloom.session import build_session
+from starloom.sources.schemas import DEMOGRAPHICS, LOCATIONS
 from starloom.sources.warehouse import Warehouse
 from tests.odd_data import odd_tables
 from tests.support import write_tables
@@ -35,11 +36,32 @@ def odd_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
 
 
+@pytest.fixture(scope="session")
+def shop_dir(tmp_path_factory):
+    """The awkward tables, with a few made-up ERP rows that repeat customers but make none a frequent key."""
+    erp = {DEMOGRAPHICS: [("NASKN1", None, "F")], LOCATIONS: [(f"KN-{n // 2}", "DE") for n in range(100)]}
+    return write_tables(tmp_path_factory.mktemp("shop"), odd_tables() | erp)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def small_broadcasts(spark):
+    """A few hundred keys are already too many to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def as_if_long(as_if_large, monkeypatch):
+    """Every stored table counts as long enough to be packed for a lookup."""
+    monkeypatch.setattr("starloom.operators.joins.MIN_PACKED_ROWS", 0)
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Plan as on a cluster: nothing is small enough to broadcast, and partitions are not merged."""

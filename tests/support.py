@@ -129,6 +129,18 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
     plans += [run.physicalPlanDescription() for run in takewhile(lambda run: run.executionId() > earlier, executions())]
 
 
+def rows_passed_to(monkeypatch, module: object, name: str) -> list[int]:
+    """Gives a list that gains the number of rows in the first argument of each later call of a function."""
+    function, counts = getattr(module, name), []
+
+    def counting(rows: DataFrame, *arguments, **options):
+        counts.append(rows.count())
+        return function(rows, *arguments, **options)
+
+    monkeypatch.setattr(module, name, counting)
+    return counts
+
+
 class Crash(Exception):
     """Stands for the process dying."""
 
