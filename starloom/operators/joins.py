@@ -12,11 +12,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import ColumnOrName, as_column, quotient
+from starloom.operators.packed import can_pack, packed_left_join
 from starloom.operators.skew import broadcast_join, fits_broadcast, frequent_keys, shuffle_join, skew_join
+from starloom.sources.sizes import count_stored
 
 # How many consecutive versions of a key travel in one row of an as-of join.
 VERSIONS_PER_PAGE = 32
 
+# Packing pays from so many rows on. A bucket then gets about so many of them at most, and of the lookup table.
+MIN_PACKED_ROWS = 400_000
+BUCKET_ROWS = 4_000_000
+BUCKET_TABLE_ROWS = 250_000
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -49,6 +56,31 @@ def enrich(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     return rows
 
 
+def enrich_stored(rows: DataFrame, *lookups: Lookup, spent: Sequence[str | None] = ()) -> DataFrame:
+    """``enrich`` for a long stored table, which takes far fewer bytes to shuffle because its rows travel packed.
+
+    Spark cannot prune columns from packed rows, so select those that are needed first. ``spent`` names,
+    lookup by lookup, a column to drop once the row key is taken from it. A lookup table with frequent keys of
+    its own is not packed, as those keys have to be split.
+    """
+    tables = [lookup.table.select(as_column(lookup.table_key).alias("_key"), *lookup.columns) for lookup in lookups]
+    large = [index for index, table in enumerate(tables) if not fits_broadcast(table)]
+    if not large or (length := count_stored(rows)) < MIN_PACKED_ROWS:
+        return enrich(rows, *lookups).drop(*filter(None, spent))
+    least_buckets = max(rows.sparkSession.sparkContext.defaultParallelism, length // BUCKET_ROWS + 1)
+    counts = dict(zip(large, frequent_keys(rows, *(lookups[index].row_key for index in large))))
+    for index, (lookup, table) in enumerate(zip(lookups, tables)):
+        rows = rows.select("*", as_column(lookup.row_key).alias("_key")).drop(*filter(None, spent[index : index + 1]))
+        if index not in large:
+            rows = broadcast_join(rows, table, "_key", "left").drop("_key")
+        elif can_pack(rows, table, "_key") and not frequent_keys(table, "_key")[0]:
+            buckets = max(least_buckets, count_stored(table) // BUCKET_TABLE_ROWS + 1)
+            rows = packed_left_join(rows, table, "_key", buckets, counts[index])
+        else:
+            rows = shuffle_join(rows, [table], "_key", "left", left_counts=counts[index]).drop("_key")
+    return rows
+
+
 def enrich_as_of(rows: DataFrame, lookup: Lookup, day: str, valid_from: str) -> DataFrame:
     """Add the columns of the newest version that is valid from ``day`` or earlier, or nulls.
 

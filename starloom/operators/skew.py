@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from starloom.functions.columns import ColumnOrName, as_column
-from starloom.session import concurrently, shuffle_partitions
+from starloom.session import broadcast_threshold, concurrently, shuffle_partitions
 from starloom.sources.sizes import fits_in
 
 JoinType = Literal["inner", "left", "semi", "anti"]
@@ -45,7 +45,7 @@ def salt(shares: int, *columns: str) -> Column:
 
 def fits_broadcast(rows: DataFrame, parts: int = 1) -> bool:
     """Whether the decoded rows, or each of their ``parts``, are known to be within the broadcast threshold."""
-    return fits_in(rows, parts * rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold())
+    return fits_in(rows, parts * broadcast_threshold(rows.sparkSession))
 
 
 def frequent_keys(rows: DataFrame, *keys: ColumnOrName) -> list[KeyCounts]:
@@ -66,6 +66,11 @@ def frequent_keys(rows: DataFrame, *keys: ColumnOrName) -> list[KeyCounts]:
     return counts
 
 
+def is_crowded(rows: DataFrame, key: str, counts: KeyCounts) -> Column:
+    """Whether a row's key is null, or hot by the ``counts`` from ``frequent_keys``."""
+    return F.isnull(key) | _is_among(rows, key, _hot(counts))
+
+
 def skew_join(
     left: DataFrame,
     right: DataFrame,

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from starloom.functions.columns import ColumnOrName
 from starloom.functions.text import match_key, prefer
-from starloom.operators.joins import Lookup, enrich
+from starloom.operators.joins import Lookup, enrich, enrich_stored
 from starloom.operators.ordering import number_rows
 from starloom.operators.rows import project
 from starloom.operators.versions import current
@@ -109,7 +109,10 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame, keep
 
     A line that matches nothing stays, with a null key.
     """
-    keyed = enrich(sales, by_sold_product(products, ["product_key"]), by_buyer(customers, ["customer_key"]))
+    business_keys = "sls_prd_key", "sls_cust_id"
+    lines = sales.select(*dict.fromkeys([*LINE_COLUMNS.values(), *business_keys, *keep]))
+    lookups = by_sold_product(products, ["product_key"]), by_buyer(customers, ["customer_key"])
+    keyed = enrich_stored(lines, *lookups, spent=[None if name in keep else name for name in business_keys])
     order_number, *details = LINE_COLUMNS
     named = keyed.withColumnsRenamed({source: name for name, source in LINE_COLUMNS.items()})
     return named.select(order_number, "product_key", "customer_key", *details, *keep)
