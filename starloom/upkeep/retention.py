@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starloom.clock import Clock
 from starloom.identity.golden import erp_profiles, linked_records, repaired_number
 from starloom.operators.checks import presence
-from starloom.operators.joins import Lookup, enrich
+from starloom.operators.joins import Lookup, enrich_stored
 from starloom.operators.skew import skew_join
 from starloom.plans import build
 from starloom.plans.layers import STAR_INPUTS, Layers, StoredLayers
@@ -74,7 +74,7 @@ def _remaining(layers: Layers, lapsed: DataFrame) -> Callable[[str], DataFrame]:
     def remaining(table: str) -> DataFrame:
         raw = layers.bronze(table)
         if table == SALES:
-            lines = enrich(raw, presence(Lookup(lapsed, "sls_cust_id", "cst_id"), "erased"))
+            lines = enrich_stored(raw, presence(Lookup(lapsed, "sls_cust_id", "cst_id"), "erased"))
             return lines.withColumn("sls_cust_id", F.when(F.isnull("erased"), F.col("sls_cust_id"))).drop("erased")
         if table in identifiers:
             name, value = identifiers[table]
