@@ -7,28 +7,41 @@ linear in the basket's size.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.columns import quotient
 from starloom.operators.baskets import Baskets, both_ways, tiled_pairs
-from starloom.operators.joins import Lookup, enrich
+from starloom.operators.joins import Lookup, enrich, enrich_stored
+from starloom.operators.ordering import number_rows
 from starloom.operators.rows import union_all
-from starloom.operators.skew import repeated_join, skew_join
+from starloom.operators.skew import fits_broadcast, repeated_join, skew_join
+from starloom.session import broadcast_threshold
 from starloom.sources.scratch import stage
 
 ITERATIONS_PER_CHECKPOINT = 5
 
+# In arrays of consecutive nodes a rate takes 8 bytes. Broadcasting those spares a shuffle of all links in every
+# iteration, which is worth several times the session's broadcast threshold.
+NODES_PER_PAGE = 256
+RATE_BYTES = 8
+PAGED_THRESHOLDS = 6
+
 
 def page_rank(baskets: Baskets, iterations: int, damping: float) -> DataFrame:
     """Each ``item`` that has a neighbour, its number of ``neighbours`` and its ``score``. Scores add up to 1."""
-    weights = baskets.small_pairs().groupBy("a", "b").agg(F.count("*").alias("weight"))
-    edges = both_ways(stage(weights), "weight")
+    weights = stage(baskets.small_pairs().groupBy("a", "b").agg(F.count("*").alias("weight")))
     pools = None if baskets.large is None else baskets.large.where("size > 1")
     # The iterations join and group on integers, which is several times faster than on text.
-    nodes = stage(_nodes(edges, pools).withColumn("node", F.monotonically_increasing_id()))
+    nodes = number_rows(stage(_nodes(both_ways(weights, "weight"), pools)), ["item"], "node")
     as_node = Lookup(nodes, "item", "item", ["node"])
-    as_target = Lookup(nodes, "neighbour", "item", [F.col("node").alias("target")])
-    links = stage(enrich(edges, as_node, as_target).select("node", "target", "weight").sortWithinPartitions("target"))
+    ends = [Lookup(nodes, end, "item", [F.col("node").alias(f"node_{end}")]) for end in "ab"]
+    numbered = enrich_stored(weights, *ends, spent=["a", "b"]).withColumnsRenamed({"node_a": "a", "node_b": "b"})
+    links = both_ways(numbered, "weight").toDF("node", "target", "weight")
+    # Stored by target, a node's inflows are added up before they are shuffled.
+    links = stage(links.hint("rebalance", F.col("target")).sortWithinPartitions("target", "node"))
     members = None if pools is None else stage(enrich(pools, as_node).select("basket", "node"))
     scores = _iterate(nodes.select("node", "strength"), links, members, iterations, damping)
     return nodes.join(scores, "node").select("item", "neighbours", "score")
@@ -37,8 +50,9 @@ def page_rank(baskets: Baskets, iterations: int, damping: float) -> DataFrame:
 def _iterate(
     strengths: DataFrame, links: DataFrame, members: DataFrame | None, iterations: int, damping: float
 ) -> DataFrame:
-    start = 1 / max(strengths.count(), 1)
-    along_links = repeated_join(links, "node", sized_like=strengths)
+    nodes = strengths.count()
+    start = 1 / max(nodes, 1)
+    along_links = _rate_lookup(links, strengths, nodes)
     if members is not None:
         into_pools = repeated_join(members, "node", sized_like=strengths)
         out_of_pools = repeated_join(members, "basket", sized_like=stage(members.groupBy("basket").count()))
@@ -62,6 +76,20 @@ def _iterate(
     return scores.select("node", "score")
 
 
+def _rate_lookup(links: DataFrame, strengths: DataFrame, nodes: int) -> Callable[[DataFrame], DataFrame]:
+    """How each link gets the ``rate`` of its ``node``, from a table that has every node from 1 to ``nodes``."""
+    if fits_broadcast(strengths) or nodes * RATE_BYTES > PAGED_THRESHOLDS * broadcast_threshold(links.sparkSession):
+        return repeated_join(links, "node", sized_like=strengths)
+    page, place = quotient(F.col("node") - 1, NODES_PER_PAGE), ((F.col("node") - 1) % NODES_PER_PAGE).cast("int")
+    in_order = F.sort_array(F.collect_list(F.struct("node", "rate")))["rate"]
+
+    def look_up(rates: DataFrame) -> DataFrame:
+        pages = rates.groupBy(page.alias("page")).agg(in_order.alias("rates"))
+        return links.withColumn("page", page).join(F.broadcast(pages), "page").withColumn("rate", F.get("rates", place))
+
+    return look_up
+
+
 def _nodes(edges: DataFrame, pools: DataFrame | None) -> DataFrame:
     """Each item's total edge weight, ``strength``, and its number of distinct ``neighbours``."""
     if pools is None:
