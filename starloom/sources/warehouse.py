@@ -146,7 +146,7 @@ class Warehouse:
         folder = f"{name.replace('.', '/')}/load=v{load_id}"
         self._written.add(folder)
         writer = rows.write.option("maxRecordsPerFile", rows_per_file) if rows_per_file else rows.write
-        writer.parquet(f"{self.root}/{folder}", partitionBy=partition_by)
+        writer.parquet(f"{self.root}/{folder}", partitionBy=partition_by, compression="zstd")
         if partition_by is None:
             return TableVersion(_ddl(rows), [folder], load_id=load_id)
         partitions = Folder(self.spark, f"{self.root}/{folder}").names(f"{partition_by}=*")
