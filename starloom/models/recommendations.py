@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from starloom.functions.columns import total
 from starloom.operators.baskets import Baskets, both_ways, frequent_pairs
+from starloom.operators.joins import Lookup, enrich, enrich_stored
 from starloom.operators.ordering import number_rows
 from starloom.operators.rows import project, require_keys, union_all
-from starloom.operators.skew import skew_join
+from starloom.operators.skew import broadcast_join, frequent_keys, is_crowded, salt_count, skew_join
 from starloom.reports.lines import purchases
 from starloom.session import concurrently
 from starloom.sources.scratch import stage
@@ -36,54 +37,74 @@ SCORE_UNIT = 1_000_000
 BEST_SELLERS = 40
 RANKS_PER_ROW = 1_000
 
+_LIST_KEY = ("customer_id", "list_position")
+
 
 def recommend(lines: DataFrame, cutoff: date, list_length: int = 10) -> DataFrame:
     """For each customer, the best products that they had not bought, learned from purchases before ``cutoff``."""
     history = require_keys(purchases(lines), ["product_number"]).where(F.col("order_date") < F.lit(cutoff))
-    buyers = history.groupBy("product_number").agg(F.count_distinct("customer_id").alias("buyers"))
+    bought, rules = concurrently(
+        lines.sparkSession, lambda plan: stage(plan(history)), [_bought_products, _association_rules]
+    )
+    buyers = bought.groupBy("product_number").agg(F.count("*").alias("buyers"))
     catalogue = number_rows(buyers, [F.desc("buyers"), "product_number"], "item")
     products, all_purchases = catalogue.agg(F.count("*"), total("buyers")).first()
 
     # From here on, a product is known by its popularity rank.
-    ranks = catalogue.select("product_number", "item")
-    ranked = stage(skew_join(history, ranks, "product_number").select("customer_id", "order_number", "item"))
-    owned, rules = concurrently(
-        lines.sparkSession, lambda plan: stage(plan(ranked)), [_owned_products, _association_rules]
-    )
+    rank = Lookup(catalogue, "product_number", "product_number", ["item"])
+    partner_rank = Lookup(catalogue, "partner", "product_number", [F.col("item").alias("suggested"), "buyers"])
+    rules = stage(enrich(rules, rank, partner_rank).select("item", "suggested", "buyers", "evidence"))
+    # Sorted, so that most of a customer's evidence is added up in one task before it is shuffled.
+    owned = stage(enrich_stored(bought, rank, spent=["product_number"]).orderBy("customer_id", "item"))
+    suggestions = enrich_stored(owned, Lookup(rules, "item", "item", rules.columns[1:]), spent=["item"])
     evidence = union_all(
         [
-            skew_join(owned, rules, "item").select("customer_id", F.col("suggested").alias("item"), "evidence"),
-            _popular_candidates(owned, products, list_length).withColumn("evidence", F.lit(0)),
-            owned.withColumn("evidence", F.lit(None)),
+            suggestions.where(F.isnotnull("suggested")).withColumnRenamed("suggested", "item"),
+            _with_buyers(_popular_candidates(owned, products, list_length), catalogue).withColumn("evidence", F.lit(0)),
+            owned.withColumns({"buyers": F.lit(0), "evidence": F.lit(None)}),
         ]
     )
+    # A customer's candidates meet in one task, which passes on only the best. Those of a hot one are split.
+    is_hot = is_crowded(owned, "customer_id", frequent_keys(owned, "customer_id")[0])
     candidates = (
-        evidence.groupBy("customer_id", "item")
-        .agg(F.sum("evidence").alias("evidence"), F.bool_or(F.isnull("evidence")).alias("is_owned"))
+        evidence.withColumn("share", F.when(is_hot, F.col("item") % salt_count(owned)).otherwise(0))
+        .repartition("customer_id", "share")
+        .groupBy("customer_id", "share", "item")
+        .agg(
+            F.sum("evidence").alias("evidence"),
+            F.max("buyers").alias("buyers"),
+            F.bool_or(F.isnull("evidence")).alias("is_owned"),
+        )
         .where(~F.col("is_owned"))
     )
     score = F.col("evidence") / SCORE_UNIT + F.col("buyers") * (POPULARITY_WEIGHT / max(all_purchases, 1))
     position = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "item"))
-    return (
-        skew_join(candidates, catalogue, "item", left_keys=evidence)
-        .withColumn("score", score)
-        .select("customer_id", position.alias("list_position"), "product_number", "score")
-        .where(F.col("list_position") <= list_length)
-    )
+    placed = candidates.withColumn("score", score).withColumn("list_position", position)
+    lists = stage(placed.where(F.col("list_position") <= list_length).select(*_LIST_KEY, "item", "score"))
+    named = enrich_stored(lists, Lookup(catalogue, "item", "item", ["product_number"]), spent=["item"])
+    return named.select(*_LIST_KEY, "product_number", "score")
+
+
+def _with_buyers(candidates: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Nearly all popular candidates are best sellers, which are few enough to broadcast."""
+    buyers, is_best_seller = catalogue.select("item", "buyers"), F.col("item") <= BEST_SELLERS
+    usual = broadcast_join(candidates, buyers.where(is_best_seller), "item", "inner")
+    return usual.union(skew_join(stage(candidates.where(~is_best_seller)), buyers, "item"))
 
 
-def _owned_products(ranked: DataFrame) -> DataFrame:
-    """Sorted, so that most of a customer's evidence is added up in one task before it is shuffled."""
-    key = ["customer_id", "item"]
-    return ranked.select(key).distinct().orderBy(key)
+def _bought_products(history: DataFrame) -> DataFrame:
+    """Each product's distinct buyers. Sorted, they take little room."""
+    key = ["product_number", "customer_id"]
+    return history.select(key).distinct().sortWithinPartitions(key)
 
 
-def _association_rules(ranked: DataFrame) -> DataFrame:
-    orders = Baskets.of(ranked.withColumnRenamed("order_number", "basket"))
-    pairs = both_ways(frequent_pairs(orders, MIN_ORDERS).withColumnRenamed("baskets", "shared"), "shared")
+def _association_rules(history: DataFrame) -> DataFrame:
+    orders = Baskets.of(project(history, {"basket": "order_number", "item": "product_number"}))
+    pairs = both_ways(stage(frequent_pairs(orders, MIN_ORDERS)).withColumnRenamed("baskets", "shared"), "shared")
     confidence = F.col("shared") / F.col("baskets")
-    rules = skew_join(pairs, orders.item_counts(), "item").where(confidence >= MIN_CONFIDENCE)
-    return project(rules, {"item": "item", "suggested": "neighbour", "evidence": F.floor(confidence * SCORE_UNIT)})
+    rules = skew_join(pairs, stage(orders.item_counts()), "item").where(confidence >= MIN_CONFIDENCE)
+    evidence = F.floor(confidence * SCORE_UNIT)
+    return project(rules, {"product_number": "item", "partner": "neighbour", "evidence": evidence})
 
 
 def _popular_candidates(owned: DataFrame, products: int, list_length: int) -> DataFrame:
