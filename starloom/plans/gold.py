@@ -130,4 +130,4 @@ class Star:
         """Every fact row with the chosen columns of its customer and product."""
         sides = [(self.customers, "customer_key", customer_columns), (self.products, "product_key", product_columns)]
         lookups = [Lookup(table, key, key, [name for name in columns if name != key]) for table, key, columns in sides]
-        return enrich(self.sales, *(lookup for lookup in lookups if lookup.columns))
+        return enrich_stored(self.sales, *(lookup for lookup in lookups if lookup.columns))
