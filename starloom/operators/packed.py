@@ -1,25 +1,30 @@
 """A lookup for long tables, whose rows cross the shuffle as compressed blocks of columns.
 
 Shuffled one by one, order lines take about three times the bytes that they take in Parquet. So each task
-packs its rows by bucket, and Spark brings a bucket's blocks together with its part of the lookup table.
+packs its rows by bucket, and Spark brings a bucket's blocks together with its share of each lookup table.
+There is a bucket for every combination of shares, so the rows meet several tables in one shuffle.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
+from math import prod
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from starloom.functions.columns import quotient
+from starloom.operators.rows import union_all
 from starloom.operators.skew import KeyCounts, is_crowded, salt
 
 # Executors get the functions below with their tasks, and need not have the library installed.
@@ -33,6 +38,16 @@ _KEY_TYPES = {"string", "int", "bigint"}
 _VALUE_TYPES = _KEY_TYPES | {"boolean", "date", "double"}
 
 
+@dataclass(frozen=True)
+class SharedTable:
+    """A lookup table to be cut into ``shares`` by ``key``. ``left_counts`` has the long table's frequent keys."""
+
+    rows: DataFrame
+    key: str
+    shares: int
+    left_counts: KeyCounts
+
+
 def can_pack(left: DataFrame, right: DataFrame, key: str) -> bool:
     """Whether all columns are plain values, and Arrow compares the keys as Spark does."""
     kinds = {field.dataType.simpleString() for field in (*left.schema, *right.schema)}
@@ -40,24 +55,44 @@ def can_pack(left: DataFrame, right: DataFrame, key: str) -> bool:
     return kinds <= _VALUE_TYPES and key_type.simpleString() in _KEY_TYPES and key_type == right.schema[key].dataType
 
 
-def packed_left_join(left: DataFrame, right: DataFrame, key: str, buckets: int, left_counts: KeyCounts) -> DataFrame:
-    """Left-join on ``key``, which is dropped. Null matches nothing. A task holds one bucket of ``right``.
+def packed_left_join(left: DataFrame, rights: Sequence[SharedTable]) -> DataFrame:
+    """Left-join each table on its own key, which is dropped. Null matches nothing. A task holds one share of each.
 
-    Left rows with a hot or null key stay as widely spread as they arrive, and their matches go to every bucket.
+    Left rows with a hot or null key stay as widely spread as they arrive, and their matches go into every share.
     """
-    crowded, home = is_crowded(left, key, left_counts), F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-    homes = F.when(crowded, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(home))
-    sides = [
-        right.where(F.isnotnull(key)).withColumn("_bucket", F.explode(homes)),
-        left.withColumn("_bucket", F.when(crowded, salt(buckets)).otherwise(home)),
-    ]
-    rights, lefts = (side.mapInArrow(_pack, "bucket int, block binary") for side in sides)
-    blocks = rights.withColumn("is_left", F.lit(False)).union(lefts.withColumn("is_left", F.lit(True)))
-    schema = left.drop(key).schema.toNullable()
-    for field in right.drop(key).schema:
-        schema.add(field.name, field.dataType)
-    join = partial(_join_buckets, key, to_arrow_schema(right.schema.toNullable()))
-    return blocks.repartitionById(buckets, "bucket").sortWithinPartitions("bucket", "is_left").mapInArrow(join, schema)
+    buckets = prod(right.shares for right in rights)
+    schema = left.drop(*(right.key for right in rights)).schema.toNullable()
+    sides, bucket, stride = [], F.lit(0), 1
+    for right in rights:
+        crowded = is_crowded(left, right.key, right.left_counts)
+        bucket += stride * F.when(crowded, _share_in(salt(buckets), right, stride)).otherwise(_home(right))
+        sides.append(_dealt_blocks(right, crowded, stride, buckets))
+        stride *= right.shares
+        for field in right.rows.drop(right.key).schema:
+            schema.add(field.name, field.dataType)
+    sides.append(left.withColumn("_bucket", bucket).mapInArrow(_pack, "bucket int, block binary"))
+    blocks = union_all(side.withColumn("side", F.lit(index)) for index, side in enumerate(sides))
+    join = partial(_join_buckets, {right.key: to_arrow_schema(right.rows.schema.toNullable()) for right in rights})
+    return blocks.repartitionById(buckets, "bucket").sortWithinPartitions("bucket", "side").mapInArrow(join, schema)
+
+
+def _home(right: SharedTable) -> Column:
+    """The key's name is hashed too, so that rows fill all buckets even if their keys equal one another."""
+    return F.pmod(F.xxhash64(right.key, F.lit(right.key)), F.lit(right.shares)).cast("int")
+
+
+def _share_in(bucket: Column, right: SharedTable, stride: int) -> Column:
+    """A bucket's number has a digit for each table, which is the share that it holds. ``stride`` is its weight."""
+    return (quotient(bucket, stride) % right.shares).cast("int")
+
+
+def _dealt_blocks(right: SharedTable, crowded: Column, stride: int, buckets: int) -> DataFrame:
+    """Pack each share once, and copy its blocks to the buckets that hold it."""
+    shares = F.when(crowded, F.sequence(F.lit(0), F.lit(right.shares - 1))).otherwise(F.array(_home(right)))
+    rows = right.rows.where(F.isnotnull(right.key)).withColumn("_bucket", F.explode(shares))
+    numbers = F.sequence(F.lit(0), F.lit(buckets - 1))
+    holders = F.filter(numbers, lambda bucket: _share_in(bucket, right, stride) == F.col("share"))
+    return rows.mapInArrow(_pack, "share int, block binary").select(F.explode(holders).alias("bucket"), "block")
 
 
 def _chunks(tables: Iterable[pa.Table]) -> Iterator[pa.Table]:
@@ -83,19 +118,23 @@ def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"bucket": pa.array([bucket], pa.int32()), "block": [block.getvalue().to_pybytes()]})
 
 
-def _join_buckets(key: str, right_schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _join_buckets(schemas: dict[str, pa.Schema], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A bucket's sides arrive in order: the lookup tables, whose ``schemas`` are listed by key, and then the rows."""
     blocks = (batch.slice(index, 1).to_pylist()[0] for batch in batches for index in range(len(batch)))
     for _, bucket in groupby(blocks, lambda block: block["bucket"]):
-        right = right_schema.empty_table()
-        for is_left, side in groupby(bucket, lambda block: block["is_left"]):
+        rights = [schema.empty_table() for schema in schemas.values()]
+        for number, side in groupby(bucket, lambda block: block["side"]):
             tables = (pq.ParquetFile(pa.BufferReader(block["block"])).read(use_threads=False) for block in side)
-            if is_left:
-                yield from _left_join(_chunks(tables), right, key)
-            else:
-                right = pa.concat_tables(tables)
+            if number < len(rights):
+                rights[number] = pa.concat_tables(tables)
+                continue
+            for key, right in zip(schemas, rights):
+                tables = _left_join(_chunks(tables), right, key)
+            for table in tables:
+                yield from table.to_batches()
 
 
-def _left_join(chunks: Iterable[pa.Table], right: pa.Table, key: str) -> Iterator[pa.RecordBatch]:
+def _left_join(chunks: Iterable[pa.Table], right: pa.Table, key: str) -> Iterator[pa.Table]:
     """Unlike ``Table.join``, this keeps the rows' order, and its batches stay small however rows multiply."""
     keys = right[key].combine_chunks().dictionary_encode()
     codes, unmatched = keys.indices.to_numpy(), len(keys.dictionary)
@@ -111,4 +150,4 @@ def _left_join(chunks: Iterable[pa.Table], right: pa.Table, key: str) -> Iterato
             own = np.searchsorted(ends, outputs, side="right")
             other = after_last[found[own]] - (ends[own] - outputs)
             columns = [column.take(own) for column in rows.columns] + [column.take(other) for column in values.columns]
-            yield from pa.table(columns, names=rows.column_names + values.column_names).to_batches()
+            yield pa.table(columns, names=rows.column_names + values.column_names)

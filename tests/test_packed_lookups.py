@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.operators.joins import Lookup, enrich_stored
 from starloom.sources.scratch import stage
@@ -27,3 +28,31 @@ def test_a_lookup_table_with_a_hot_key_is_split_instead(spark, as_if_long):
     joined = enrich_stored(left, Lookup(right, "key", "key", ["y"]), spent=["key"])
     assert "MapInArrow" not in physical_plan(joined)
     assert bag(joined) == bag(left.join(right, "key", "left").drop("key"))
+
+
+@pytest.mark.parametrize(
+    ("share_rows", "known", "shuffles"),
+    [(250, "true", 1), (250, "other = 2", 1), (250, "other < 0", 1), (25, "true", 2)],
+)
+def test_two_lookups_share_a_shuffle_unless_copying_the_tables_costs_more(
+    spark, as_if_long, monkeypatch, share_rows, known, shuffles
+):
+    monkeypatch.setattr("starloom.operators.packed.CHUNK_BYTES", 50_000)
+    monkeypatch.setattr("starloom.operators.joins.BUCKET_TABLE_ROWS", share_rows)
+    other = F.expr("CASE x % 4 WHEN 0 THEN 7 WHEN 1 THEN NULL WHEN 2 THEN key ELSE x % 701 END")
+    left, first = stage(crowded(spark, "x").withColumn("other", other.cast("string"))), stage(sparse(spark, "y"))
+    second = first.select(F.col("key").cast("string").alias("other"), (-F.col("y")).alias("z")).where(known)
+    joined = enrich_stored(left, Lookup(first, "key", "key", ["y"]), Lookup(second, "other", "other", ["z"]))
+    assert physical_plan(joined).count("Exchange") == shuffles
+    expected = left.join(first, "key", "left").join(second, "other", "left")
+    assert bag(joined) == bag(expected.select("key", "x", "other", "y", "z"))
+
+
+def test_rows_that_are_hot_in_both_keys_stay_spread(spark, as_if_long, monkeypatch):
+    monkeypatch.setattr("starloom.operators.joins.BUCKET_TABLE_ROWS", 250)
+    table = stage(sparse(spark, "y"))
+    lookups = [Lookup(table, "key", "key", [F.col("y").alias(name)]) for name in ("y", "z")]
+    left = stage(crowded(spark, "x").where("key = 7"))
+    joined = enrich_stored(left, *lookups)
+    assert physical_plan(joined).count("Exchange") == 1
+    assert largest_share(joined) == pytest.approx(largest_share(left))
