@@ -37,6 +37,14 @@ OUTPUT_ROWS = 20_000
 _KEY_TYPES = {"string", "int", "bigint"}
 _VALUE_TYPES = _KEY_TYPES | {"boolean", "date", "double"}
 
+# A dictionary pays less and less as keys grow more varied. These encodings are tried against it, on so many rows.
+TRIAL_ROWS = 5_000
+_ENCODINGS = {
+    pa.string(): ("PLAIN", "DELTA_LENGTH_BYTE_ARRAY", "DELTA_BYTE_ARRAY"),
+    pa.float64(): ("PLAIN", "BYTE_STREAM_SPLIT"),
+    **dict.fromkeys([pa.int32(), pa.int64(), pa.date32()], ("PLAIN", "BYTE_STREAM_SPLIT", "DELTA_BINARY_PACKED")),
+}
+
 
 @dataclass(frozen=True)
 class SharedTable:
@@ -112,10 +120,34 @@ def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         buckets, rows = chunk["_bucket"].to_numpy(), chunk.drop_columns("_bucket")
         order = np.argsort(buckets, kind="stable")
         numbers, starts = np.unique(buckets[order], return_index=True)
-        for bucket, members in zip(numbers, np.split(order, starts[1:])):
-            block = pa.BufferOutputStream()
-            pq.write_table(rows.take(members), block, compression="zstd", write_statistics=False, store_schema=False)
-            yield pa.record_batch({"bucket": pa.array([bucket], pa.int32()), "block": [block.getvalue().to_pybytes()]})
+        groups = np.split(order, starts[1:])
+        encodings = _tightest_encodings(rows.take(max(groups, key=len)[:TRIAL_ROWS]))
+        for bucket, members in zip(numbers, groups):
+            block = _block(rows.take(members), encodings)
+            yield pa.record_batch({"bucket": pa.array([bucket], pa.int32()), "block": [block]})
+
+
+def _tightest_encodings(rows: pa.Table) -> dict[str, str | None]:
+    def tightest(name: str) -> str | None:
+        candidates = None, *_ENCODINGS.get(rows[name].type, ())
+        return min(candidates, key=lambda encoding: len(_block(rows.select([name]), {name: encoding})))
+
+    return {name: tightest(name) for name in rows.column_names}
+
+
+def _block(rows: pa.Table, encodings: dict[str, str | None]) -> bytes:
+    """The rows as Parquet. A column whose encoding is ``None`` gets a dictionary."""
+    block = pa.BufferOutputStream()
+    pq.write_table(
+        rows,
+        block,
+        use_dictionary=[name for name, encoding in encodings.items() if not encoding],
+        column_encoding={name: encoding for name, encoding in encodings.items() if encoding},
+        compression="zstd",
+        write_statistics=False,
+        store_schema=False,
+    )
+    return block.getvalue().to_pybytes()
 
 
 def _join_buckets(schemas: dict[str, pa.Schema], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
