@@ -3,6 +3,7 @@
 Shuffled one by one, order lines take about three times the bytes that they take in Parquet. So each task
 packs its rows by bucket, and Spark brings a bucket's blocks together with its share of each lookup table.
 There is a bucket for every combination of shares, so the rows meet several tables in one shuffle.
+Tables with the same key are cut alike, and count as one in those combinations.
 """
 
 from __future__ import annotations
@@ -47,10 +48,10 @@ _ENCODINGS = {
 
 
 @dataclass(frozen=True)
-class SharedTable:
-    """A lookup table to be cut into ``shares`` by ``key``. ``left_counts`` has the long table's frequent keys."""
+class SharedTables:
+    """Lookup tables to be cut into ``shares`` by ``key``. ``left_counts`` has the long table's frequent keys."""
 
-    rows: DataFrame
+    tables: Sequence[DataFrame]
     key: str
     shares: int
     left_counts: KeyCounts
@@ -63,41 +64,43 @@ def can_pack(left: DataFrame, right: DataFrame, key: str) -> bool:
     return kinds <= _VALUE_TYPES and key_type.simpleString() in _KEY_TYPES and key_type == right.schema[key].dataType
 
 
-def packed_left_join(left: DataFrame, rights: Sequence[SharedTable]) -> DataFrame:
-    """Left-join each table on its own key, which is dropped. Null matches nothing. A task holds one share of each.
+def packed_left_join(left: DataFrame, rights: Sequence[SharedTables]) -> DataFrame:
+    """Left-join each table on its key, which is dropped. Null matches nothing. A task holds one share of each.
 
     Left rows with a hot or null key stay as widely spread as they arrive, and their matches go into every share.
     """
     buckets = prod(right.shares for right in rights)
     schema = left.drop(*(right.key for right in rights)).schema.toNullable()
-    sides, bucket, stride = [], F.lit(0), 1
+    sides, schemas, bucket, stride = [], [], F.lit(0), 1
     for right in rights:
         crowded = is_crowded(left, right.key, right.left_counts)
         bucket += stride * F.when(crowded, _share_in(salt(buckets), right, stride)).otherwise(_home(right))
-        sides.append(_dealt_blocks(right, crowded, stride, buckets))
+        for table in right.tables:
+            sides.append(_dealt_blocks(table, right, crowded, stride, buckets))
+            schemas.append((right.key, to_arrow_schema(table.schema.toNullable())))
+            for field in table.drop(right.key).schema:
+                schema.add(field.name, field.dataType)
         stride *= right.shares
-        for field in right.rows.drop(right.key).schema:
-            schema.add(field.name, field.dataType)
     sides.append(left.withColumn("_bucket", bucket).mapInArrow(_pack, "bucket int, block binary"))
     blocks = union_all(side.withColumn("side", F.lit(index)) for index, side in enumerate(sides))
-    join = partial(_join_buckets, {right.key: to_arrow_schema(right.rows.schema.toNullable()) for right in rights})
+    join = partial(_join_buckets, schemas)
     return blocks.repartitionById(buckets, "bucket").sortWithinPartitions("bucket", "side").mapInArrow(join, schema)
 
 
-def _home(right: SharedTable) -> Column:
+def _home(right: SharedTables) -> Column:
     """The key's name is hashed too, so that rows fill all buckets even if their keys equal one another."""
     return F.pmod(F.xxhash64(right.key, F.lit(right.key)), F.lit(right.shares)).cast("int")
 
 
-def _share_in(bucket: Column, right: SharedTable, stride: int) -> Column:
+def _share_in(bucket: Column, right: SharedTables, stride: int) -> Column:
     """A bucket's number has a digit for each table, which is the share that it holds. ``stride`` is its weight."""
     return (quotient(bucket, stride) % right.shares).cast("int")
 
 
-def _dealt_blocks(right: SharedTable, crowded: Column, stride: int, buckets: int) -> DataFrame:
+def _dealt_blocks(table: DataFrame, right: SharedTables, crowded: Column, stride: int, buckets: int) -> DataFrame:
     """Pack each share once, and copy its blocks to the buckets that hold it."""
     shares = F.when(crowded, F.sequence(F.lit(0), F.lit(right.shares - 1))).otherwise(F.array(_home(right)))
-    rows = right.rows.where(F.isnotnull(right.key)).withColumn("_bucket", F.explode(shares))
+    rows = table.where(F.isnotnull(right.key)).withColumn("_bucket", F.explode(shares))
     numbers = F.sequence(F.lit(0), F.lit(buckets - 1))
     holders = F.filter(numbers, lambda bucket: _share_in(bucket, right, stride) == F.col("share"))
     return rows.mapInArrow(_pack, "share int, block binary").select(F.explode(holders).alias("bucket"), "block")
@@ -150,23 +153,24 @@ def _block(rows: pa.Table, encodings: dict[str, str | None]) -> bytes:
     return block.getvalue().to_pybytes()
 
 
-def _join_buckets(schemas: dict[str, pa.Schema], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A bucket's sides arrive in order: the lookup tables, whose ``schemas`` are listed by key, and then the rows."""
+def _join_buckets(schemas: list[tuple[str, pa.Schema]], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A bucket's sides arrive in order: the lookup tables, whose keys and ``schemas`` are listed, and then the rows."""
+    keys = [key for key, _ in schemas]
     blocks = (batch.slice(index, 1).to_pylist()[0] for batch in batches for index in range(len(batch)))
     for _, bucket in groupby(blocks, lambda block: block["bucket"]):
-        rights = [schema.empty_table() for schema in schemas.values()]
+        rights = [schema.empty_table() for _, schema in schemas]
         for number, side in groupby(bucket, lambda block: block["side"]):
             tables = (pq.ParquetFile(pa.BufferReader(block["block"])).read(use_threads=False) for block in side)
             if number < len(rights):
                 rights[number] = pa.concat_tables(tables)
                 continue
-            for key, right in zip(schemas, rights):
-                tables = _left_join(_chunks(tables), right, key)
+            for done, (key, right) in enumerate(zip(keys, rights), 1):
+                tables = _left_join(_chunks(tables), right, key, keep_key=key in keys[done:])
             for table in tables:
                 yield from table.to_batches()
 
 
-def _left_join(chunks: Iterable[pa.Table], right: pa.Table, key: str) -> Iterator[pa.Table]:
+def _left_join(chunks: Iterable[pa.Table], right: pa.Table, key: str, keep_key: bool) -> Iterator[pa.Table]:
     """Unlike ``Table.join``, this keeps the rows' order, and its batches stay small however rows multiply."""
     keys = right[key].combine_chunks().dictionary_encode()
     codes, unmatched = keys.indices.to_numpy(), len(keys.dictionary)
@@ -176,7 +180,7 @@ def _left_join(chunks: Iterable[pa.Table], right: pa.Table, key: str) -> Iterato
     after_last = np.cumsum(matches)
     for chunk in chunks:
         found = pc.index_in(chunk[key], keys.dictionary).fill_null(unmatched).to_numpy()
-        rows, ends = chunk.drop_columns(key), np.cumsum(matches[found])
+        rows, ends = chunk if keep_key else chunk.drop_columns(key), np.cumsum(matches[found])
         for start in range(0, ends[-1], OUTPUT_ROWS):
             outputs = np.arange(start, min(start + OUTPUT_ROWS, ends[-1]))
             own = np.searchsorted(ends, outputs, side="right")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -74,14 +74,16 @@ def by_buyer(customers: DataFrame, columns: Sequence[ColumnOrName]) -> Lookup:
     return Lookup(customers, "sls_cust_id", "customer_id", columns)
 
 
-def merge_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+def merge_customers(
+    customers: DataFrame, demographics: DataFrame, locations: DataFrame, join: Callable[..., DataFrame] = enrich
+) -> DataFrame:
     """The customer dimension without its key. The CRM's gender wins, and the ERP's fills the gaps.
 
     A number that the ERP holds twice gives the customer two rows; the fan-out report shows those.
+    Where every column is needed, ``enrich_stored`` is the cheaper ``join``.
     """
-    merged = enrich(
-        customers, by_customer_number(demographics, ["bdate", "gen"]), by_customer_number(locations, ["cntry"])
-    )
+    shown = customers.select(*(name for name in customers.columns if name in CUSTOMER_COLUMNS.values()))
+    merged = join(shown, by_customer_number(demographics, ["bdate", "gen"]), by_customer_number(locations, ["cntry"]))
     return project(merged, CUSTOMER_COLUMNS | {"gender": prefer("cst_gndr", "gen")})
 
 
@@ -93,7 +95,7 @@ def merge_products(products: DataFrame, categories: DataFrame) -> DataFrame:
 
 def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """The customer dimension, keyed 1..N in id order."""
-    merged = merge_customers(customers, demographics, locations)
+    merged = merge_customers(customers, demographics, locations, enrich_stored)
     return number_rows(merged, ["customer_id", "country", "gender", "birthdate"], "customer_key")
 
 

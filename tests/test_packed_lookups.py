@@ -56,3 +56,31 @@ def test_rows_that_are_hot_in_both_keys_stay_spread(spark, as_if_long, monkeypat
     joined = enrich_stored(left, *lookups)
     assert physical_plan(joined).count("Exchange") == 1
     assert largest_share(joined) == pytest.approx(largest_share(left))
+
+
+def test_rows_that_are_hot_in_two_different_columns_stay_spread(spark, as_if_long, monkeypatch):
+    monkeypatch.setattr("starloom.operators.joins.BUCKET_TABLE_ROWS", 250)
+    left = stage(crowded(spark, "x").where("key = 7").withColumn("other", F.col("key")))
+    first, second = stage(sparse(spark, "y")), stage(sparse(spark, "z"))
+    joined = enrich_stored(left, Lookup(first, "key", "key", ["y"]), Lookup(second, "other", "key", ["z"]))
+    assert physical_plan(joined).count("Exchange") == 1
+    assert largest_share(joined) == pytest.approx(largest_share(left))
+
+
+@pytest.mark.parametrize("known", ["true", "key % 3 = 1", "key < 0"])
+def test_lookups_by_the_same_key_share_a_shuffle_however_long_the_tables(spark, as_if_long, monkeypatch, known):
+    monkeypatch.setattr("starloom.operators.packed.CHUNK_BYTES", 50_000)
+    monkeypatch.setattr("starloom.operators.joins.BUCKET_TABLE_ROWS", 25)
+    left, first, second = stage(crowded(spark, "x")), stage(sparse(spark, "y")).where(known), stage(sparse(spark, "z"))
+    joined = enrich_stored(left, Lookup(first, "key", "key", ["y"]), Lookup(second, "key", "key", ["z"]))
+    assert physical_plan(joined).count("Exchange") == 1
+    assert bag(joined) == bag(left.join(first, "key", "left").join(second, "key", "left"))
+
+
+@pytest.mark.parametrize("names", ["yz", "zy"])
+def test_a_packed_and_a_split_lookup_can_have_the_same_key(spark, as_if_long, names):
+    left, tables = stage(sparse(spark, "x")), {"y": stage(sparse(spark, "y")), "z": stage(crowded(spark, "z"))}
+    joined = enrich_stored(left, *(Lookup(tables[name], "key", "key", [name]) for name in names), spent=[None, "key"])
+    first, second = map(tables.get, names)
+    assert "MapInArrow" in physical_plan(joined)
+    assert bag(joined) == bag(left.join(first, "key", "left").join(second, "key", "left").drop("key"))
